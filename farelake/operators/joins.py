@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate: the file sizes of a stored table, very large if unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a join side for broadcast only if it is known to be small.
+
+    A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
+    """
+    return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows

@@ -1,0 +1,20 @@
+"""A recorded topic played back in order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.sources.dataset import read_table
+from farelake.sources.scratch import scratch_folder
+from farelake.sources.topics import FolderTopic
+
+
+def stream_messages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded topic as a stream in which each batch has higher offsets than the last.
+
+    The table's own files may hold offsets in any order, so they are replayed into a topic.
+    """
+    recorded = read_table(spark, data_dir, "trip_events")
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    topic.replay(recorded)
+    return topic.subscribe(spark)
