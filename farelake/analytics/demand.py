@@ -43,7 +43,8 @@ def hourly_balance(trips: DataFrame) -> DataFrame:
         )
     )
     entry = F.struct("hour", F.struct("pickups", "dropoffs"))
-    days = counts.groupBy("location_id", clock.slot_start(F.col("hour"), clock.DAY).alias("day")).agg(
+    day = clock.slot_start(F.col("hour"), clock.DAY)
+    days = counts.groupBy("location_id", day.alias("day")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("counts")
     )
     every_hour = F.sequence("day", F.col("day") + 23 * clock.HOUR, F.lit(clock.HOUR))

@@ -11,9 +11,9 @@ from farelake.functions import clock
 from farelake.operators.running import with_previous_max
 from farelake.schemas import DROPOFF_AT, DROPOFF_ID, PICKUP_AT, VENDOR
 from farelake.sources.dataset import read_clean_trips
+from farelake.sources.scratch import materialize
 
 _SWEEP_BLOCK = clock.MINUTE
-_WAIT_BLOCK = 15 * clock.MINUTE
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
@@ -59,31 +59,29 @@ def idle_waits(trips: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
     An as-of join done as one backward scan over pickups and dropoffs together. Times are negated
     so that the next pickup is the greatest value among the earlier rows.
     """
-    at, place = F.col("at"), (VENDOR, "location_id")
+    countdown, place = F.col("countdown"), ("location_id", VENDOR)
     instants = (
         trip_ends(trips.dropna(subset=VENDOR), VENDOR)
-        .groupBy(*place, "at")
+        .groupBy(*place, (-F.col("at")).alias("countdown"))
         .agg(
             F.max("is_pickup").alias("has_pickup"),
             F.count_if(~F.col("is_pickup")).alias("dropoffs"),
         )
-        .withColumn("countdown", -at)
     )
     matched = with_previous_max(
-        instants,
+        materialize(instants, "instants"),
         "next_countdown",
-        F.when(F.col("has_pickup"), F.col("countdown")),
+        F.when(F.col("has_pickup"), countdown),
         order="countdown",
         keys=place,
-        block=clock.slot_start(F.col("countdown"), _WAIT_BLOCK),
     )
-    wait = (F.col("countdown") - F.col("next_countdown")) / clock.SECOND
+    wait = (countdown - F.col("next_countdown")) / clock.SECOND
     served = F.when(wait <= max_wait_seconds, F.col("dropoffs"))
     return (
         matched.where(F.col("dropoffs") > 0)
         .groupBy(
             F.col("location_id").alias(DROPOFF_ID),
-            F.hour(clock.from_micros(at)).alias("hour_of_day"),
+            F.hour(clock.from_micros(-countdown)).alias("hour_of_day"),
         )
         .agg(
             F.sum("dropoffs").alias("dropoffs"),

@@ -78,8 +78,9 @@ def _judge(departures: DataFrame, tolerance: int, seats: int) -> DataFrame:
     seen = departures.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumn(
         "slot", clock.slot_start(F.col("at"), tolerance) - F.col("side").cast("long") * tolerance
     )
-    seen = _with_partners(seen, "ahead", 1, tolerance, seats)
-    seen = _with_partners(seen, "behind", -1, tolerance, seats)
+    for name, direction in (("ahead", 1), ("behind", -1)):
+        seen = _with_partners(seen, name, direction, tolerance, seats)
+        seen = seen.where(F.col("side") != direction)
 
     ahead, behind = F.col("ahead"), F.col("behind")
     several = ahead["several"] | behind["several"] | (ahead["partner"] != behind["partner"])
@@ -89,7 +90,7 @@ def _judge(departures: DataFrame, tolerance: int, seats: int) -> DataFrame:
         F.when(several | ~partner.between(lowest, highest), True)
         .when(partner.isNull() | (lowest == highest), False)
     )
-    return seen.where(F.col("side") == 0).withColumns({"shareable": shareable, "partner": partner})
+    return seen.withColumns({"shareable": shareable, "partner": partner})
 
 
 def _with_partners(
@@ -99,25 +100,24 @@ def _with_partners(
 
     Adds a struct: the id of the smallest party if that fits, and whether a second trip fits too.
     """
-    ordered = Window.partitionBy(*ROUTE, "slot").orderBy("position")
+    ordered = Window.partitionBy("slot", *ROUTE).orderBy("position")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, -1)
     in_reach = ordered.rangeBetween(Window.unboundedPreceding, tolerance)
-    offer = F.when(F.col("side") != -direction, F.struct("party", F.col("lowest_id").alias("id")))
-    scanned = seen.withColumn("position", F.col("at") * direction).withColumns(
-        {"leader": F.min(offer).over(so_far), "best": F.min(offer).over(in_reach)}
-    )
-
-    # Whenever two different trips meet, the larger party is a candidate for second place.
-    leader = F.col("leader")
-    runner_up = F.when(F.col("lowest_id") < F.col("highest_id"), offer["party"]).when(
-        leader["id"] != offer["id"], F.greatest(leader["party"], offer["party"])
-    )
+    offer, trip_id = F.when(F.col("side") != -direction, F.col("party")), F.col("lowest_id")
+    smallest, owner = F.min(offer), F.min_by(trip_id, offer)
 
     def fits(party: Column) -> Column:
         return F.col("party") + party <= seats
 
-    partners = F.struct(
-        F.when(fits(F.col("best.party")), F.col("best.id")).alias("partner"),
-        fits(F.min(runner_up).over(in_reach)).alias("several"),
+    # Whenever two different trips meet, the larger party is a candidate for second place.
+    runner_up = F.when(offer.isNull() | (trip_id < F.col("highest_id")), offer).when(
+        owner.over(so_far) != trip_id, F.greatest(smallest.over(so_far), offer)
+    )
+    scanned = seen.withColumn("position", F.col("at") * direction).withColumns(
+        {
+            "partner": F.when(fits(smallest.over(in_reach)), owner.over(in_reach)),
+            "runner_up": runner_up,
+        }
     )
+    partners = F.struct("partner", fits(F.min("runner_up").over(in_reach)).alias("several"))
     return scanned.select(*seen.columns, partners.alias(name))

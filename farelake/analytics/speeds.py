@@ -35,7 +35,6 @@ _CELL = ("band", "low", "high", "rows", "mean", "variance")
 _OUTCOME = struct(
     is_cut=BooleanType(),
     is_settled=BooleanType(),
-    is_first=BooleanType(),
     group_size=LongType(),
     kept=LongType(),
     kept_mean=DoubleType(),
@@ -98,16 +97,16 @@ def _clip_groups(cells: DataFrame, keys: Sequence[str], sigmas: float) -> DataFr
 
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group = batch["cells"].value_parent_indices()
+            group = batch["cells"].value_parent_indices().to_numpy()
             flat = batch["cells"].flatten()
             columns = {name: flat.field(name).to_numpy() for name in _CELL}
-            outcome = _clip(group.to_numpy(), columns, sigmas)
+            outcome = _clip(group, columns, sigmas)
             key_columns = {key: batch[key].take(group) for key in keys}
-            yield pa.record_batch({**key_columns, **columns, **outcome})
+            is_wanted = ~outcome["is_settled"] | (np.diff(group, prepend=-1) > 0)
+            yield pa.record_batch({**key_columns, **columns, **outcome}).filter(is_wanted)
 
     histograms = cells.groupBy(*keys).agg(F.collect_list(F.struct(*_CELL)).alias("cells"))
-    outcome = histograms.mapInArrow(clip, StructType([*cells.schema, *_OUTCOME]).toNullable())
-    return outcome.where(F.col("is_first") | ~F.col("is_settled"))
+    return histograms.mapInArrow(clip, StructType([*cells.schema, *_OUTCOME]).toNullable())
 
 
 def _clip(group: np.ndarray, cells: dict[str, np.ndarray], sigmas: float) -> dict[str, np.ndarray]:
@@ -116,34 +115,36 @@ def _clip(group: np.ndarray, cells: dict[str, np.ndarray], sigmas: float) -> dic
     A cell that a cut falls into goes the way of its mean. That is only a guess, but a close one,
     so the later cuts are found as well and all can be resolved in the same pass.
     """
-    rows, means = cells["rows"], cells["mean"]
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(group, values)[group]
-
-    remains = np.ones(len(group), bool)
-    is_cut = np.zeros(len(group), bool)
-    steps = np.zeros(len(group), np.int32)
-    with np.errstate(invalid="ignore", over="ignore"):
-        while True:
-            weight = rows * remains
-            kept = total(weight)
-            centre = total(weight * means) / kept
-            variance = total(weight * (cells["variance"] + (means - centre) ** 2)) / kept
-            reach = sigmas * np.sqrt(variance) + _SLACK
-            low, high = cells["low"] - centre, cells["high"] - centre
-            is_cut |= remains & (((low < -reach) != (high < -reach)) | ((low > reach) != (high > reach)))
-            removed = remains & (np.abs(means - centre) > reach)
-            if not removed.any():
-                break
-            remains &= ~removed
-            steps += total(removed) > 0
+    count = len(group)
+    is_cut, steps = np.zeros(count, bool), np.zeros(count, np.int32)
+    kept, kept_mean = np.zeros(count, np.int64), np.zeros(count)
+
+    # The remaining cells of the histograms that lost a cell in the last step.
+    active = np.arange(count)
+    while len(active):
+        owner = group[active]
+        low, high, rows, mean, variance = (cells[name][active] for name in _CELL[1:])
+        with np.errstate(invalid="ignore", over="ignore"):
+            kept[owner] = size = _group_total(owner, rows)
+            kept_mean[owner] = centre = _group_total(owner, rows * mean) / size
+            squares = _group_total(owner, rows * (variance + (mean - centre) ** 2))
+            reach = sigmas * np.sqrt(squares / size) + _SLACK
+            floor, ceiling = centre - reach, centre + reach
+        is_cut[active] |= ((low < floor) != (high < floor)) | ((low > ceiling) != (high > ceiling))
+        removed = (mean < floor) | (mean > ceiling)
+        steps[np.unique(owner[removed])] += 1
+        active = active[~removed & (_group_total(owner, removed) > 0)]
+
     return {
         "is_cut": is_cut,
-        "is_settled": total(is_cut) == 0,
-        "is_first": np.diff(group, prepend=-1) > 0,
-        "group_size": total(rows).astype(np.int64),
-        "kept": kept.astype(np.int64),
-        "kept_mean": centre,
-        "steps": steps,
+        "is_settled": _group_total(group, is_cut) == 0,
+        "group_size": _group_total(group, cells["rows"]).astype(np.int64),
+        "kept": kept[group],
+        "kept_mean": kept_mean[group],
+        "steps": steps[group],
     }
+
+
+def _group_total(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each element, the sum over its group."""
+    return np.bincount(group, values)[group]

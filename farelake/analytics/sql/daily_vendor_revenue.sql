@@ -9,7 +9,8 @@ SELECT today.*,
     sum(past.revenue) FILTER (today.pickup_date - past.pickup_date <= 6) AS trailing_week,
     sum(past.revenue) FILTER (past.pickup_date >= date_trunc('month', today.pickup_date))
         AS month_to_date,
-    today.revenue / sum(past.revenue) FILTER (today.pickup_date - past.pickup_date = 7) AS week_ratio
+    today.revenue / sum(past.revenue) FILTER (today.pickup_date - past.pickup_date = 7)
+        AS week_ratio
 FROM days AS today
 JOIN days AS past ON past.VendorID = today.VendorID AND past.pickup_date <= today.pickup_date
 GROUP BY today.VendorID, today.pickup_date, today.revenue

@@ -1,5 +1,7 @@
 SELECT pickup_month, pickup_borough,
-    row_number() OVER (borough ORDER BY trip_count DESC, pickup_zone, dropoff_zone)::INTEGER AS place,
+    row_number() OVER (
+        borough ORDER BY trip_count DESC, pickup_zone, dropoff_zone
+    )::INTEGER AS place,
     pickup_zone, dropoff_zone, trip_count, trip_count / sum(trip_count) OVER borough AS share
 FROM (
     SELECT pickup_month, pickup_borough, pickup_zone, dropoff_zone, count(*) AS trip_count

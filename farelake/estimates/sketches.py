@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import FARE, MINUTES, PICKUP_AT, PICKUP_ID, ROUTE, SPEED
 from farelake.sources.dataset import read_clean_trips, read_routed_trips
 from farelake.sources.scratch import store
@@ -31,7 +31,7 @@ def zone_quantiles(trips: DataFrame, rank_error: float = 0.002) -> DataFrame:
             for name, column in QUANTILE_MEASURES.items()
         ),
     )
-    measures = zones.unpivot([PICKUP_ID, "trip_count"], list(QUANTILE_MEASURES), "measure", "values")
+    measures = zones.unpivot([PICKUP_ID, "trip_count"], None, "measure", "values")
     quantiles = [F.col("values")[place].alias(name) for place, name in enumerate(QUANTILES)]
     return measures.select(PICKUP_ID, "measure", "trip_count", *quantiles)
 
@@ -75,6 +75,8 @@ def heavy_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
         )
         .groupBy("group")
         .agg(accumulated.alias("sketch"), F.count("*").alias("trips"))
+        # Unlike a global aggregate, a constant group yields no row when there are no sketches.
+        .groupBy(F.lit("all"))
         .agg(leaders.alias("leaders"), F.sum("trips").alias("total_trips"))
     )
     ends = F.split("item", ",")
@@ -96,10 +98,13 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store a sketch of each day's routes, and estimate from those how many routes are served."""
     sketches = daily_route_sketches(read_routed_trips(spark, data_dir))
-    return distinct_routes(store(sketches, Lake.in_scratch(spark).aggregate("route_sketches")))
+    path = lake_or_scratch(spark, lake).aggregate("route_sketches")
+    return distinct_routes(store(sketches, path))
 
 
 @job

@@ -17,9 +17,13 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Parse the named top-level fields. Read the result with `is_object` and `field`."""
-    return _parse(text, "struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">")
+def parse_object(text: Column, typed: Iterable[str], plain: Iterable[str] = ()) -> Column:
+    """Parse top-level fields, `typed` ones as VARIANT and `plain` ones as text.
+
+    Read the result with `is_object` and `field`.
+    """
+    fields = [*(f"`{name}`: variant" for name in typed), *(f"`{name}`: string" for name in plain)]
+    return _parse(text, f"struct<{', '.join(fields)}>")
 
 
 def is_object(parsed: Column) -> Column:
@@ -28,7 +32,7 @@ def is_object(parsed: Column) -> Column:
 
 
 def field(parsed: Column, name: str) -> Column:
-    """One field of a `parse_object` result: SQL null if absent, a VARIANT null if `null`."""
+    """One field of a `parse_object` result: SQL null if absent. A typed `null` is a value."""
     return F.get(parsed["items"], 0)[name]
 
 
@@ -39,7 +43,8 @@ def is_value(text: Column) -> Column:
 
 def has_bare_infinity(text: Column) -> Column:
     """Whether text has an unquoted infinity, which the parser lets in along with NaN."""
-    mentioned = text.contains("Infinity") | text.contains("INF")
+    content = text.cast("binary")
+    mentioned = F.contains(content, F.lit(b"Infinity")) | F.contains(content, F.lit(b"INF"))
     return mentioned & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
 
 
@@ -50,7 +55,12 @@ def kind(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """A JSON integer as a long. `1.0`, `"1"` and every other kind of value are null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", digits(value).try_cast("long"))
+
+
+def digits(value: Column) -> Column:
+    """A `BIGINT` or `DECIMAL` value as text; several times faster than casting the VARIANT."""
+    return F.to_json(value)
 
 
 def number_as_written(text: Column, name: str) -> Column:

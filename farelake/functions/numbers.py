@@ -21,11 +21,6 @@ def is_infinite(value: Column | str) -> Column:
     return F.abs(value) == float("inf")
 
 
-def finite_or_null(value: Column) -> Column:
-    """Treat NaN and both infinities as missing."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a closed range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

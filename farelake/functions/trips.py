@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock
 from farelake.functions.numbers import nan_to_null
+from farelake.functions.reuse import built_once
 from farelake.schemas import (
     DROPOFF_AT,
     DROPOFF_ID,
@@ -36,21 +37,25 @@ DAY_PERIODS = {"Morning": range(5, 12), "Afternoon": range(12, 17), "Evening": r
 NIGHT = "Night"
 
 
+@built_once
 def duration_micros() -> Column:
     """Signed microseconds from pickup to dropoff."""
     return clock.micros_between(PICKUP_AT, DROPOFF_AT)
 
 
+@built_once
 def duration_minutes() -> Column:
     """Signed, fractional minutes from pickup to dropoff."""
     return clock.in_minutes(duration_micros())
 
 
+@built_once
 def speed_mph() -> Column:
     """Miles per hour; null for a trip that took no time."""
     return nan_to_null(F.try_divide(MILES, duration_minutes() / 60))
 
 
+@built_once
 def tip_percentage() -> Column:
     """The tip as a percentage of the fare, without a cap; null for a zero fare."""
     return nan_to_null(F.try_divide(TIP, FARE) * 100)

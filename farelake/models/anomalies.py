@@ -24,7 +24,7 @@ from farelake.functions.numbers import clamp
 from farelake.functions.trips import tip_percentage
 from farelake.models.predictors import traffic_hour
 from farelake.operators.joins import broadcast_if_small
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import FARE, MILES, MINUTES, PAYMENT, ROUTE, TIP
 from farelake.sources.dataset import read_clean_trips
 from farelake.sources.scratch import store
@@ -45,7 +45,9 @@ def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     """
     readings = [
         F.struct(
-            F.lit(name).alias("signal"), context.alias("context"), F.rint(value / _STEP).alias("step")
+            F.lit(name).alias("signal"),
+            context.alias("context"),
+            F.rint(value / _STEP).alias("step"),
         )
         for name, (value, context) in _signals().items()
     ]
@@ -57,12 +59,13 @@ def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
         .withColumn("context", F.explode(F.array("context", F.lit(None))))
     )
     deciles = F.percentile(F.col("step") * _STEP, [0.1, 0.5, 0.9], F.col("count"))
+    spread = (deciles[2] - deciles[0]) / _DECILE_RANGE
     return (
         histograms.groupBy("signal", "context")
         .agg(
             F.sum("count").alias("trips"),
             deciles[1].alias("centre"),
-            F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD)).alias("spread"),
+            F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
         )
         .where(F.col("context").isNull() | (F.col("trips") >= min_trips))
     )
@@ -99,10 +102,10 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 8) -> Dat
 
 
 @job
-def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Score every clean trip by how unusual its distance, duration, fare and tip are."""
     trips = read_clean_trips(spark, data_dir)
-    norms = store(learn_norms(trips), Lake.in_scratch(spark).model("trip_norms"))
+    norms = store(learn_norms(trips), lake_or_scratch(spark, lake).model("trip_norms"))
     scored = score_trips(trips, norms)
     findings = [name for name in scored.columns if name not in trips.columns]
     return scored.select("trip_id", *ROUTE, MILES, MINUTES, FARE, TIP, *findings)

@@ -18,7 +18,7 @@ from farelake.catalog import job
 from farelake.functions import clock
 from farelake.functions.numbers import clamp
 from farelake.models.predictors import ridge_settings, traffic_hour, with_predictors
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import MILES, MINUTES, PICKUP_AT, ROUTE
 from farelake.sources.dataset import read_clean_trips
 from farelake.sources.scratch import store
@@ -39,7 +39,7 @@ def fit_duration_model(trips: DataFrame, path: str) -> LinearRegressionModel | N
     labelled = _encoded(trips).withColumn("label", clamp(F.log(MINUTES), *_LOG_MINUTES))
     model = LinearRegression(solver="normal", **ridge_settings(rows)).fit(labelled)
     model.write().overwrite().save(path)
-    return LinearRegressionModel.load(path)
+    return model
 
 
 def predict_durations(trips: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
@@ -64,10 +64,13 @@ def duration_errors(scored: DataFrame) -> dict[str, float | None]:
 
 @job
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2023, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = dt.date(2023, 3, 1),
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Learn durations from trips before a cutoff, save the model and predict the later trips."""
-    trips, lake = read_clean_trips(spark, data_dir), Lake.in_scratch(spark)
+    trips, lake = read_clean_trips(spark, data_dir), lake_or_scratch(spark, lake)
     is_past = F.col(PICKUP_AT) < clock.literal(cutoff)
     model = fit_duration_model(trips.where(is_past), lake.model("trip_duration"))
     scored = predict_durations(trips.where(~is_past), model).select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farelake.analytics.demand import hourly_pickups
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import PICKUP_AT, PICKUP_ID
 from farelake.sources.dataset import read_clean_trips
 from farelake.sources.scratch import store_measured
@@ -65,11 +65,15 @@ def publish_forecast(forecast: DataFrame, path: str) -> tuple[DataFrame, dict]:
 
 @job
 def zone_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2023, 3, 25)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date = dt.date(2023, 3, 25),
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Forecast a week of hourly pickups for every zone, beside what then happened."""
     forecast = forecast_week(read_clean_trips(spark, data_dir), first_day)
-    stored, _ = publish_forecast(forecast, Lake.in_scratch(spark).aggregate("demand_forecast"))
+    path = lake_or_scratch(spark, lake).aggregate("demand_forecast")
+    stored, _ = publish_forecast(forecast, path)
     return stored.drop("baseline_pickups")
 
 

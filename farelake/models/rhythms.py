@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,12 +16,15 @@ from farelake.sources.dataset import read_clean_trips
 from farelake.sources.scratch import materialize_measured
 
 _HOURS = range(24)
-_SAME_POINT = 1e-20
+
+# Shares that differ by less than this are equal but for floating-point error.
+_NOISE = 1e-10
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     """For each pickup zone with enough trips, `profile`: the share of them in each hour."""
-    hours = trips.dropna(subset=PICKUP_ID).groupBy(PICKUP_ID, F.hour(PICKUP_AT).alias("hour")).count()
+    pickups = trips.dropna(subset=PICKUP_ID)
+    hours = pickups.groupBy(PICKUP_ID, F.hour(PICKUP_AT).alias("hour")).count()
     zones = hours.groupBy(PICKUP_ID).agg(
         F.sum("count").alias("trip_count"),
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),
@@ -34,16 +39,13 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, seeds: tuple[int, ...] = (1, 2, 3)
+    profiles: DataFrame, clusters: int = 4, seeds: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """K-means, best of one run per seed. A cluster is named after its lowest zone id."""
     profiles, measured = materialize_measured(profiles, "profiles")
-    centres = [[0.0] * len(_HOURS)]
+    centres = _fitted_centres(profiles, clusters, seeds)
     if measured["rows"]:
-        points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        runs = (KMeans(k=clusters, maxIter=100, tol=0, seed=seed).fit(points) for seed in seeds)
-        best = min(runs, key=lambda model: model.summary.trainingCost)
-        centres = _settled(profiles, np.array(best.clusterCenters()).tolist(), clusters)
+        centres = _settled(profiles, centres, clusters)
     assigned = _assigned(profiles, centres)
     names = assigned.groupBy("cluster").agg(F.min(PICKUP_ID).alias("cluster_id"))
     return assigned.join(names, "cluster").select(
@@ -57,6 +59,19 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles(hourly_profiles(read_clean_trips(spark, data_dir)))
 
 
+def _fitted_centres(profiles: DataFrame, clusters: int, seeds: Sequence[int]) -> list[list[float]]:
+    """MLlib fails unless it starts from k different points, so equal profiles become weights."""
+    points = profiles.groupBy("profile").count()
+    k = points.limit(clusters).count()
+    if k < 2:
+        return [[0.0] * len(_HOURS)]
+    vectors = points.select(array_to_vector(F.col("profile")).alias("features"), "count")
+    estimator = KMeans(k=k, initMode="random", weightCol="count", maxIter=100, tol=0)
+    runs = (estimator.setSeed(seed).fit(vectors) for seed in seeds)
+    best = min(runs, key=lambda model: model.summary.trainingCost)
+    return np.array(best.clusterCenters()).tolist()
+
+
 def _assigned(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the number of the nearest centre as `cluster`, and the `squared_distance` to it."""
     offers = F.transform(
@@ -70,7 +85,8 @@ def _assigned(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
             number.alias("cluster"),
         ),
     )
-    return profiles.withColumn("nearest", F.array_min(offers)).select(*profiles.columns, "nearest.*")
+    with_nearest = profiles.withColumn("nearest", F.array_min(offers))
+    return with_nearest.select(*profiles.columns, "nearest.*")
 
 
 def _settled(profiles: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
@@ -88,8 +104,8 @@ def _settled(profiles: DataFrame, centres: list[list[float]], clusters: int) ->
         )
         means = [cluster["mean"] for cluster in sorted(found)]
         distance, profile = max(cluster["worst"] for cluster in found)
-        if len(means) < clusters and distance > _SAME_POINT:
+        if len(means) < clusters and distance > _NOISE**2:
             means.append(profile)
-        elif len(means) == len(centres) and np.square(np.subtract(means, centres)).sum() <= _SAME_POINT:
+        elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=_NOISE):
             return centres
         centres = means

@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from farelake.catalog import job
 from farelake.functions import clock
 from farelake.functions.numbers import clamp
-from farelake.functions.trips import CARD_PAYMENT, comparable_tip_percentage, time_of_day
+from farelake.functions.trips import CARD_PAYMENT, comparable_tip_percentage
 from farelake.models.predictors import ridge_settings, with_predictors
-from farelake.plans.lake import Lake
-from farelake.schemas import FARE, PASSENGERS, PAYMENT, PICKUP_AT, ROUTE, VENDOR
+from farelake.plans.lake import Lake, lake_or_scratch
+from farelake.schemas import FARE, PASSENGERS, PAYMENT, PICKUP_AT, PICKUP_ID, VENDOR
 from farelake.sources.dataset import read_clean_trips
-from farelake.sources.scratch import store
+from farelake.sources.scratch import materialize_measured, store
 
 logger = logging.getLogger(__name__)
 
 GENEROUS_PERCENTAGE = 20
 
+# The fare enters as the logarithm of its ratio to a typical one, in steps of about 10%.
+_TYPICAL_FARE = 15
+_FARE_STEP = 0.1
+
 
 def label_tips(trips: DataFrame) -> DataFrame:
     """Card-paid trips whose tip is known, with `generous`."""
@@ -36,14 +40,20 @@ def label_tips(trips: DataFrame) -> DataFrame:
 
 
 def fit_tip_model(labelled: DataFrame, path: str) -> LogisticRegressionModel | None:
-    """Fit a logistic regression and save it; without any trips there is no model."""
-    rows = labelled.count()
-    if not rows:
+    """Fit a logistic regression and save it; without any trips there is no model.
+
+    Trips with equal predictors are counted first, so the solver's many passes run over weighted
+    cells, whose number levels off however many trips there are.
+    """
+    counted = labelled.groupBy(_traits(), F.col("generous").cast("double").alias("label")).count()
+    cells, measured = materialize_measured(counted, "tip-cells", trips=F.sum("count"))
+    if not measured["rows"]:
         logger.warning("no trips to learn tipping from")
         return None
-    estimator = LogisticRegression(family="binomial", tol=1e-4, **ridge_settings(rows))
-    model = estimator.fit(_encoded(labelled).withColumn("label", F.col("generous").cast("double")))
-    model.write().overwrite().save(path)
+    estimator = LogisticRegression(
+        family="binomial", weightCol="count", tol=1e-4, **ridge_settings(measured["trips"])
+    )
+    estimator.fit(_encoded(cells)).write().overwrite().save(path)
     # The fitted object holds on to the session through its summary, and tasks cannot carry that.
     return LogisticRegressionModel.load(path)
 
@@ -52,8 +62,8 @@ def predict_tips(trips: DataFrame, model: LogisticRegressionModel | None) -> Dat
     """Add the `probability` of a generous tip; without a model it is even."""
     if model is None:
         return trips.withColumn("probability", F.lit(0.5))
-    predicted = model.transform(_encoded(trips)).drop("features", "rawPrediction", "prediction")
-    return predicted.withColumn("probability", vector_to_array("probability")[1])
+    predicted = model.transform(_encoded(trips.select("*", _traits())))
+    return predicted.select(*trips.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def area_under_roc(scored: DataFrame) -> float:
@@ -64,10 +74,13 @@ def area_under_roc(scored: DataFrame) -> float:
 
 @job
 def generous_tip_model(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2023, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = dt.date(2023, 3, 1),
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Learn who tips 20% from trips before a cutoff, save the model and score the later trips."""
-    trips, lake = label_tips(read_clean_trips(spark, data_dir)), Lake.in_scratch(spark)
+    trips, lake = label_tips(read_clean_trips(spark, data_dir)), lake_or_scratch(spark, lake)
     is_past = F.col(PICKUP_AT) < clock.literal(cutoff)
     model = fit_tip_model(trips.where(is_past), lake.model("generous_tip"))
     scored = predict_tips(trips.where(~is_past), model).select("trip_id", "generous", "probability")
@@ -76,8 +89,19 @@ def generous_tip_model(
     return scored
 
 
-def _encoded(trips: DataFrame) -> DataFrame:
-    """The tip and the total, which contains it, must never be among these."""
-    log_fare = F.log(clamp(F.col(FARE), 1, 1000) / 15)
-    numbers = [log_fare, log_fare * log_fare, F.col(PASSENGERS)]
-    return with_predictors(trips, numbers, [VENDOR, time_of_day(), F.hour(PICKUP_AT), *ROUTE])
+def _traits() -> Column:
+    """The predictors. The tip and the total, which contains it, must never be among them."""
+    log_fare = F.log(clamp(F.col(FARE), 1, 1000) / _TYPICAL_FARE)
+    return F.struct(
+        (F.rint(log_fare / _FARE_STEP) * _FARE_STEP).alias("log_fare"),
+        F.rint(PASSENGERS).alias("party"),
+        F.hour(PICKUP_AT).alias("hour"),
+        VENDOR,
+        PICKUP_ID,
+    ).alias("traits")
+
+
+def _encoded(rows: DataFrame) -> DataFrame:
+    traits = F.col("traits")
+    numbers = [traits["log_fare"], traits["log_fare"] ** 2, traits["party"]]
+    return with_predictors(rows, numbers, [traits["hour"], traits[VENDOR], traits[PICKUP_ID]])

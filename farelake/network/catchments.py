@@ -53,7 +53,8 @@ def _doubled(walks: DataFrame) -> DataFrame:
     sequels = walks.select(
         F.col("zone").alias("ahead"), F.col("ahead").alias("beyond"), F.col("lowest").alias("cycle")
     )
-    return walks.select("zone", "main_destination", "ahead", "lowest").join(sequels, "ahead").select(
+    joined = walks.select("zone", "main_destination", "ahead", "lowest").join(sequels, "ahead")
+    return joined.select(
         "zone",
         "main_destination",
         F.col("beyond").alias("ahead"),

@@ -7,7 +7,6 @@ into shards of bounded size, and each task moves its own nodes while all others
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import cycle
@@ -17,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
-from farelake.network.flows import between_zones, route_counts, seen_from_both_ends
+from farelake.network.flows import (
+    EDGES_PER_SHARD,
+    between_zones,
+    route_counts,
+    seen_from_both_ends,
+    shard_count,
+    shard_of,
+)
 from farelake.sources.dataset import read_clean_trips
 from farelake.sources.scratch import materialize, materialize_measured
 
-LINKS_PER_SHARD = 200_000
-
 
 @dataclass(frozen=True)
 class _Graph:
@@ -34,7 +38,7 @@ class _Graph:
 
 
 def find_communities(
-    trips: DataFrame, min_gain: float = 1e-5, links_per_shard: int = LINKS_PER_SHARD
+    trips: DataFrame, min_gain: float = 1e-5, edges_per_shard: int = EDGES_PER_SHARD
 ) -> DataFrame:
     """Group zones so that no single move or merge raises modularity by more than `min_gain`."""
     undirected = (
@@ -43,7 +47,7 @@ def find_communities(
         .agg(F.sum("trips").alias("trips"))
     )
     links, measured = materialize_measured(undirected, "links", ends=F.sum("trips"))
-    graph = _Graph(links, measured["ends"], math.ceil(measured["rows"] / links_per_shard))
+    graph = _Graph(links, measured["ends"], shard_count(measured["rows"], edges_per_shard))
     alone = links.groupBy("node").agg(F.sum("trips").alias("degree"))
     members = materialize(alone.withColumn("community", F.col("node")), "members")
 
@@ -78,7 +82,7 @@ def _sweep(graph: _Graph, members: DataFrame, unit: str, min_gain: float) -> Dat
 
     proposed = (
         _described(links, units.join(_volumes(units), "community"))
-        .withColumn("shard", F.pmod(F.hash("node"), F.lit(graph.shards)))
+        .select("*", shard_of("node", graph.shards))
         .groupBy("shard")
         .applyInPandas(move, "mover long, target long, shard int, gain double")
     )
@@ -147,7 +151,10 @@ def _local_moves(shard: pd.DataFrame, ends: int) -> pd.DataFrame:
         trips_to = defaultdict(int, {home: 0})
         for neighbour, trips in neighbours[node].items():
             trips_to[community[neighbour]] += trips
-        worth = {target: trips * ends - degree[node] * volume[target] for target, trips in trips_to.items()}
+        worth = {
+            target: trips * ends - degree[node] * volume[target]
+            for target, trips in trips_to.items()
+        }
         worth[home] += degree[node] ** 2
         return max((value - worth[home], target) for target, value in worth.items())
 

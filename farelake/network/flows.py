@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.schemas import DROPOFF_ID, PICKUP_ID
 
+# About how many edges one task holds in memory when a graph is worked on shard by shard.
+EDGES_PER_SHARD = 200_000
+
 
 def between_zones(trips: DataFrame) -> DataFrame:
     """The trips whose two location ids are known and differ."""
@@ -31,3 +36,13 @@ def seen_from_both_ends(edges: DataFrame) -> DataFrame:
         for near, far in (("origin", "destination"), ("destination", "origin"))
     ]
     return edges.select(F.inline(F.array(*ends)), "trips")
+
+
+def shard_count(edges: int, edges_per_shard: int) -> int:
+    """How many shards a graph needs; none if it is empty."""
+    return math.ceil(edges / edges_per_shard)
+
+
+def shard_of(zone: str, shards: int) -> Column:
+    """The `shard` that a zone belongs to."""
+    return F.pmod(F.hash(zone), F.lit(shards)).alias("shard")

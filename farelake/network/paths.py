@@ -27,7 +27,7 @@ _PAIR = ["origin_id", "destination_id"]
 
 
 def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
-    """`origin_id`, `destination_id` and median `minutes` of routes that were driven often enough."""
+    """`origin_id`, `destination_id` and median `minutes` of the routes driven often enough."""
     medians = duration_percentiles(between_zones(trips), ROUTE, {"minutes": 0.5})
     return medians.where(F.col("trip_count") >= min_trips).select(
         F.col(PICKUP_ID).alias("origin_id"), F.col(DROPOFF_ID).alias("destination_id"), "minutes"
@@ -97,11 +97,11 @@ def _paths_by_joins(legs: DataFrame) -> DataFrame:
             .where(F.col("origin_id") != F.col("destination_id"))
             .select(*_PAIR, (minutes + F.col("leg_minutes")).alias("minutes"), is_new)
         )
-        known = F.min(F.when(~is_new, minutes))
+        is_better = ~F.min(F.when(~is_new, minutes)).eqNullSafe(F.min(minutes))
         best = (
             extended.unionByName(paths.withColumn("is_new", F.lit(False)))
             .groupBy(*_PAIR)
-            .agg(F.min(minutes).alias("minutes"), (~known.eqNullSafe(F.min(minutes))).alias("is_new"))
+            .agg(F.min(minutes).alias("minutes"), is_better.alias("is_new"))
         )
         paths, measured = materialize_measured(best, "paths", improved=F.count_if(is_new))
         improved = measured["improved"] > 0

@@ -1,56 +1,64 @@
-"""PageRank over passenger flows."""
+"""PageRank over passenger flows.
+
+The zones are divided into shards with a bounded number of incoming routes. In each sweep a task
+settles the scores of its own shard, given the last scores of all other zones (block Jacobi
+iteration). That takes far fewer shuffles than one join for every step of the walk.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
-from farelake.network.flows import route_counts, seen_from_both_ends
-from farelake.operators.joins import broadcast_if_small
+from farelake.network.flows import (
+    EDGES_PER_SHARD,
+    route_counts,
+    seen_from_both_ends,
+    shard_count,
+    shard_of,
+)
 from farelake.sources.dataset import read_routed_trips
-from farelake.sources.scratch import materialize, materialize_measured
+from farelake.sources.scratch import materialize_measured
 
-# Steps planned together before the scores are stored and tested for convergence.
-_STEPS_PER_PLAN = 8
+_SCORES = "zone long, arrivals long, departures long, score double, previous double"
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def flow_rank(
+    trips: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-12,
+    edges_per_shard: int = EDGES_PER_SHARD,
+) -> DataFrame:
     """The long-run share of time that a taxi spends in each zone.
 
     With probability `damping` the taxi follows a random trip out of its zone. Otherwise, and
-    whenever no trip leaves the zone, it jumps to a random zone. Iteration ends once a step moves
-    the scores by no more than `tolerance` in total.
+    whenever no trip leaves the zone, it jumps to a random zone. Iteration ends once the scores
+    move by no more than `tolerance` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    edges = materialize(route_counts(trips), "routes")
-    outbound, score = F.col("outbound"), F.col("score")
-    degrees = (
-        seen_from_both_ends(edges)
-        .groupBy("zone")
-        .agg(
-            F.sum(F.when(outbound, 0).otherwise(F.col("trips"))).alias("arrivals"),
-            F.sum(F.when(outbound, F.col("trips")).otherwise(0)).alias("departures"),
-        )
-    )
-    measures = {"total": F.sum(score), "moving": F.sum(F.when(F.col("departures") > 0, score))}
-    zones, state = materialize_measured(degrees.withColumn("score", F.lit(1.0)), "zones", **measures)
-    moves = broadcast_if_small(materialize(_moves(edges, zones), "moves"))
+    edges, measured = materialize_measured(route_counts(trips), "routes")
+    shards = shard_count(measured["rows"], edges_per_shard)
+    score = F.col("score")
+    measures = {
+        "total": F.sum(score),
+        "moving": F.sum(F.when(F.col("departures") > 0, score)),
+        "change": F.sum(F.abs(score - F.col("previous"))),
+    }
+    zones, state = materialize_measured(_even_scores(edges), "scores", **measures)
 
-    scores, converged = zones, not state["rows"]
+    converged = not shards
     while not converged:
-        # What jumps in is the same for every zone, so its size only scales the fixed point.
-        # Setting it to what leaks out keeps the total steady, which converges fastest.
+        # Jumps bring the same amount to every zone, so that amount only scales the result.
+        # Setting it to what jumps away keeps the total steady, which converges fastest.
         jump = (state["total"] - damping * state["moving"]) / state["rows"]
-        for _ in range(_STEPS_PER_PLAN):
-            scores = _step(scores, moves, damping, jump)
-        change = F.sum(F.abs(score - F.col("previous")))
-        scores, state = materialize_measured(
-            scores.join(zones.drop("score"), "zone"), "scores", change=change, **measures
-        )
-        converged = state["change"] <= tolerance * state["total"]
-    return scores.select(
+        swept = _sweep(edges, zones, shards, damping, jump, tolerance)
+        zones, state = materialize_measured(swept, "scores", **measures)
+        converged = shards == 1 or state["change"] <= tolerance * state["total"]
+    return zones.select(
         F.col("zone").alias("location_id"), "arrivals", (score / state["total"]).alias("score")
     )
 
@@ -61,23 +69,39 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_rank(read_routed_trips(spark, data_dir))
 
 
-def _moves(edges: DataFrame, zones: DataFrame) -> DataFrame:
-    """Transition probabilities, plus a weightless loop that keeps every zone in each step."""
-    onward = edges.join(zones, F.col("origin") == F.col("zone")).select(
-        "zone", "destination", (F.col("trips") / F.col("departures")).alias("share")
-    )
-    loops = zones.select("zone", F.col("zone").alias("destination"), F.lit(0.0).alias("share"))
-    return onward.unionByName(loops)
-
-
-def _step(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
+def _even_scores(edges: DataFrame) -> DataFrame:
+    outbound, trips = F.col("outbound"), F.col("trips")
     return (
-        scores.select("zone", "score")
-        .join(moves, "zone")
-        .groupBy("destination")
+        seen_from_both_ends(edges)
+        .groupBy("zone")
         .agg(
-            (jump + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(F.col("zone") == F.col("destination"), F.col("score"))).alias("previous"),
+            F.sum(F.when(outbound, 0).otherwise(trips)).alias("arrivals"),
+            F.sum(F.when(outbound, trips).otherwise(0)).alias("departures"),
         )
-        .withColumnRenamed("destination", "zone")
+        .withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    )
+
+
+def _sweep(
+    edges: DataFrame, zones: DataFrame, shards: int, damping: float, jump: float, tolerance: float
+) -> DataFrame:
+    def settle(own: pd.DataFrame, inflows: pd.DataFrame) -> pd.DataFrame:
+        place_of = pd.Index(own["zone"]).get_indexer
+        source, target = place_of(inflows["origin"]), place_of(inflows["destination"])
+        share, foreign = inflows[["share", "origin_score"]].to_numpy(float).T
+        scores, change = own["score"].to_numpy(), np.inf
+        while change > tolerance * scores.sum():
+            carried = share * np.where(source >= 0, scores[source], foreign)
+            stepped = jump + damping * np.bincount(target, carried, len(own))
+            scores, change = stepped, np.abs(stepped - scores).sum()
+        return own.assign(score=scores, previous=own["score"]).drop(columns="shard")
+
+    inflows = edges.join(zones, F.col("origin") == F.col("zone")).select(
+        "origin",
+        "destination",
+        (F.col("trips") / F.col("departures")).alias("share"),
+        F.col("score").alias("origin_score"),
+        shard_of("destination", shards),
     )
+    members = zones.select("*", shard_of("zone", shards))
+    return members.groupBy("shard").cogroup(inflows.groupBy("shard")).applyInPandas(settle, _SCORES)

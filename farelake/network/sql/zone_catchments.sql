@@ -4,7 +4,8 @@ WITH RECURSIVE routes AS (
     WHERE PULocationID <> DOLocationID
     GROUP BY ALL
 ), main AS (
-    SELECT origin AS location_id, first(destination ORDER BY n DESC, destination) AS main_destination
+    SELECT origin AS location_id,
+        first(destination ORDER BY n DESC, destination) AS main_destination
     FROM routes
     GROUP BY ALL
 ), links (near, far) AS (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import trips as trip
+from farelake.functions.reuse import built_once
 from farelake.schemas import FARE, MINUTES, PASSENGERS, SPEED
 
 
@@ -36,6 +37,7 @@ class CleaningRules:
         """Whether each rule is broken, never null: a missing operand breaks its rule."""
         return {name: ~check.eqNullSafe(True) for name, check in self.checks().items()}
 
+    @built_once
     def passed(self) -> Column:
         """True for a trip that meets every rule, otherwise false or null."""
         return reduce(operator.and_, self.checks().values())

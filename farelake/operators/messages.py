@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock, json_values
 from farelake.functions.numbers import is_infinite, nan_to_null, parse_loose_number
+from farelake.functions.reuse import built_once
 from farelake.operators.silver import without_nan
 from farelake.schemas import FARE, VENDOR
 
@@ -18,8 +19,6 @@ COUNTER_PREFIX = "realtime_fare:vendor:"
 ACCEPTED = "accepted"
 BROKEN = ("bad_encoding", "bad_json", "not_object", "bad_fare")
 
-_NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
-
 
 def encode(rows: DataFrame) -> DataFrame:
     """One binary `payload` per row: a flat UTF-8 JSON object of all its columns.
@@ -53,33 +52,12 @@ def decode(
     named in `integers` and `times` become columns too, null unless they hold a JSON integer or
     ISO-8601 text.
     """
-    raw = F.col("payload").cast("string")
-    fields = (VENDOR, FARE, *integers, *times)
-    parsed = messages.withColumn(
-        "_parsed", json_values.parse_object(F.try_validate_utf8(raw), fields)
-    )
-    vendor, fare = (json_values.field(F.col("_parsed"), name) for name in (VENDOR, FARE))
-    judged = (
-        parsed.withColumns({"_vendor": _vendor_text(vendor, raw), "_fare": _fare_number(fare)})
-        .withColumn("_status", _status(raw, F.col("_parsed"), F.col("_vendor"), F.col("_fare")))
-    )
-
-    status = F.col("_status")
-    outputs = {
-        "status": status,
-        "vendor": F.when(status.isin("no_fare", ACCEPTED), F.col("_vendor")),
-        "fare": F.when(~status.isin(*BROKEN), nan_to_null("_fare")),
-    }
-    for name in integers:
-        outputs[name] = json_values.as_integer(json_values.field(F.col("_parsed"), name))
-    for name in times:
-        text = json_values.field(F.col("_parsed"), name).try_cast("string")
-        outputs[name] = clock.parse_iso_time(text)
-
+    decoded = messages
+    for columns in _decoding_steps(tuple(integers), tuple(times)):
+        decoded = decoded.withColumns(columns)
     # Filters cannot move below a generator. Pushed through plain projections, each mention of
     # a decoded column in a later filter would parse the payload once more.
-    decoded = F.struct(*(column.alias(name) for name, column in outputs.items()))
-    return judged.select(*messages.columns, F.inline(F.array(decoded)))
+    return decoded.select(*messages.columns, F.inline(F.array("_decoded")))
 
 
 def accepted(
@@ -102,22 +80,47 @@ def counter_key(vendor: Column | str = "vendor") -> Column:
     return F.concat(F.lit(COUNTER_PREFIX), vendor)
 
 
-def _vendor_text(value: Column, raw: Column) -> Column:
+@built_once
+def _decoding_steps(integers: tuple[str, ...], times: tuple[str, ...]) -> list[dict[str, Column]]:
+    """Working columns, each group computed from those before it, ending in the result struct."""
+    raw, parsed, status = F.col("payload").cast("string"), F.col("_parsed"), F.col("_status")
+    vendor, fare = json_values.field(parsed, VENDOR), json_values.field(parsed, FARE)
+    typed = (VENDOR, FARE, *integers)
+    result = F.struct(
+        status.alias("status"),
+        F.when(status.isin("no_fare", ACCEPTED), F.col("_vendor")).alias("vendor"),
+        F.when(~status.isin(*BROKEN), nan_to_null("_fare")).alias("fare"),
+        *(json_values.as_integer(json_values.field(parsed, name)).alias(name) for name in integers),
+        *(clock.parse_iso_time(json_values.field(parsed, name)).alias(name) for name in times),
+    )
+    return [
+        {"_parsed": json_values.parse_object(F.try_validate_utf8(raw), typed, times)},
+        {"_vendor_kind": json_values.kind(vendor), "_fare_kind": json_values.kind(fare)},
+        {
+            "_vendor": _vendor_text(vendor, F.col("_vendor_kind"), raw),
+            "_fare": _fare_number(fare, F.col("_fare_kind")),
+        },
+        {"_status": _status(raw, parsed, F.col("_vendor"), F.col("_fare"))},
+        {"_decoded": result},
+    ]
+
+
+def _vendor_text(value: Column, kind: Column, raw: Column) -> Column:
     """The vendor id as written, or null if the value names no vendor."""
-    kind, text = json_values.kind(value), value.try_cast("string")
-    as_written = F.when(kind == "BIGINT", text).otherwise(json_values.number_as_written(raw, VENDOR))
+    text, as_written = value.try_cast("string"), json_values.number_as_written(raw, VENDOR)
     return (
-        F.when(kind.isin(*_NUMBER_KINDS), F.when(value.try_cast("double") != 0, as_written))
+        F.when(kind == "BIGINT", F.nullif(json_values.digits(value), F.lit("0")))
+        .when(kind.isin("DECIMAL", "DOUBLE"), F.when(value.try_cast("double") != 0, as_written))
         .when(kind == "STRING", F.when(text != "", text))
         .when(~text.isin("false", "[]", "{}"), text)
     )
 
 
-def _fare_number(value: Column) -> Column:
+def _fare_number(value: Column, kind: Column) -> Column:
     """The fare, which may be NaN or infinite: 0 if absent, null if it is not numeric."""
-    kind = json_values.kind(value)
     return (
-        F.when(kind.isin(*_NUMBER_KINDS), value.try_cast("double"))
+        F.when(kind.isin("DECIMAL", "BIGINT"), json_values.digits(value).try_cast("double"))
+        .when(kind == "DOUBLE", value.try_cast("double"))
         .when(kind == "STRING", parse_loose_number(value.try_cast("string")))
         .when(value.isNull(), 0.0)
     )

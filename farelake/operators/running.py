@@ -4,7 +4,8 @@ A plain window sends all rows of a key to one task. Here each key's rows are cut
 along the sort order. Every block is scanned on its own, and a second window, over one summary
 row per block, supplies what the earlier blocks contribute.
 
-The input is read twice, so pass a DataFrame that is stored or cheap to compute.
+`order` names a numeric column that is unique within a key. Neither it nor the keys may be null.
+The input is read several times, so pass a DataFrame that is stored or cached.
 """
 
 from __future__ import annotations
@@ -21,38 +22,19 @@ _BLOCKS_PER_PARTITION = 4
 
 
 def with_running_sum(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    *,
-    order: str,
-    keys: Sequence[str] = (),
-    block: Column | None = None,
+    rows: DataFrame, name: str, value: Column, *, order: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `value` over a key's rows up to and including this one.
-
-    `order` is a numeric column, never null and unique within a key. `block` must not decrease
-    along it; by default blocks are cut at quantiles of `order`, which costs one pass over it.
-    """
-    scanned = _scan(rows, F.sum, value, order, keys, block, through=Window.currentRow)
+    """Add the sum of `value` over a key's rows up to and including this one."""
+    scanned = _scan(rows, F.sum, value, order, keys, through=Window.currentRow)
     total = F.coalesce(F.col("_earlier") + F.col("_within"), "_earlier", "_within")
     return scanned.select(*rows.columns, total.alias(name))
 
 
 def with_previous_max(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    *,
-    order: str,
-    keys: Sequence[str] = (),
-    block: Column | None = None,
+    rows: DataFrame, name: str, value: Column, *, order: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the greatest `value` among a key's strictly earlier rows, or null if there is none.
-
-    `order` and `block` are as in `with_running_sum`.
-    """
-    scanned = _scan(rows, F.max, value, order, keys, block, through=-1)
+    """Add the greatest `value` among a key's strictly earlier rows, null if there is none."""
+    scanned = _scan(rows, F.max, value, order, keys, through=-1)
     return scanned.select(*rows.columns, F.greatest("_earlier", "_within").alias(name))
 
 
@@ -71,23 +53,23 @@ def with_trailing_sum(
             {"trailing_sum": F.sum(value).over(frame), "trailing_rows": F.count("*").over(frame)}
         )
 
-    block = Window.partitionBy(*keys, "_index")
-    placed = with_even_blocks(rows, "_index", order).withColumns(
+    block = Window.partitionBy(*keys, "_block")
+    placed = _with_blocks(rows, order).withColumns(
         {"_place": F.row_number().over(block.orderBy(order)), "_size": F.count("*").over(block)}
     )
     at_start, at_end = F.col("_place") <= length, F.col("_place") > F.col("_size") - length
-    inner = trailing(placed, *keys, "_index").where(~at_start)
+    inner = trailing(placed, *keys, "_block").where(~at_start)
     leading = trailing(placed.where(at_start | at_end), *keys).where(at_start)
-    return inner.unionByName(leading).drop("_index", "_place", "_size")
+    return inner.unionByName(leading).drop("_block", "_place", "_size")
 
 
-def with_even_blocks(rows: DataFrame, name: str, order: str) -> DataFrame:
-    """Add the number of a row's block, cutting `order` so that blocks are about equally large."""
+def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
+    """Add `_block`, cutting `order` at quantiles so that no block holds much of the input."""
     blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
     splits = [-float("inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
-    numbered = Bucketizer(splits=splits, inputCol=order, outputCol=name).transform(rows)
-    return numbered.withColumn(name, F.col(name).cast("int"))
+    numbered = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
+    return numbered.withColumn("_block", F.col("_block").cast("int"))
 
 
 def _scan(
@@ -96,28 +78,16 @@ def _scan(
     value: Column,
     order: str,
     keys: Sequence[str],
-    block: Column | None,
     through: int,
 ) -> DataFrame:
     """Add `_within`, folded over the row's own block, and `_earlier`, over those before it."""
-    if block is None:
-        indexed = with_even_blocks(rows, "_index", order)
-    else:
-        indexed = rows.withColumn("_index", block)
-    # One struct as the key lets null keys match, and lets the join reuse the window's shuffle.
-    blocked = indexed.withColumn("_block", F.struct(*keys, "_index"))
-
-    before = (
-        Window.partitionBy(*(F.col("_block")[key] for key in keys))
-        .orderBy("_block._index")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    blocked = _with_blocks(rows, order)
+    from_start = Window.unboundedPreceding
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(from_start, -1)
     earlier = (
-        blocked.groupBy("_block")
+        blocked.groupBy(*keys, "_block")
         .agg(fold(value).alias("_whole"))
-        .select("_block", fold(F.col("_whole")).over(before).alias("_earlier"))
-    )
-    within = (
-        Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, through)
+        .select(*keys, "_block", fold(F.col("_whole")).over(before).alias("_earlier"))
     )
-    return blocked.withColumn("_within", fold(value).over(within)).join(earlier, "_block")
+    within = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(from_start, through)
+    return blocked.withColumn("_within", fold(value).over(within)).join(earlier, [*keys, "_block"])

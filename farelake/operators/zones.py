@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.reuse import built_once
 from farelake.operators.joins import broadcast_if_small
 from farelake.schemas import DROPOFF_ID, PICKUP_ID, ZONES, conform
 
@@ -45,7 +46,7 @@ def to_lookup(zones: DataFrame) -> DataFrame:
 
     Text is neither trimmed nor case-folded. An id that is not an integer becomes null.
     """
-    text = {name: _present(zones[f"`{name}`"]) for name, kind in zones.dtypes if kind == "string"}
+    text = {name: _present(name) for name, kind in zones.dtypes if kind == "string"}
     if "LocationID" in text:
         cell = F.col("LocationID")
         text["LocationID"] = F.when(cell.rlike(r"\A[+-]?\d+\z"), cell.try_cast("long"))
@@ -77,5 +78,7 @@ def listings(lookup: DataFrame) -> DataFrame:
     )
 
 
-def _present(cell: Column) -> Column:
+@built_once
+def _present(name: str) -> Column:
+    cell = F.col(f"`{name}`")
     return F.when(~cell.isin(*MISSING_TOKENS), cell)

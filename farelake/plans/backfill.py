@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions.clock import month_start
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import FARE, PICKUP_AT
 from farelake.sources.dataset import derive_silver, read_table
 from farelake.sources.scratch import read_like
@@ -90,10 +90,13 @@ class MonthlySilver:
 
 @job
 def backfill_silver_by_month(
-    spark: SparkSession, data_dir: str, reload_month: dt.date = dt.date(2023, 2, 1)
+    spark: SparkSession,
+    data_dir: str,
+    reload_month: dt.date = dt.date(2023, 2, 1),
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Load silver month by month, reload one month, and total what each folder then holds."""
-    path = Lake.in_scratch(spark).processed(MONTHLY_TABLE)
+    path = lake_or_scratch(spark, lake).processed(MONTHLY_TABLE)
     table = MonthlySilver(derive_silver(spark, data_dir), path)
     table.catch_up(delivery_months(read_table(spark, data_dir, "trips")))
     table.load(reload_month)

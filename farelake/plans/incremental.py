@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
 from farelake.catalog import job
 from farelake.plans.backfill import delivered_in, delivery_months
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import FARE, MINUTES, PICKUP_AT, VENDOR, struct
 from farelake.sources.dataset import derive_silver, read_clean_trips
 from farelake.sources.versioned import VersionedTable
@@ -39,21 +39,21 @@ class HourlyHistory:
         if self._table.latest() is None:
             self._table.create(_TOTALS, months=[])
 
-    def applied_months(self) -> list[dt.date]:
-        """The months that have been added, oldest first."""
-        return [dt.date.fromisoformat(month) for month in self._table.current().note["months"]]
-
     def add_month(self, silver: DataFrame, month: dt.date) -> None:
         """Add one month of deliveries to the stored totals, reading no other month of `silver`.
 
-        A month that is already in is left as it is. Months must be added oldest first.
+        Months must be added oldest first. The newest one may be added again, which replaces it,
+        since its deliveries may not have been complete. An older one is left as it is.
         """
-        month, applied = month.replace(day=1), self.applied_months()
-        if month in applied:
-            logger.info("deliveries of %s are already in the hourly summary", f"{month:%Y-%m}")
+        month, stored = month.replace(day=1), self._table.current()
+        applied, files = stored.note["months"], stored.files
+        if applied and str(month) == applied[-1]:
+            applied, files = applied[:-1], files[: stored.note["earlier_files"]]
+        elif str(month) in applied:
+            logger.info("deliveries of %s are already in the hourly summary", month)
             return
-        if applied and month < applied[-1]:
-            raise ValueError(f"{month:%Y-%m} comes before {applied[-1]:%Y-%m}, which is in already")
+        elif applied and str(month) < applied[-1]:
+            raise ValueError(f"{month} comes before {applied[-1]}, which has been added already")
 
         contributions = silver.where(delivered_in(month)).select(
             F.hour(PICKUP_AT).alias("hour_of_day"),
@@ -62,14 +62,13 @@ class HourlyHistory:
             F.col(FARE).alias("fares"),
             F.col(MINUTES).alias("minutes"),
         )
-        stored = self._table.current()
         if applied:
-            newest = self._table.read(stored).where(F.col("as_of_month") == str(applied[-1]))
+            newest = self._table.read(stored).where(F.col("as_of_month") == applied[-1])
             contributions = contributions.unionByName(newest.drop("as_of_month"))
         totals = contributions.groupBy(
             F.lit(str(month)).cast("date").alias("as_of_month"), "hour_of_day"
         ).agg(*(F.sum(name).alias(name) for name in _TOTALS.names[2:]))
-        self._table.commit(totals, keep=stored.files, months=[*stored.note["months"], str(month)])
+        self._table.commit(totals, files, months=[*applied, str(month)], earlier_files=len(files))
 
     def read(self) -> DataFrame:
         """Every month's version of the summary, told apart by `as_of_month`."""
@@ -83,9 +82,11 @@ class HourlyHistory:
 
 
 @job
-def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_gold_refresh(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Grow the hourly summary month by month, without going over earlier months again."""
-    history = HourlyHistory(spark, Lake.in_scratch(spark).aggregate(HISTORY_TABLE))
+    history = HourlyHistory(spark, lake_or_scratch(spark, lake).aggregate(HISTORY_TABLE))
     silver = derive_silver(spark, data_dir)
     for month in delivery_months(read_clean_trips(spark, data_dir)):
         history.add_month(silver, month)

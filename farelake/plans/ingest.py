@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.catalog import job
 from farelake.functions.trips import duration_minutes
 from farelake.operators.text_times import coerce_text_times, text_time_status
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import DROPOFF_AT, MINUTES, PICKUP_AT
 from farelake.sources.dataset import read_table
 from farelake.sources.landing import land_downloads, latest_bodies, succeeded
@@ -16,12 +16,6 @@ from farelake.sources.storage import join
 from farelake.sources.trip_files import check_files, load_files
 
 
-def consolidate_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """Load trip files into one bronze table, and list the skipped ones under `errors/`."""
-    table, skipped = join(lake.bronze, "loaded/trips"), join(lake.bronze, "errors/skipped_files")
-    return load_files(files, table, skipped)
-
-
 def text_time_report(trips: DataFrame, strict: bool = False) -> DataFrame:
     """Each trip's parsed times, their status and its duration. `strict` fails on invalid text."""
     parsed = coerce_text_times(trips.withColumn("status", text_time_status()), strict)
@@ -35,10 +29,10 @@ def text_time_report(trips: DataFrame, strict: bool = False) -> DataFrame:
 
 
 @job
-def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the latest good download of each file unchanged, and count the failed downloads."""
     downloads = read_table(spark, data_dir, "source_files")
-    return land_downloads(downloads, Lake.in_scratch(spark).bronze)
+    return land_downloads(downloads, lake_or_scratch(spark, lake).bronze)
 
 
 @job
@@ -49,10 +43,10 @@ def validate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_trip_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the latest download of every trip file into one table, whatever its schema's drift."""
     files = latest_bodies(read_table(spark, data_dir, "source_files"))
-    return consolidate_files(files, Lake.in_scratch(spark))
+    return load_files(files, join(lake_or_scratch(spark, lake).bronze, "trip_files")).trips
 
 
 @job

@@ -36,11 +36,6 @@ class Lake:
         """A lake with all three layers in one folder."""
         return cls(join(root, "bronze"), join(root, "silver"), join(root, "gold"))
 
-    @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the scratch area."""
-        return cls.under(scratch_folder(spark, "lake"))
-
     def raw(self, name: str) -> str:
         """The path of a landed source."""
         return join(self.bronze, RAW, name)
@@ -58,6 +53,11 @@ class Lake:
         return join(self.gold, "models", name)
 
 
+def lake_or_scratch(spark: SparkSession, lake: Lake | None) -> Lake:
+    """The lake that a job was given, or else a new, empty one in the scratch area."""
+    return lake or Lake.under(scratch_folder(spark, "lake"))
+
+
 def build_silver(
     trips: DataFrame, lookup: DataFrame, lake: Lake, rules: CleaningRules = DEFAULT_RULES
 ) -> int:

@@ -12,7 +12,7 @@ from farelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.silver import to_silver
 from farelake.operators.summaries import between_boroughs
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import BOROUGH_PAIR, FARE, PICKUP_AT, VENDOR
 from farelake.sources.dataset import derive_silver, read_lookup, read_table
 from farelake.sources.scratch import materialize, materialize_measured
@@ -116,10 +116,11 @@ def restate_boroughs(silver: DataFrame, revisions: DataFrame, lookup: DataFrame)
 
 
 @job
-def merge_trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_trip_revisions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store silver, merge the revisions into it, and show which revision each row now has."""
-    table = RevisableSilver(spark, Lake.in_scratch(spark).processed(REVISED_TABLE))
-    table.replace(derive_silver(spark, data_dir))
+    table = RevisableSilver(spark, lake_or_scratch(spark, lake).processed(REVISED_TABLE))
+    if not table.exists():
+        table.replace(derive_silver(spark, data_dir))
     table.merge(read_table(spark, data_dir, "trip_revisions"), read_lookup(spark, data_dir))
     return table.read().select("trip_id", "revision_id", PICKUP_AT, FARE, *BOROUGH_PAIR)
 

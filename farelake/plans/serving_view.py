@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.catalog import job
 from farelake.functions import clock
 from farelake.operators.messages import accepted
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import FARE, PICKUP_AT, VENDOR
 from farelake.sources.dataset import read_clean_trips, read_messages
 from farelake.sources.scratch import store
@@ -42,8 +42,11 @@ def combined_fares(trips: DataFrame, messages: DataFrame, cutoff: dt.date) -> Da
 
 @job
 def batch_speed_serving_view(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2023, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = dt.date(2023, 3, 1),
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Publish one fare total per vendor: settled trips up to a cutoff, live messages after it."""
     view = combined_fares(read_clean_trips(spark, data_dir), read_messages(spark, data_dir), cutoff)
-    return store(view, Lake.in_scratch(spark).aggregate("vendor_fares.parquet"))
+    return store(view, lake_or_scratch(spark, lake).aggregate("vendor_fares.parquet"))

@@ -1,6 +1,6 @@
 WITH dated AS (
     SELECT *, coalesce(
-        (SELECT max(edition_date) FROM zone_editions WHERE edition_date <= tpep_pickup_datetime::DATE),
+        (SELECT max(edition_date) FROM zone_editions WHERE edition_date <= tpep_pickup_datetime),
         (SELECT min(edition_date) FROM zone_editions)
     ) AS edition
     FROM clean_trips

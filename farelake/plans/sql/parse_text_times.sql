@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT trip_id,
-        [coalesce(trim(tpep_pickup_datetime), ''), coalesce(trim(tpep_dropoff_datetime), '')] AS texts,
+        [coalesce(trim(raw), '') FOR raw IN [tpep_pickup_datetime, tpep_dropoff_datetime]] AS texts,
         len([text FOR text IN texts IF text IN ('', 'NaT')]) AS missing,
         [
             if(

@@ -102,9 +102,10 @@ def monthly_drift(
         return (count + 1) / (F.col("trip_count") + bins)
 
     month = F.struct("pickup_month", "trip_count", "shares")
+    calendar = Window.partitionBy("measure").orderBy("pickup_month")
     paired = (
         months.withColumn("shares", F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), share))
-        .withColumn("last", F.lag(month).over(Window.partitionBy("measure").orderBy("pickup_month")))
+        .withColumn("last", F.lag(month).over(calendar))
         .where(F.add_months("last.pickup_month", 1) == F.col("pickup_month"))
     )
     terms = F.zip_with("shares", "last.shares", lambda p, q: (p - q) * F.log(p / q))

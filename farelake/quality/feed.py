@@ -22,7 +22,9 @@ _DELAY_BAND = 5 * clock.SECOND
 def total_history(messages: DataFrame) -> DataFrame:
     """For every accepted message, its vendor's total up to and including it, by offset."""
     fares = materialize(accepted(messages).select("msg_offset", "vendor", "fare"), "fares")
-    totals = with_running_sum(fares, "total_fare", F.col("fare"), order="msg_offset", keys=["vendor"])
+    totals = with_running_sum(
+        fares, "total_fare", F.col("fare"), order="msg_offset", keys=["vendor"]
+    )
     return totals.select("msg_offset", counter_key().alias("key"), "fare", "total_fare")
 
 

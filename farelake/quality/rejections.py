@@ -12,7 +12,7 @@ from farelake.catalog import job
 from farelake.functions.trips import PAYMENT_NAMES
 from farelake.operators.cleaning import DEFAULT_RULES, CleaningRules, with_rejection_reasons
 from farelake.operators.zones import listings, with_zones
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import DROPOFF_AT, PAYMENT, VENDOR
 from farelake.sources.dataset import read_lookup, read_table
 from farelake.sources.scratch import store
@@ -66,6 +66,7 @@ def count_stages(
     after_both = after_pickup * F.coalesce("lookup_rows_y", F.lit(1))
     is_clean = F.col("passed").eqNullSafe(True)
     is_counted = is_clean & F.col(VENDOR).isNotNull()
+    has_payment_name = F.col(PAYMENT).isin(*PAYMENT_NAMES)
     weights: dict[str, Column] = {
         "bronze": F.lit(1),
         "pickup_joined": after_pickup,
@@ -74,16 +75,18 @@ def count_stages(
         "rejected": F.when(~is_clean, after_both),
         "hourly_summary": F.when(is_counted, after_both),
         "borough_summary": F.when(is_counted, F.col("boroughs_x") * F.col("boroughs_y")),
-        "payment_type_summary": F.when(is_counted & F.col(PAYMENT).isin(*PAYMENT_NAMES), after_both),
+        "payment_type_summary": F.when(is_counted & has_payment_name, after_both),
     }
     totals = [F.coalesce(F.sum(weight), F.lit(0)).alias(name) for name, weight in weights.items()]
     return weighted.agg(*totals).unpivot([], list(weights), "stage", "row_count")
 
 
 @job
-def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_trips(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Set aside the trips that cleaning drops, naming every rule that each one breaks."""
-    path = join(Lake.in_scratch(spark).silver, "quarantine/trips")
+    path = join(lake_or_scratch(spark, lake).silver, "quarantine/trips")
     rejected = quarantine_trips(read_table(spark, data_dir, "trips"), path).rows
     return rejected.select("trip_id", VENDOR, "delivery_date", "reasons")
 

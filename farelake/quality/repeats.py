@@ -10,7 +10,7 @@ from farelake.functions import clock
 from farelake.operators.chains import with_chain_start
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.running import with_running_sum
-from farelake.plans.lake import Lake
+from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import DROPOFF_AT, FARE, MILES, PICKUP_AT, ROUTE, VENDOR
 from farelake.sources.dataset import read_clean_trips, read_table
 from farelake.sources.scratch import materialize, store
@@ -37,32 +37,31 @@ def latest_records(trips: DataFrame) -> DataFrame:
 def find_double_metering(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Chains of otherwise equal trips, each starting soon after the last, under several ids."""
     gap = max_gap_seconds * clock.SECOND
-    # A struct makes the five values one key in which null equals null.
-    records = trips.select(
-        F.struct(VENDOR, *ROUTE, MILES, FARE).alias("ride"),
-        clock.slot_start(clock.to_micros(PICKUP_AT), gap).alias("slot"),
-        PICKUP_AT,
-        "trip_id",
-    )
-    slots = records.groupBy("ride", "slot").agg(
+    ride = (MILES, FARE, *ROUTE, VENDOR)
+    records = trips.withColumn("slot", clock.slot_start(clock.to_micros(PICKUP_AT), gap))
+    slots = records.groupBy(*ride, "slot").agg(
         F.min(PICKUP_AT).alias("first"),
         F.max(PICKUP_AT).alias("last"),
-        F.min("trip_id").alias("lowest_id"),
-        F.max("trip_id").alias("highest_id"),
+        (F.min("trip_id") < F.max("trip_id")).alias("several_ids"),
     )
-    chain = Window.partitionBy("ride", "first_pickup")
+    start = F.col("first_pickup")
+    is_continued = F.lead(start).over(Window.partitionBy(*ride).orderBy("first")) == start
+    # A struct makes one join key in which null equals null.
+    cell = F.struct(*ride, "slot")
     suspects = (
-        with_chain_start(slots, "first_pickup", ["ride"], "first", "last", gap)
-        .withColumn("several_ids", F.min("lowest_id").over(chain) < F.max("highest_id").over(chain))
-        .where("several_ids")
-        .select("ride", "slot", "first_pickup")
+        with_chain_start(slots, "first_pickup", ride, "first", "last", gap)
+        .withColumn("suspect", F.col("several_ids") | (start < F.col("first")) | is_continued)
+        .where("suspect")
+        .select(cell.alias("cell"), start)
     )
     # Only these few chains need their ids counted, which takes a second look at the trips.
     return (
-        records.join(broadcast_if_small(materialize(suspects, "suspects")), ["ride", "slot"])
-        .groupBy("ride", "first_pickup")
-        .agg(F.min("trip_id").alias("first_trip_id"), F.count_distinct("trip_id").alias("trip_count"))
-        .select("ride.*", "first_pickup", "first_trip_id", "trip_count")
+        records.join(broadcast_if_small(materialize(suspects, "suspects")), cell == F.col("cell"))
+        .groupBy(VENDOR, *ROUTE, MILES, FARE, start)
+        .agg(
+            F.min("trip_id").alias("first_trip_id"), F.count_distinct("trip_id").alias("trip_count")
+        )
+        .where(F.col("trip_count") > 1)
     )
 
 
@@ -96,9 +95,9 @@ def pair_reversals(trips: DataFrame) -> DataFrame:
 
 
 @job
-def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_trips(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the trips with only the latest record of those that were delivered more than once."""
-    path = join(Lake.in_scratch(spark).bronze, "deduplicated/trips")
+    path = join(lake_or_scratch(spark, lake).bronze, "deduplicated/trips")
     return store(latest_records(read_table(spark, data_dir, "trips")), path)
 
 

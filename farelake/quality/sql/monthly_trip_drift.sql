@@ -19,5 +19,7 @@ SELECT p.measure, p.pickup_month, p.total AS trip_count, q.total AS previous_cou
     sum((p.share - q.share) * ln(p.share / q.share)) AS drift
 FROM shares AS p
 JOIN shares AS q
-    ON q.measure = p.measure AND q.bin = p.bin AND q.pickup_month + INTERVAL 1 MONTH = p.pickup_month
+    ON q.measure = p.measure
+    AND q.bin = p.bin
+    AND q.pickup_month + INTERVAL 1 MONTH = p.pickup_month
 GROUP BY ALL

@@ -55,7 +55,7 @@ def read_csv_header(spark: SparkSession, path: str) -> list[str]:
 def read_csv_cells(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
     """Read third-party CSV files as text cells, matched to `header` by position.
 
-    Absent trailing cells are null and further cells are ignored, as are blank lines and a
+    Empty and absent cells are null and further cells are ignored, as are blank lines and a
     byte-order mark. Columns from `name=value` folders come along.
     """
     # Spark would guess one line ending per file and rewrite it inside quoted cells as well.
@@ -67,8 +67,8 @@ def read_csv_cells(spark: SparkSession, paths: Sequence[str], header: Sequence[s
     first, *others = cells.values()
     blank = reduce(operator.and_, (cell.isNull() for cell in others), first.eqNullSafe("\r"))
     is_header = reduce(operator.and_, (cell.eqNullSafe(name) for name, cell in cells.items()))
-    return (
-        records.where(~blank)
-        .withColumns({name: F.regexp_replace(cell, r"\r\z", "") for name, cell in cells.items()})
-        .where(~is_header)
-    )
+    trimmed = {
+        name: F.nullif(F.regexp_replace(cell, r"\r\z", ""), F.lit(""))
+        for name, cell in cells.items()
+    }
+    return records.where(~blank).withColumns(trimmed).where(~is_header)

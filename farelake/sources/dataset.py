@@ -23,8 +23,10 @@ TABLES = {
     "fare_counters": schemas.COUNTERS,
 }
 
-# A message table with less than this per core has too few row groups to keep every core parsing.
-_MESSAGE_BYTES_PER_CORE = 2 * 1024 * 1024
+# Stored bytes worth a task of their own, and per core the size from which a table is taken to
+# have enough row groups to keep every core busy.
+_BYTES_PER_TASK = 384 * 1024
+_SELF_SPLITTING_BYTES = 2 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,17 +67,21 @@ def derive_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded topic as a table."""
-    return _spread_if_small(read_table(spark, data_dir, "trip_events"), data_dir)
+    return spread_if_small(read_table(spark, data_dir, "trip_events"), data_dir, "trip_events")
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded topic as a stream, for consumers to which order does not matter."""
-    return _spread_if_small(stream_table(spark, data_dir, "trip_events"), data_dir)
+    return spread_if_small(stream_table(spark, data_dir, "trip_events"), data_dir, "trip_events")
 
 
-def _spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if Storage(spark).size(table_path(data_dir, "trip_events")) >= cores * _MESSAGE_BYTES_PER_CORE:
-        return messages
-    return messages.repartition(cores, "msg_offset")
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Share a table of only a few row groups among the cores, ahead of costly work on each row.
+
+    A large table splits by itself and is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = Storage(rows.sparkSession).size(table_path(data_dir, name))
+    if not 2 * _BYTES_PER_TASK <= size < cores * _SELF_SPLITTING_BYTES:
+        return rows
+    return rows.repartition(min(cores, size // _BYTES_PER_TASK), rows[0])

@@ -6,13 +6,16 @@ Nothing here lives on an executor, so losing one never loses an intermediate res
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources.storage import OwnFolder, Storage, join, literal
 
-_folders: list[OwnFolder] = []
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -30,14 +33,24 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that no other job or run uses."""
     folder = OwnFolder(Storage(spark), join(scratch_root(spark), "farelake"), label)
-    _folders.append(folder)
+    _scope.get([]).append(folder)
     return folder.path
 
 
-def discard_scratch() -> None:
-    """Remove this process's scratch folders. DataFrames that read them stop working."""
-    while _folders:
-        _folders.pop().discard()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a `with` block, the scratch folders that were made inside it.
+
+    Results are lazy and may read those folders, so use or store them before the block ends.
+    """
+    folders: list[OwnFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:

@@ -14,14 +14,14 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
 from farelake.operators.silver import without_nan
 from farelake.schemas import REQUIRED_TRIP_COLUMNS, TRIPS, struct, subset
-from farelake.sources.scratch import store, store_measured
+from farelake.sources.scratch import read_like
 from farelake.sources.storage import literal
 
 logger = logging.getLogger(__name__)
@@ -32,6 +32,16 @@ LOADED_COLUMNS = subset(TRIPS, ("trip_id", *REQUIRED_TRIP_COLUMNS.names, "total_
 
 _REQUIRED = to_arrow_schema(REQUIRED_TRIP_COLUMNS)
 _LOADED = to_arrow_schema(LOADED_COLUMNS)
+_UNPACKED = StructType(
+    [*struct(file_name=StringType(), outcome=StringType(), reason=StringType()), *LOADED_COLUMNS]
+)
+
+
+class LoadedFiles(NamedTuple):
+    """The rows of the files that were loaded, and `file_name` and `reason` of those skipped."""
+
+    trips: DataFrame
+    skipped: DataFrame
 
 
 class _Inspection(NamedTuple):
@@ -68,28 +78,29 @@ def check_files(files: DataFrame) -> DataFrame:
     return files.mapInArrow(check, StructType([*labels, *VERDICT]))
 
 
-def unpack_files(files: DataFrame) -> DataFrame:
-    """The rows of all files that pass the check, under one schema and with their `file_name`."""
+def load_files(files: DataFrame, root: str) -> LoadedFiles:
+    """Store the rows of all files that pass the check as one table, with their `file_name`.
+
+    Every file is opened once: the same write puts the table into `outcome=loaded` under `root`
+    and a row with the reason for each other file into `outcome=skipped`.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, body in zip(batch["file_name"], batch["body"], strict=True):
-                found = _inspect(body.as_buffer())
-                if found.verdict == OK:
-                    names = pa.repeat(name, found.table.num_rows)
-                    yield from _widened(found.table).add_column(0, "file_name", names).to_batches()
-
-    schema = StructType([*struct(file_name=StringType()), *LOADED_COLUMNS])
-    return without_nan(files.select("file_name", "body").mapInArrow(unpack, schema))
-
-
-def load_files(files: DataFrame, table_path: str, skipped_path: str) -> DataFrame:
-    """Store the rows of the good files as one table, and list the other files with a reason."""
-    skipped = check_files(files).where(F.col("verdict") != OK)
-    _, measured = store_measured(skipped, skipped_path)
-    if measured["rows"]:
-        logger.warning("skipped %d files; each is listed in %s", measured["rows"], skipped_path)
-    return store(unpack_files(files), table_path)
+            for name, body in zip(batch["file_name"].to_pylist(), batch["body"], strict=True):
+                yield from _unpacked(name, _inspect(body.as_buffer())).to_batches()
+
+    is_skipped, tally = F.col("outcome") == "skipped", Observation()
+    rows = without_nan(files.select("file_name", "body").mapInArrow(unpack, _UNPACKED))
+    counted = rows.observe(tally, F.count_if(is_skipped).alias("skipped"))
+    counted.write.mode("overwrite").partitionBy("outcome").parquet(root)
+    if tally.get["skipped"]:
+        logger.warning("skipped %d files; see %s/outcome=skipped", tally.get["skipped"], root)
+    stored = read_like(rows, root)
+    return LoadedFiles(
+        trips=stored.where(~is_skipped).select("file_name", *LOADED_COLUMNS.names),
+        skipped=stored.where(is_skipped).select("file_name", "reason"),
+    )
 
 
 def _inspect(body: pa.Buffer | None) -> _Inspection:
@@ -98,7 +109,7 @@ def _inspect(body: pa.Buffer | None) -> _Inspection:
         table = pq.ParquetFile(pa.BufferReader(body or b"")).read(use_threads=False)
     except (pa.ArrowException, OSError, UnicodeDecodeError):
         return _Inspection("unreadable")
-    missing = [name for name in _REQUIRED.names if name not in table.column_names]
+    missing = set(_REQUIRED.names) - set(table.column_names)
     if missing:
         return _Inspection("missing_columns", ",".join(sorted(missing)), table)
     mistyped = [wanted.name for wanted in _REQUIRED if _usable_column(table, wanted) is None]
@@ -114,9 +125,10 @@ def _verdict(found: _Inspection) -> dict:
 
 def _usable_column(table: pa.Table, wanted: pa.Field) -> pa.ChunkedArray | None:
     """The column of the wanted name, if the file has it in a type that widens to the wanted one."""
-    if wanted.name not in table.column_names:
+    places = table.schema.get_all_field_indices(wanted.name)
+    if not places:
         return None
-    column = table.column(table.column_names.index(wanted.name))
+    column = table.column(places[0])
     if pa.types.is_timestamp(wanted.type):
         fits = pa.types.is_timestamp(column.type)
     else:
@@ -125,13 +137,23 @@ def _usable_column(table: pa.Table, wanted: pa.Field) -> pa.ChunkedArray | None:
     return column if fits else None
 
 
-def _widened(table: pa.Table) -> pa.Table:
-    columns = []
-    for wanted in _LOADED:
-        column = _usable_column(table, wanted)
-        if column is None:
-            column = pa.nulls(table.num_rows)
-        elif pa.types.is_timestamp(column.type) and column.type.tz:
-            column = pc.local_timestamp(column)
-        columns.append(column.cast(wanted.type, safe=False))
-    return pa.Table.from_arrays(columns, schema=_LOADED)
+def _unpacked(file_name: str, found: _Inspection) -> pa.Table:
+    """A good file's rows in the common types, or one row that says why the file is skipped."""
+    if found.verdict == OK:
+        labels = (file_name, "loaded", None)
+        columns = [_widened(found.table, wanted) for wanted in _LOADED]
+    else:
+        reason = ": ".join(filter(None, (found.verdict, found.problem_columns)))
+        labels = (file_name, "skipped", reason)
+        columns = [pa.nulls(1, wanted.type) for wanted in _LOADED]
+    repeated = [pa.repeat(pa.scalar(label, pa.string()), len(columns[0])) for label in labels]
+    return pa.table([*repeated, *columns], _UNPACKED.names)
+
+
+def _widened(table: pa.Table, wanted: pa.Field) -> pa.Array | pa.ChunkedArray:
+    column = _usable_column(table, wanted)
+    if column is None:
+        return pa.nulls(table.num_rows, wanted.type)
+    if pa.types.is_timestamp(column.type) and column.type.tz:
+        column = pc.local_timestamp(column)
+    return column if column.type == wanted.type else column.cast(wanted.type, safe=False)

@@ -25,7 +25,6 @@ from farelake.plans.layers import lake_with_silver
 from farelake.schemas import struct
 from farelake.sources.dataset import read_table, stream_messages
 from farelake.sources.key_value import KeyValueSink
-from farelake.sources.scratch import scratch_folder
 from farelake.sources.storage import join
 from farelake.sources.topics import FolderTopic, Topic
 from farelake.streaming.quarantine import Quarantine
@@ -128,7 +127,7 @@ def vendor_totals_restart(
     before_stop = F.lit(True) if stop is None else offset < stop
     arrivals = {1: recorded.where(before_stop), 2: recorded.where(~before_stop), 3: None}
 
-    topic = FolderTopic(scratch_folder(spark, "topic"))
+    topic = FolderTopic.in_scratch(spark)
     home = StreamHome.in_scratch(spark, "fare-totals")
     snapshots = []
     for run_no, arrived in arrivals.items():
@@ -141,9 +140,11 @@ def vendor_totals_restart(
 
 
 @job
-def trips_to_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_to_vendor_totals(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Run both sides in a row: raw trips to silver, silver to messages, messages to totals."""
-    lake, topic = lake_with_silver(spark, data_dir), FolderTopic(scratch_folder(spark, "topic"))
+    lake, topic = lake_with_silver(spark, data_dir, lake), FolderTopic.in_scratch(spark)
     return feed_and_count(spark, lake, topic, StreamHome.in_scratch(spark, "fare-totals")).totals()
 
 

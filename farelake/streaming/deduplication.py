@@ -39,12 +39,17 @@ def serve_deduplicated_totals(messages: DataFrame, home: StreamHome) -> Streamin
     return home.on_each_batch(_sightings(messages), add, large_state=True)
 
 
+def read_deduplicated_totals(spark: SparkSession, home: StreamHome) -> DataFrame:
+    """Each vendor's counted and dropped messages, and the fares of the counted ones."""
+    return home.served(spark).read().select("vendor", "counted", "dropped", "total_fare")
+
+
 @job
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve vendor totals that retries and republished trips do not inflate."""
     home = StreamHome.in_scratch(spark, "deduplicated-totals")
     serve_deduplicated_totals(stream_messages_in_order(spark, data_dir), home).awaitTermination()
-    return home.served(spark).read().select("vendor", "counted", "dropped", "total_fare")
+    return read_deduplicated_totals(spark, home)
 
 
 def _sightings(messages: DataFrame) -> DataFrame:

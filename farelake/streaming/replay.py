@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.dataset import read_table
-from farelake.sources.scratch import scratch_folder
 from farelake.sources.topics import FolderTopic
 
 
@@ -15,6 +14,6 @@ def stream_messages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     The table's own files may hold offsets in any order, so they are replayed into a topic.
     """
     recorded = read_table(spark, data_dir, "trip_events")
-    topic = FolderTopic(scratch_folder(spark, "topic"))
+    topic = FolderTopic.in_scratch(spark)
     topic.replay(recorded)
     return topic.subscribe(spark)

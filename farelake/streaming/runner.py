@@ -20,6 +20,18 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# A mounted file system renames atomically and keeps checksums of its own. Spark's default
+# handling would start several shell commands for each checkpoint file there.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -58,7 +70,10 @@ class StreamHome:
     ) -> StreamingQuery:
         """Start a writer with this home's checkpoint and trigger."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with overridden(spark, _STATE_ON_DISK if large_state else {}):
+        settings = dict(_STATE_ON_DISK) if large_state else {}
+        if Storage(spark).qualified(self.checkpoint).startswith("file:"):
+            settings |= _MOUNTED_CHECKPOINT
+        with overridden(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def append(
@@ -89,3 +104,14 @@ class StreamHome:
     def served(self, spark: SparkSession) -> ServingTable:
         """This home's serving table."""
         return ServingTable(spark, self.output)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until every stream has ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()

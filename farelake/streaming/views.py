@@ -65,17 +65,17 @@ def serve_sliding_demand(
 
 def serve_distinct_trips(messages: DataFrame, home: StreamHome) -> StreamingQuery:
     """Each vendor's exact number of messages beside a HyperLogLog estimate of its trips."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", _SKETCH_BITS))
     vendors = (
         accepted(messages, integers=["trip_id"])
         .dropna(subset="trip_id")
         .groupBy("vendor")
         .agg(
             F.count("*").alias("messages"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", _SKETCH_BITS)).alias("distinct_trips"),
+            F.least(estimate, F.count("*")).alias("distinct_trips"),
         )
     )
-    plausible = vendors.withColumn("distinct_trips", F.least("distinct_trips", "messages"))
-    return home.serve(plausible, ["vendor"])
+    return home.serve(vendors, ["vendor"])
 
 
 @job
