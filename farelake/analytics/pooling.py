@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schemas import MILES, PASSENGERS, PICKUP_AT, ROUTE
 from farelake.sources.dataset import read_routed_trips
 from farelake.sources.scratch import materialize

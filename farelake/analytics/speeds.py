@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from farelake.catalog import job
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import MEGABYTE, broadcast_if_small
 from farelake.schemas import ROUTE, SPEED, struct
 from farelake.sources.dataset import read_routed_trips
-from farelake.sources.scratch import materialize_measured
+from farelake.sources.scratch import materialize, materialize_measured
 
 # First cells are about 0.1% wide, and a cell that has to be split falls into this many parts.
 _RESOLUTION = 1024
 _PARTS = 64
 
+# Enough for some fifty cuts on each route between 250 zones, which spares the trips a shuffle.
+_MAX_BROADCAST_CUTS = 64 * MEGABYTE
+
 # Keeps equal values from being cut apart by the last digits of their own mean.
 _SLACK = 1e-6
 
@@ -51,7 +54,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
     values = rows.select(
         *keys, F.floor(F.asinh(value) * _RESOLUTION).alias("band"), F.col(value).alias("value")
     )
-    cells, settled = _summarize(values, keys), []
+    cells, settled = _summarize(values, keys, F.col("band").alias("part")), []
     while True:
         outcome, measured = materialize_measured(
             _clip_groups(cells, keys, sigmas), "clipping", cuts=F.count_if("is_cut")
@@ -59,7 +62,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
         settled.append(outcome.where("is_settled"))
         if not measured["cuts"]:
             break
-        cut = outcome.where("is_cut").select(*keys, "band", "low", "high")
+        cut = materialize(outcome.where("is_cut").select(*keys, "band", "low", "high"), "cuts")
         whole = outcome.where(~F.col("is_settled") & ~F.col("is_cut")).select(*keys, *_CELL)
         cells = whole.unionByName(_split(values, cut, keys))
     results = reduce(lambda a, b: a.unionByName(b), settled)
@@ -74,7 +77,8 @@ def clipped_route_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summarize(values: DataFrame, keys: Sequence[str], *part: Column) -> DataFrame:
-    cells = values.groupBy(*keys, "band", *part).agg(
+    cells = values.groupBy(*keys, *part).agg(
+        F.min("band").alias("band"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         F.count("*").alias("rows"),
@@ -87,8 +91,9 @@ def _summarize(values: DataFrame, keys: Sequence[str], *part: Column) -> DataFra
 def _split(values: DataFrame, cut: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarize the values of the cut cells anew, in parts of equal width."""
     value, start, end = F.col("value"), F.col("start"), F.col("end")
-    spans = broadcast_if_small(cut.withColumnsRenamed({"low": "start", "high": "end"}))
-    inside = values.join(spans, [*keys, "band"]).where(value.between(start, end))
+    spans = cut.withColumnsRenamed({"low": "start", "high": "end"})
+    in_band = values.join(broadcast_if_small(spans, _MAX_BROADCAST_CUTS), [*keys, "band"])
+    inside = in_band.where(value.between(start, end))
     return _summarize(inside, keys, start, F.floor((value - start) / (end - start) * _PARTS))
 
 

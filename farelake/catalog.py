@@ -27,6 +27,8 @@ SHARED_RELATIONS = (
     "zone_lookup",
     "edition_zones",
     "silver",
+    "parsed_text_trips",
+    "latest_trips",
     "winning_revisions",
     "revised_silver",
     "decoded_messages",

@@ -86,7 +86,7 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one month of deliveries into monthly silver, or all months that are missing."""
     path = _lake(options).processed(MONTHLY_TABLE)
-    table = MonthlySilver(derive_silver(spark, options.data), path)
+    table = MonthlySilver(derive_silver(spark, options.data, for_writing=True), path)
     if options.month:
         table.load(options.month)
     else:

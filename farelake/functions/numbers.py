@@ -31,6 +31,12 @@ def to_cents(dollars: Column) -> Column:
     return F.floor(dollars * 100 + 0.5)
 
 
+def plain_text(value: Column) -> Column:
+    """A number as text that `parse_plain_number` reads. A cast would write ten million as 1.0E7."""
+    fixed = value.try_cast("decimal(38, 18)").cast("string")
+    return F.coalesce(F.regexp_replace(fixed, r"\.?0+\z", ""), value.cast("string"))
+
+
 def parse_plain_number(text: Column) -> Column:
     """Digits with an optional sign and decimal point as a double; anything else is null."""
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))

@@ -10,16 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions import clock
 from farelake.functions.numbers import nan_to_null
 from farelake.functions.reuse import built_once
-from farelake.schemas import (
-    DROPOFF_AT,
-    DROPOFF_ID,
-    FARE,
-    MILES,
-    PAYMENT,
-    PICKUP_AT,
-    PICKUP_ID,
-    TIP,
-)
+from farelake.schemas import DROPOFF_AT, DROPOFF_ID, FARE, MILES, PAYMENT, PICKUP_AT, PICKUP_ID, TIP
 
 # Payment codes that meters send, and their names in reports.
 PAYMENT_NAMES = {

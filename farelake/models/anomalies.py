@@ -23,7 +23,7 @@ from farelake.catalog import job
 from farelake.functions.numbers import clamp
 from farelake.functions.trips import tip_percentage
 from farelake.models.predictors import traffic_hour
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import FARE, MILES, MINUTES, PAYMENT, ROUTE, TIP
 from farelake.sources.dataset import read_clean_trips

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.reuse import built_once
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schemas import DROPOFF_ID, PICKUP_ID, ZONES, conform
 
 # Whole cells that CSV tools commonly write for a missing value; compared exactly.

@@ -97,7 +97,7 @@ def backfill_silver_by_month(
 ) -> DataFrame:
     """Load silver month by month, reload one month, and total what each folder then holds."""
     path = lake_or_scratch(spark, lake).processed(MONTHLY_TABLE)
-    table = MonthlySilver(derive_silver(spark, data_dir), path)
+    table = MonthlySilver(derive_silver(spark, data_dir, for_writing=True), path)
     table.catch_up(delivery_months(read_table(spark, data_dir, "trips")))
     table.load(reload_month)
     return (

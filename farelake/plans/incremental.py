@@ -36,7 +36,7 @@ class HourlyHistory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path)
-        if self._table.latest() is None:
+        if not self._table.exists():
             self._table.create(_TOTALS, months=[])
 
     def add_month(self, silver: DataFrame, month: dt.date) -> None:
@@ -45,10 +45,10 @@ class HourlyHistory:
         Months must be added oldest first. The newest one may be added again, which replaces it,
         since its deliveries may not have been complete. An older one is left as it is.
         """
-        month, stored = month.replace(day=1), self._table.current()
-        applied, files = stored.note["months"], stored.files
+        month, stored = month.replace(day=1), self._table.version()
+        applied, parts = stored.note["months"], stored.parts
         if applied and str(month) == applied[-1]:
-            applied, files = applied[:-1], files[: stored.note["earlier_files"]]
+            applied, parts = applied[:-1], parts[:-1]
         elif str(month) in applied:
             logger.info("deliveries of %s are already in the hourly summary", month)
             return
@@ -68,7 +68,7 @@ class HourlyHistory:
         totals = contributions.groupBy(
             F.lit(str(month)).cast("date").alias("as_of_month"), "hour_of_day"
         ).agg(*(F.sum(name).alias(name) for name in _TOTALS.names[2:]))
-        self._table.commit(totals, files, months=[*applied, str(month)], earlier_files=len(files))
+        self._table.commit(totals, keep=parts, months=[*applied, str(month)])
 
     def read(self) -> DataFrame:
         """Every month's version of the summary, told apart by `as_of_month`."""

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions.trips import duration_minutes
+from farelake.operators.silver import to_silver
 from farelake.operators.text_times import coerce_text_times, text_time_status
-from farelake.plans.lake import Lake, lake_or_scratch
+from farelake.plans.lake import Lake, build_silver, lake_or_scratch, publish_summary
 from farelake.schemas import DROPOFF_AT, MINUTES, PICKUP_AT
-from farelake.sources.dataset import read_table
-from farelake.sources.landing import land_downloads, latest_bodies, succeeded
+from farelake.sources.dataset import read_lookup, read_table
+from farelake.sources.landing import RAW, land_downloads, latest_bodies, succeeded
+from farelake.sources.scratch import store
 from farelake.sources.storage import join
-from farelake.sources.trip_files import check_files, load_files
+from farelake.sources.trip_files import check_files, load_files, read_landed_files
+
+LOADED_FILES = "trip_files"
 
 
 def text_time_report(trips: DataFrame, strict: bool = False) -> DataFrame:
@@ -46,10 +50,29 @@ def validate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_trip_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the latest download of every trip file into one table, whatever its schema's drift."""
     files = latest_bodies(read_table(spark, data_dir, "source_files"))
-    return load_files(files, join(lake_or_scratch(spark, lake).bronze, "trip_files")).trips
+    return load_files(files, join(lake_or_scratch(spark, lake).bronze, LOADED_FILES)).trips
 
 
 @job
 def parse_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse times that arrive as text, keeping missing values apart from invalid ones."""
     return text_time_report(read_table(spark, data_dir, "text_trips"))
+
+
+@job
+def text_trips_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build a silver table from the feed with text times; an unreadable time drops its trip."""
+    trips = coerce_text_times(read_table(spark, data_dir, "text_trips"), strict=False)
+    path = lake_or_scratch(spark, lake).processed("text_trips")
+    return store(to_silver(trips, read_lookup(spark, data_dir)), path)
+
+
+@job
+def downloads_to_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Land the downloads, build silver from the usable files and publish the hourly summary."""
+    lake = lake_or_scratch(spark, lake)
+    land_downloads(read_table(spark, data_dir, "source_files"), lake.bronze)
+    landed = read_landed_files(spark, join(lake.bronze, RAW))
+    loaded = load_files(landed, join(lake.bronze, LOADED_FILES))
+    build_silver(loaded.trips, read_lookup(spark, data_dir), lake)
+    return publish_summary(spark, lake, "hourly_summary")

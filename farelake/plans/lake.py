@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from farelake.operators.silver import to_silver
+from farelake.operators.sizing import spread_if_small
 from farelake.operators.summaries import SUMMARIES, summary_named
 from farelake.sources.csv_files import read_csv, write_csv_file
 from farelake.sources.landing import RAW, land_sources
@@ -65,7 +66,8 @@ def build_silver(
 
     A missing required column raises `SchemaError` before anything is written.
     """
-    _, measured = store_measured(to_silver(trips, lookup, rules), lake.processed())
+    silver = to_silver(spread_if_small(trips), lookup, rules)
+    _, measured = store_measured(silver, lake.processed())
     logger.info("silver has %d rows in %s", measured["rows"], lake.processed())
     return measured["rows"]
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.operators.cleaning import DEFAULT_RULES, CleaningRules
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.silver import to_silver
+from farelake.operators.sizing import broadcast_if_small
 from farelake.operators.summaries import between_boroughs
 from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import BOROUGH_PAIR, FARE, PICKUP_AT, VENDOR
@@ -47,7 +47,7 @@ class RevisableSilver:
 
     def exists(self) -> bool:
         """Whether the table has been stored."""
-        return self._table.latest() is not None
+        return self._table.exists()
 
     def replace(self, silver: DataFrame) -> None:
         """Make unrevised silver rows the whole content of the table."""
@@ -66,7 +66,7 @@ class RevisableSilver:
         self, revisions: DataFrame, lookup: DataFrame, rules: CleaningRules = DEFAULT_RULES
     ) -> int:
         """Apply revisions, rewriting only files that hold a revised trip; returns how many won."""
-        version = self._table.current()
+        version = self._table.version()
         stored = self._table.read(version)
         winners, measured = materialize_measured(_unapplied(revisions, stored), "revisions")
         if not measured["rows"]:
@@ -76,10 +76,11 @@ class RevisableSilver:
         located = stored.select("trip_id", "_metadata.file_name")
         hit = located.join(revised_ids, "trip_id", "left_semi").select("file_name").distinct()
         hit_names = {name for (name,) in hit.collect()}
-        touched = [file for file in version.files if base_name(file) in hit_names]
-        untouched = [file for file in version.files if base_name(file) not in hit_names]
+        files = self._table.files(version)
+        touched = [file for file in files if base_name(file) in hit_names]
+        untouched = [file for file in files if base_name(file) not in hit_names]
 
-        neighbours = self._table.read_files(touched, version.schema).join(
+        neighbours = self._table.read_parts(touched, version.schema).join(
             revised_ids, "trip_id", "left_anti"
         )
         rewritten = neighbours.unionByName(
@@ -120,7 +121,7 @@ def merge_trip_revisions(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Store silver, merge the revisions into it, and show which revision each row now has."""
     table = RevisableSilver(spark, lake_or_scratch(spark, lake).processed(REVISED_TABLE))
     if not table.exists():
-        table.replace(derive_silver(spark, data_dir))
+        table.replace(derive_silver(spark, data_dir, for_writing=True))
     table.merge(read_table(spark, data_dir, "trip_revisions"), read_lookup(spark, data_dir))
     return table.read().select("trip_id", "revision_id", PICKUP_AT, FARE, *BOROUGH_PAIR)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from farelake.catalog import job
 from farelake.functions.clock import month_start
 from farelake.functions.numbers import clamp, nan_to_null, to_cents
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranks import nearest_rank, values_at_ranks
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schemas import FARE, MILES, MINUTES, PASSENGERS, PICKUP_AT, ROUTE, TIP
 from farelake.sources.dataset import read_clean_trips, read_routed_trips, read_table
 from farelake.sources.scratch import materialize

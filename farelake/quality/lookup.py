@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.operators.zones import TRIP_ENDS, listings
 from farelake.sources.dataset import read_lookup, read_table
 

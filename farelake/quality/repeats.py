@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from farelake.catalog import job
 from farelake.functions import clock
 from farelake.operators.chains import with_chain_start
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.running import with_running_sum
+from farelake.operators.sizing import broadcast_if_small
 from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import DROPOFF_AT, FARE, MILES, PICKUP_AT, ROUTE, VENDOR
 from farelake.sources.dataset import read_clean_trips, read_table
@@ -73,15 +73,11 @@ def pair_reversals(trips: DataFrame) -> DataFrame:
     )
     # Refunds are rare, so the charges of all other rides are dropped before anything is ranked.
     refunded = trips.where(F.col(FARE) < 0).select(ride.alias("ride")).distinct()
-    involved = records.join(
-        broadcast_if_small(materialize(refunded, "refunded-rides")), "ride", "left_semi"
-    )
+    refunded = broadcast_if_small(materialize(refunded, "refunded-rides"))
+    # Storing the join's result keeps `distinct` from inheriting its one task per ride.
+    involved = materialize(records.join(refunded, "ride", "left_semi"), "refunded-records")
     numbered = with_running_sum(
-        materialize(involved.distinct(), "refunded-records"),
-        "turn",
-        F.lit(1),
-        order="trip_id",
-        keys=["ride", "is_refund"],
+        involved.distinct(), "turn", F.lit(1), order="trip_id", keys=["ride", "is_refund"]
     )
     return (
         numbered.groupBy("ride", "turn")

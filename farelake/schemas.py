@@ -84,8 +84,11 @@ REVISION_STAMP = struct(
 )
 REVISIONS = StructType([*REVISION_STAMP, *TRIPS])
 
-TEXT_TRIPS = struct(
-    trip_id=LongType(), tpep_pickup_datetime=StringType(), tpep_dropoff_datetime=StringType()
+TEXT_TRIPS = StructType(
+    [
+        StructField(field.name, StringType()) if field.name in (PICKUP_AT, DROPOFF_AT) else field
+        for field in (TRIPS["trip_id"], *REQUIRED_TRIP_COLUMNS)
+    ]
 )
 
 DOWNLOADS = struct(

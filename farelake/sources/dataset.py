@@ -8,9 +8,11 @@ from farelake import schemas
 from farelake.functions.trips import has_route
 from farelake.operators.cleaning import clean
 from farelake.operators.silver import to_silver
+from farelake.operators.sizing import MEGABYTE, estimated_bytes, spread_if_small
 from farelake.operators.zones import to_lookup
 from farelake.sources.arrivals import watch_parquet
 from farelake.sources.storage import Storage, join, literal
+from farelake.sources.topics import FolderTopic
 
 TABLES = {
     "trips": schemas.TRIPS,
@@ -23,10 +25,7 @@ TABLES = {
     "fare_counters": schemas.COUNTERS,
 }
 
-# Stored bytes worth a task of their own, and per core the size from which a table is taken to
-# have enough row groups to keep every core busy.
-_BYTES_PER_TASK = 384 * 1024
-_SELF_SPLITTING_BYTES = 2 * 1024 * 1024
+_SEGMENT_BYTES = 32 * MEGABYTE
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,28 +59,32 @@ def read_routed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_trips(spark, data_dir).where(has_route())
 
 
-def derive_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows computed on the fly, so that a report reads only the columns it needs."""
-    return to_silver(read_table(spark, data_dir, "trips"), read_lookup(spark, data_dir))
+def derive_silver(spark: SparkSession, data_dir: str, for_writing: bool = False) -> DataFrame:
+    """Silver rows computed on the fly, so that a report reads only the columns it needs.
+
+    Writing all columns costs far more than a report, so `for_writing` uses every core.
+    """
+    trips = read_table(spark, data_dir, "trips")
+    return to_silver(spread_if_small(trips) if for_writing else trips, read_lookup(spark, data_dir))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded topic as a table."""
-    return spread_if_small(read_table(spark, data_dir, "trip_events"), data_dir, "trip_events")
+    return spread_if_small(read_table(spark, data_dir, "trip_events"))
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded topic as a stream, for consumers to which order does not matter."""
-    return spread_if_small(stream_table(spark, data_dir, "trip_events"), data_dir, "trip_events")
+    size = Storage(spark).size(table_path(data_dir, "trip_events"))
+    return spread_if_small(stream_table(spark, data_dir, "trip_events"), size)
 
 
-def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Share a table of only a few row groups among the cores, ahead of costly work on each row.
+def stream_messages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded topic as a stream in which each batch has higher offsets than the last.
 
-    A large table splits by itself and is returned as it is.
+    The table's own files may hold offsets in any order, so they are replayed into a topic.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Storage(rows.sparkSession).size(table_path(data_dir, name))
-    if not 2 * _BYTES_PER_TASK <= size < cores * _SELF_SPLITTING_BYTES:
-        return rows
-    return rows.repartition(min(cores, size // _BYTES_PER_TASK), rows[0])
+    recorded, topic = read_table(spark, data_dir, "trip_events"), FolderTopic.in_scratch(spark)
+    by_size = estimated_bytes(recorded) // _SEGMENT_BYTES
+    topic.replay(recorded, max(by_size, spark.sparkContext.defaultParallelism))
+    return topic.subscribe(spark)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType
 
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schemas import struct
 from farelake.sources.objects import ObjectStore, is_web_address
 from farelake.sources.scratch import materialize, store_measured

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.session import is_local
 from farelake.sources.storage import OwnFolder, Storage, join, literal
 
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
@@ -24,7 +25,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()

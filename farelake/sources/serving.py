@@ -29,19 +29,19 @@ class ServingTable:
 
     def create(self, schema: StructType, keys: Sequence[str]) -> None:
         """Start the table empty, unless it exists already."""
-        if self._table.latest() is None:
+        if not self._table.exists():
             stored = StructType([*schema, StructField(_BATCH, LongType())])
             self._table.create(stored, keys=list(keys), batch=_BEFORE_FIRST_BATCH, layers=0)
 
     def create_from(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Start the table with rows whose keys are unique, unless it exists already."""
-        if self._table.latest() is None:
+        if not self._table.exists():
             stamped = _stamped(rows, _BEFORE_FIRST_BATCH)
             self._table.commit(stamped, keys=list(keys), batch=_BEFORE_FIRST_BATCH, layers=1)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolved(self._table.current()).drop(_BATCH)
+        return self._resolved(self._table.version()).drop(_BATCH)
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows that a batch has to build on, whether it is new or replayed."""
@@ -54,17 +54,16 @@ class ServingTable:
             base = self._folded(base)
         version = self._table.commit(
             _stamped(changes, batch_id).select(*base.schema.names),
-            keep=base.files,
+            keep=base.parts,
             keys=base.note["keys"],
             batch=batch_id,
             layers=base.note["layers"] + 1,
             base=base.number,
         )
-        added = version.files[len(base.files) :]
-        return self._table.read_files(added, version.schema).drop(_BATCH)
+        return self._table.read_parts(version.parts[-1:], version.schema).drop(_BATCH)
 
     def _version_before(self, batch_id: int) -> Version:
-        latest = self._table.current()
+        latest = self._table.version()
         applied = latest.note["batch"]
         if batch_id == applied + 1:
             return latest
@@ -79,9 +78,7 @@ class ServingTable:
         rows, keys = self._table.read(version), version.note["keys"]
         if version.note["layers"] <= 1:
             return rows
-        newest = [
-            F.max_by(name, _BATCH).alias(name) for name in rows.columns if name not in keys
-        ]
+        newest = [F.max_by(name, _BATCH).alias(name) for name in rows.columns if name not in keys]
         return rows.groupBy(*keys).agg(*newest).select(*rows.columns)
 
     def _folded(self, layered: Version) -> Version:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,9 +29,9 @@ class Storage:
     """Metadata operations through the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._spark = spark
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -65,17 +66,11 @@ class Storage:
 
     def data_files(self, folder: str) -> list[str]:
         """The files at any depth that Spark would read, relative to the folder and sorted."""
+        listing = self._spark.read.load(literal(folder), "binaryFile", recursiveFileLookup=True)
         system, location = self._open(folder)
-        names = []
-        for status in system.listStatus(location):
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if status.isFile():
-                names.append(name)
-            else:
-                names.extend(join(name, inner) for inner in self.data_files(join(folder, name)))
-        return sorted(names)
+        prefix = system.makeQualified(location).toUri().getPath()
+        paths = (unquote(urlsplit(url).path) for url in listing.inputFiles())
+        return sorted(path.removeprefix(prefix).lstrip("/") for path in paths)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -101,7 +96,7 @@ class Storage:
 
     def copy(self, source: str, target: str) -> None:
         """Copy a small file, overwriting the target."""
-        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
         tools.copy(*self._open(source), *self._open(target), False, True, self._settings)
 
     def move(self, source: str, target: str) -> None:

@@ -1,8 +1,8 @@
 """A Parquet table that changes all at once or not at all.
 
-Data files are never modified. A version is a small JSON file that lists the data files, and it is
-written last, so a job that stops half-way leaves the earlier version readable. A change rewrites
-only the files it touches and carries the others over. There is one writer at a time.
+Data files are never modified. A version is a small JSON file that lists the folders and files it
+consists of, and it is written last, so a job that stops half-way leaves the earlier version
+readable. A change carries over whatever it does not touch. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ _MANIFEST = "_version.json"
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `files` are relative to its root; `note` is the writer's own."""
+    """One state of a table. `parts` are paths relative to its root; `note` is the writer's own."""
 
     number: int
     schema: StructType
-    files: tuple[str, ...]
+    parts: tuple[str, ...]
     note: dict
 
 
@@ -34,39 +34,45 @@ class VersionedTable:
     """The versions kept under one root folder, each in a folder that starts with its number."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
         self.root = root
+        self._spark = spark
         self._storage = Storage(spark)
         self._written: dict[int, OwnFolder] = {}
 
-    def latest(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        manifests = self._manifests()
-        return self._load(*max(manifests.items())) if manifests else None
+    def exists(self) -> bool:
+        """Whether any version is complete."""
+        return bool(self._manifests())
 
-    def current(self) -> Version:
-        """The newest complete version; raises `FileNotFoundError` if there is none."""
-        version = self.latest()
-        if version is None:
+    def version(self, number: int | None = None) -> Version:
+        """A version by its number, or else the newest; raises `FileNotFoundError` without any."""
+        manifests = self._manifests()
+        if not manifests:
             raise FileNotFoundError(f"no table has been written at {self.root}")
-        return version
-
-    def version(self, number: int) -> Version:
-        """An earlier version, by its number."""
-        return self._load(number, self._manifests()[number])
+        number = max(manifests) if number is None else number
+        content = json.loads(self._storage.read_text(manifests[number]))
+        schema = StructType.fromJson(content["schema"])
+        return Version(number, schema, tuple(content["parts"]), content["note"])
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits do not affect the result."""
-        version = version or self.current()
-        return self.read_files(version.files, version.schema)
+        version = version or self.version()
+        return self.read_parts(version.parts, version.schema)
 
-    def read_files(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of some of the table's files."""
-        if not files:
+    def read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some of the table's folders or files."""
+        if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        paths = [literal(join(self.root, file)) for file in files]
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self._spark.range(0).select(*nulls).limit(0)
+        paths = [literal(join(self.root, part)) for part in parts]
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def files(self, version: Version) -> list[str]:
+        """A version's parts, with each folder replaced by its files."""
+        files = [part for part in version.parts if "/" in part]
+        for folder in set(version.parts).difference(files):
+            names = self._storage.data_files(join(self.root, folder))
+            files += [join(folder, name) for name in names]
+        return sorted(files)
 
     def create(self, schema: StructType, **note: object) -> Version:
         """Commit a version without rows."""
@@ -74,15 +80,14 @@ class VersionedTable:
         return self._publish(Version(number, schema, (), note), folder)
 
     def commit(self, rows: DataFrame, keep: Sequence[str] = (), **note: object) -> Version:
-        """Commit a version made of new `rows` and the existing files in `keep`."""
+        """Commit a version made of the existing parts in `keep` and, last, a folder of `rows`."""
         number, folder = self._next_folder()
         rows.write.parquet(folder.path)
-        added = [join(folder.name, file) for file in self._storage.data_files(folder.path)]
-        return self._publish(Version(number, rows.schema, (*keep, *added), note), folder)
+        return self._publish(Version(number, rows.schema, (*keep, folder.name), note), folder)
 
     def expire_before(self, oldest: Version) -> None:
         """Remove the versions that this object wrote and that `oldest` no longer draws on."""
-        in_use = {file.partition("/")[0] for file in oldest.files}
+        in_use = {part.partition("/")[0] for part in oldest.parts}
         for number, folder in list(self._written.items()):
             if number < oldest.number and folder.name not in in_use:
                 self._written.pop(number).discard()
@@ -98,14 +103,9 @@ class VersionedTable:
     def _publish(self, version: Version, folder: OwnFolder) -> Version:
         content = {
             "schema": version.schema.jsonValue(),
-            "files": version.files,
+            "parts": version.parts,
             "note": version.note,
         }
         self._storage.create_text(join(folder.path, _MANIFEST), json.dumps(content))
         self._written[version.number] = folder
         return version
-
-    def _load(self, number: int, manifest: str) -> Version:
-        content = json.loads(self._storage.read_text(manifest))
-        schema = StructType.fromJson(content["schema"])
-        return Version(number, schema, tuple(content["files"]), content["note"])

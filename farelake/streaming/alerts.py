@@ -18,8 +18,8 @@ from farelake.functions.numbers import to_cents
 from farelake.operators.messages import accepted
 from farelake.operators.running import with_trailing_sum
 from farelake.schemas import PICKUP_ID, struct
+from farelake.sources.dataset import stream_messages_in_order
 from farelake.sources.storage import Storage, join
-from farelake.streaming.replay import stream_messages_in_order
 from farelake.streaming.runner import StreamHome
 
 ALERTS = struct(

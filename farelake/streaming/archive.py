@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
 from farelake.catalog import job
+from farelake.operators.messages import accepted, counter_key
 from farelake.schemas import MESSAGES, struct
 from farelake.sources.dataset import stream_table
+from farelake.streaming.counters import FareCounters
 from farelake.streaming.runner import StreamHome
 
 _ARCHIVE = StructType([*MESSAGES, *struct(sent_date=DateType())])
@@ -37,9 +39,28 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
     )
 
 
+def restore_counters(archive: DataFrame, counters: FareCounters) -> None:
+    """Fill a new store with the totals of all archived messages, in one batch aggregation.
+
+    The stream that then carries on must be given only messages that the archive lacks.
+    """
+    totals = accepted(archive).groupBy("vendor").agg(F.sum("fare").alias("total"))
+    counters.start_from_totals(totals.select(counter_key().alias("counter_key"), "total"))
+
+
 @job
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic into dated folders, and take stock of each day."""
     home = StreamHome.in_scratch(spark, "archive")
     archive_messages(stream_table(spark, data_dir, "trip_events"), home).awaitTermination()
     return archive_inventory(read_archive(spark, home))
+
+
+@job
+def rebuild_totals_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the served vendor totals from the archive, as after the loss of their store."""
+    home = StreamHome.in_scratch(spark, "archive")
+    archive_messages(stream_table(spark, data_dir, "trip_events"), home).awaitTermination()
+    counters = FareCounters(spark, StreamHome.in_scratch(spark, "fare-totals"))
+    restore_counters(read_archive(spark, home), counters)
+    return counters.totals()

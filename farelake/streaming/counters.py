@@ -18,8 +18,9 @@ from pyspark.sql.types import DoubleType, StringType
 
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.functions.numbers import parse_plain_number
+from farelake.functions.numbers import parse_plain_number, plain_text
 from farelake.operators.messages import ACCEPTED, BROKEN, counter_key, decode, encode
+from farelake.operators.sizing import spread_if_small
 from farelake.plans.lake import Lake, read_silver
 from farelake.plans.layers import lake_with_silver
 from farelake.schemas import struct
@@ -33,6 +34,7 @@ from farelake.streaming.runner import StreamHome
 logger = logging.getLogger(__name__)
 
 _KEY = "counter_key"
+_LOG_LINES_PER_BATCH = 100
 _STORE = struct(
     counter_key=StringType(), counter_value=StringType(), total=DoubleType(), outcome=StringType()
 )
@@ -56,13 +58,11 @@ class FareCounters:
 
     def start_from(self, counters: DataFrame) -> None:
         """Fill a new store with `counter_key` and `counter_value` rows; an old one is kept."""
-        existing = counters.select(
-            _KEY,
-            "counter_value",
-            parse_plain_number(F.col("counter_value")).alias("total"),
-            F.lit("untouched").alias("outcome"),
-        )
-        self._table.create_from(existing, [_KEY])
+        self._start(counters.withColumn("total", parse_plain_number(F.col("counter_value"))))
+
+    def start_from_totals(self, totals: DataFrame) -> None:
+        """Like `start_from`, with rows of `counter_key` and a numeric `total`."""
+        self._start(totals.withColumn("counter_value", plain_text(F.col("total"))))
 
     def consume(self, messages: DataFrame) -> StreamingQuery:
         """Start adding a stream of messages, from where the last run in this home stopped."""
@@ -79,6 +79,10 @@ class FareCounters:
         """The store as `key` and `total_fare`."""
         return self.read().select(F.col(_KEY).alias("key"), F.col("total").alias("total_fare"))
 
+    def _start(self, counters: DataFrame) -> None:
+        untouched = counters.withColumn("outcome", F.lit("untouched"))
+        self._table.create_from(untouched.select(*_STORE.names), [_KEY])
+
     def _apply(self, decoded: DataFrame, batch_id: int) -> None:
         decoded.persist()
         try:
@@ -132,7 +136,7 @@ def vendor_totals_restart(
     snapshots = []
     for run_no, arrived in arrivals.items():
         if arrived is not None:
-            topic.replay(arrived)
+            topic.add(spread_if_small(arrived))
         counters = FareCounters(spark, home)
         counters.consume(topic.subscribe(spark)).awaitTermination()
         snapshots.append(counters.totals().select(F.lit(run_no).alias("run_no"), "*"))
@@ -165,18 +169,19 @@ def _added(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     )
     return sums.join(stored, _KEY, "left").select(
         _KEY,
-        F.coalesce(total.cast("string"), "counter_value").alias("counter_value"),
+        F.coalesce(plain_text(total), "counter_value").alias("counter_value"),
         total.alias("total"),
         outcome.alias("outcome"),
     )
 
 
 def _report(changed: DataFrame, batch_id: int) -> None:
-    """Log one line per changed counter, fetching them a partition at a time."""
-    if not logger.isEnabledFor(logging.INFO):
-        changed = changed.where(F.col("outcome") == "refused")
-    for counter in changed.toLocalIterator():
+    """Log the changed counters, refusals first. A flood of new ids must not flood the log."""
+    first = changed.orderBy(F.col("outcome") != "refused", _KEY).take(_LOG_LINES_PER_BATCH + 1)
+    for counter in first[:_LOG_LINES_PER_BATCH]:
         if counter.outcome == "refused":
             logger.error("batch %d: %s is not a number and stays as it is", batch_id, counter[_KEY])
         else:
             logger.info("batch %d: %s is now %.2f", batch_id, counter[_KEY], counter.total)
+    if len(first) > _LOG_LINES_PER_BATCH:
+        logger.warning("batch %d changed more counters than these; see the store", batch_id)

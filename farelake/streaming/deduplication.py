@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from farelake.catalog import job
 from farelake.operators.messages import accepted
 from farelake.schemas import struct
-from farelake.streaming.replay import stream_messages_in_order
+from farelake.sources.dataset import stream_messages_in_order
 from farelake.streaming.runner import StreamHome
 
 _TOTALS = struct(
@@ -80,7 +80,8 @@ def _new_totals(stored: DataFrame, touched: DataFrame) -> DataFrame:
     """Add the trips first seen in this batch to their vendors; the tallies are running already."""
     is_tally = F.col("tally").isNotNull()
     is_new_trip = ~is_tally & (F.col("first.batch_time") == F.col("last_batch_time"))
-    vendors = touched.groupBy(F.col("first.vendor").alias("vendor")).agg(
+    news = touched.where(is_tally | is_new_trip)
+    vendors = news.groupBy(F.col("first.vendor").alias("vendor")).agg(
         F.count_if(is_new_trip).alias("new_trips"),
         F.sum(F.when(is_new_trip, F.col("first.fare"))).alias("new_fares"),
         *(

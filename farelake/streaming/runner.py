@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from farelake.session import overridden
+from farelake.session import is_local, overridden, shuffle_partitions
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.serving import ServingTable
 from farelake.sources.storage import Storage, join, literal
@@ -73,6 +73,10 @@ class StreamHome:
         settings = dict(_STATE_ON_DISK) if large_state else {}
         if Storage(spark).qualified(self.checkpoint).startswith("file:"):
             settings |= _MOUNTED_CHECKPOINT
+        if is_local(spark):
+            # Every shuffle partition becomes a state store with files to commit in each batch.
+            stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = str(stores)
         with overridden(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 

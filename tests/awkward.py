@@ -105,7 +105,7 @@ def _message(rng: random.Random, offset: int, record: dict) -> dict:
     delay = dt.timedelta(seconds=_mostly(rng, (0, 1.25, 600), (-5, 3600, 3601, 90_000)))
     sent = (record["tpep_dropoff_datetime"] or _BUSY_TIMES[0]) + delay
     if rng.random() < 0.05:
-        return raw_message(offset, rng.choice(_BROKEN_PAYLOADS), sent)
+        return raw_message(offset, rng.choice(_BAD_PAYLOADS), sent)
     fields = ("trip_id", "PULocationID", "DOLocationID")
     times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return message(
@@ -129,7 +129,7 @@ def _text_trip(rng: random.Random) -> dict:
         *(None, "", " NaT ", "2023-02-29 10:00:00", "2023-01-05", "2023-01-05 24:00:00", "noon"),
     )
     times = {name: rng.choice(texts) for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime")}
-    return {"trip_id": rng.randrange(100), **times}
+    return _trip(rng, rng.randrange(100)) | times
 
 
 def _download(rng: random.Random, fetch_id: int) -> dict:

@@ -45,7 +45,7 @@ def test_from_source_files_to_served_totals(run, spark, tmp_path, capsys):
     assert run(f"publish-sample {roots} --topic @/topic --size 2") == 0
     assert run("count-fares --topic @/topic --home @/totals") == 0
     assert run("show --home @/totals") == 0
-    assert "|realtime_fare:vendor:1|25.0" in capsys.readouterr().out
+    assert "|realtime_fare:vendor:1|25|25.0|inserted|" in capsys.readouterr().out.replace(" ", "")
 
     assert run(f"publish-arrivals {roots} --topic @/live --home @/feed") == 0
     assert run("consume archive --topic @/live --home @/archive") == 0

@@ -15,24 +15,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.catalog import equivalent_sql
 from farelake.plans.editions import with_edition_zones
-from farelake.plans.ingest import read_trip_files, validate_trip_files
+from farelake.plans.ingest import downloads_to_gold, read_trip_files, validate_trip_files
+from farelake.plans.layers import gold_hourly_summary
 from farelake.schemas import PICKUP_AT, SchemaError
 from farelake.sources.csv_files import read_csv, read_csv_cells, write_csv_file
 from farelake.sources.landing import FAILED_DOWNLOADS, land_downloads
 from farelake.sources.objects import ObjectStore
 from farelake.sources.trip_files import LOADED_COLUMNS, load_files, read_landed_files
 from farelake.sources.zone_files import read_edition_files, read_zone_file, write_edition_files
-from tests.comparison import assert_same_rows, rows_of
-from tests.records import (
-    NAN,
-    arrow_table,
-    download,
-    frame,
-    parquet_bytes,
-    trip,
-    write_tables,
-)
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.records import NAN, arrow_table, download, frame, parquet_bytes, trip, write_tables
 
 HEADER = "LocationID,Borough,Zone,service_zone"
 
@@ -215,3 +209,11 @@ def test_loaded_fares_equal_those_in_the_downloads(spark, sample_dir):
     assert expected
     loaded = read_trip_files(spark, sample_dir)
     assert_same_rows(loaded.select("file_name", "fare_amount"), expected)
+
+
+def test_the_summary_of_landed_files_is_that_of_their_rows(spark, sample_dir, tmp_path):
+    trips = [row.asDict() for row in read_trip_files(spark, sample_dir).collect()]
+    zones = pq.read_table(f"{sample_dir}/zones.parquet").to_pylist()
+    unpacked = write_tables(tmp_path, trips=trips, zones=zones)
+    summary = downloads_to_gold(spark, sample_dir)
+    assert_matches_sql(summary, unpacked, equivalent_sql(gold_hourly_summary))

@@ -76,3 +76,10 @@ def test_numeric_text_excludes_java_literals(spark):
     loose = {" 7.25\t": 7.25, "1e1": 10.0, "NaN": NAN, " nan ": NAN}
     parsed(spark, numbers.parse_plain_number, never | plain | dict.fromkeys(loose))
     parsed(spark, numbers.parse_loose_number, never | plain | loose)
+
+
+def test_plain_text_has_no_exponent_and_reads_back(spark):
+    cases = {10.5: "10.5", 100.0: "100", 12_345_678.9: "12345678.9", 0.0: "0", 1e-7: "0.0000001"}
+    parsed(spark, numbers.plain_text, cases)
+    round_trip = {value: value for value in cases}
+    parsed(spark, lambda value: numbers.parse_plain_number(numbers.plain_text(value)), round_trip)

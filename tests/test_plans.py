@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from farelake.estimates.samples import stratified_trip_sample
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.messages import accepted
+from farelake.operators.sizing import broadcast_if_small
 from farelake.operators.summaries import hourly_summary
 from farelake.quality.repeats import latest_records
 from farelake.session import overridden

@@ -52,7 +52,7 @@ def test_a_failed_commit_leaves_the_last_version(spark, tmp_path):
         table.commit(before.withColumn("value", F.raise_error(F.lit("lost")).cast("int")))
     assert_same_rows(table.read(), [("a", 1)])
 
-    table.commit(pairs(spark, b=2), keep=first.files)
+    table.commit(pairs(spark, b=2), keep=first.parts)
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
     assert_same_rows(before, [("a", 1)])
 
