@@ -75,9 +75,9 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judge(departures: DataFrame, tolerance: int, seats: int) -> DataFrame:
     """Add `shareable`; it is null where it holds for all rows but those of trip `partner`."""
-    seen = departures.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumn(
-        "slot", clock.slot_start(F.col("at"), tolerance) - F.col("side").cast("long") * tolerance
-    )
+    # A slot holds its own departures (side 0) and copies of those before (-1) and after it (1).
+    slot = clock.slot_start(F.col("at"), tolerance) - F.col("side").cast("long") * tolerance
+    seen = departures.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumn("slot", slot)
     for name, direction in (("ahead", 1), ("behind", -1)):
         seen = _with_partners(seen, name, direction, tolerance, seats)
         seen = seen.where(F.col("side") != direction)
@@ -86,10 +86,9 @@ def _judge(departures: DataFrame, tolerance: int, seats: int) -> DataFrame:
     several = ahead["several"] | behind["several"] | (ahead["partner"] != behind["partner"])
     partner = F.coalesce(ahead["partner"], behind["partner"])
     lowest, highest = F.col("lowest_id"), F.col("highest_id")
-    shareable = (
-        F.when(several | ~partner.between(lowest, highest), True)
-        .when(partner.isNull() | (lowest == highest), False)
-    )
+    for_all = several | ~partner.between(lowest, highest)
+    for_none = partner.isNull() | (lowest == highest)
+    shareable = F.when(for_all, True).when(for_none, False)
     return seen.withColumns({"shareable": shareable, "partner": partner})
 
 

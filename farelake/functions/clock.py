@@ -7,6 +7,7 @@ The expressions here give the same answer in every zone.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column
@@ -66,6 +67,11 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def is_weekend(time: Column | str) -> Column:
+    """Whether a date or time is on a Saturday or a Sunday."""
+    return F.weekday(time) >= calendar.SATURDAY
+
+
 def iso_text(time: Column) -> Column:
     """`YYYY-MM-DDTHH:MM:SS`, followed by six fraction digits unless they are all zero."""
     text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare cast would also take Java literals such as "1f" and "0x1p3".
-_DECIMAL = r"(\d+\.?\d*|\.\d+)"
+# A bare cast would also take Java literals such as "1f" and "0x1p3". The quantifiers are
+# possessive, or one long run of digits would take quadratic time to reject.
+_DECIMAL = r"(\d++\.?+\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"\A[+-]?{_DECIMAL}\z"
 _LOOSE_NUMBER = rf"(?i)\A\s*([+-]?{_DECIMAL}(e[+-]?\d+)?|nan)\s*\z"
 
@@ -26,6 +27,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def to_step(value: Column, step: float) -> Column:
+    """The nearest multiple of `step`."""
+    return F.rint(value / step) * step
+
+
 def to_cents(dollars: Column) -> Column:
     """Whole cents of a positive amount, halves rounded up."""
     return F.floor(dollars * 100 + 0.5)

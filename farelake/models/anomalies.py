@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
-from farelake.functions.numbers import clamp
+from farelake.functions.numbers import clamp, to_step
 from farelake.functions.trips import tip_percentage
 from farelake.models.predictors import traffic_hour
 from farelake.operators.sizing import broadcast_if_small
@@ -47,18 +47,18 @@ def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
         F.struct(
             F.lit(name).alias("signal"),
             context.alias("context"),
-            F.rint(value / _STEP).alias("step"),
+            to_step(value, _STEP).alias("value"),
         )
         for name, (value, context) in _signals().items()
     ]
     histograms = (
         trips.select(F.inline(F.array(*readings)))
         .dropna()
-        .groupBy("signal", "context", "step")
+        .groupBy("signal", "context", "value")
         .count()
         .withColumn("context", F.explode(F.array("context", F.lit(None))))
     )
-    deciles = F.percentile(F.col("step") * _STEP, [0.1, 0.5, 0.9], F.col("count"))
+    deciles = F.percentile("value", [0.1, 0.5, 0.9], F.col("count"))
     spread = (deciles[2] - deciles[0]) / _DECILE_RANGE
     return (
         histograms.groupBy("signal", "context")

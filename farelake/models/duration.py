@@ -1,7 +1,8 @@
 """Predicting how long a trip will take from what is known when it starts.
 
 A linear model of log minutes: distance sets the scale, and the hour and the two zones stretch or
-shrink it. It is solved from the normal equations, in one pass over the training trips.
+shrink it. Trips with equal predictors are averaged first, and the normal equations are solved over
+those weighted cells, whose number levels off however many trips there are.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.functions.numbers import clamp
+from farelake.functions.numbers import clamp, to_step
 from farelake.models.predictors import ridge_settings, traffic_hour, with_predictors
 from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import MILES, MINUTES, PICKUP_AT, ROUTE
 from farelake.sources.dataset import read_clean_trips
-from farelake.sources.scratch import store
+from farelake.sources.scratch import materialize_measured, store
 
 logger = logging.getLogger(__name__)
 
@@ -29,15 +30,23 @@ logger = logging.getLogger(__name__)
 _LOG_MINUTES = (math.log(0.5), math.log(240))
 _MINUTES_WITHOUT_MODEL = 12.0
 
+# Distance enters as its logarithm, in steps of about 4%.
+_MILES_STEP = 0.04
+
 
 def fit_duration_model(trips: DataFrame, path: str) -> LinearRegressionModel | None:
     """Fit the model to clean trips and save it; without any trips there is no model."""
-    rows = trips.count()
-    if not rows:
+    label = F.avg(clamp(F.log(MINUTES), *_LOG_MINUTES)).alias("label")
+    counted = trips.groupBy(_traits()).agg(label, F.count("*").alias("count"))
+    cells, measured = materialize_measured(counted, "duration-cells", trips=F.sum("count"))
+    if not measured["rows"]:
         logger.warning("no trips to learn durations from")
         return None
-    labelled = _encoded(trips).withColumn("label", clamp(F.log(MINUTES), *_LOG_MINUTES))
-    model = LinearRegression(solver="normal", **ridge_settings(rows)).fit(labelled)
+    # Unused hash slots make the equations singular; any L1 share selects a solver that copes.
+    estimator = LinearRegression(
+        solver="normal", elasticNetParam=0.001, **ridge_settings(measured["trips"])
+    )
+    model = estimator.fit(_encoded(cells))
     model.write().overwrite().save(path)
     return model
 
@@ -47,8 +56,8 @@ def predict_durations(trips: DataFrame, model: LinearRegressionModel | None) ->
     if model is None:
         return trips.withColumn("predicted_minutes", F.lit(_MINUTES_WITHOUT_MODEL))
     minutes = F.exp(clamp(F.col("prediction"), *_LOG_MINUTES))
-    predicted = model.transform(_encoded(trips)).withColumn("predicted_minutes", minutes)
-    return predicted.drop("features", "prediction")
+    predicted = model.transform(_encoded(trips.select("*", _traits())))
+    return predicted.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def duration_errors(scored: DataFrame) -> dict[str, float | None]:
@@ -81,8 +90,16 @@ def trip_duration_model(
     return scored
 
 
-def _encoded(trips: DataFrame) -> DataFrame:
-    measured = F.col(MILES) > 0
-    log_miles = F.when(measured, F.log(clamp(F.col(MILES), 0.05, 200))).otherwise(0)
-    numbers = [log_miles, log_miles * log_miles, ~measured.eqNullSafe(True)]
-    return with_predictors(trips, numbers, [traffic_hour(), *ROUTE])
+def _traits() -> Column:
+    """The predictors. `log_miles` is null for a trip without a positive distance."""
+    log_miles = F.when(F.col(MILES) > 0, F.log(clamp(F.col(MILES), 0.05, 200)))
+    return F.struct(
+        to_step(log_miles, _MILES_STEP).alias("log_miles"), traffic_hour().alias("hour"), *ROUTE
+    ).alias("traits")
+
+
+def _encoded(rows: DataFrame) -> DataFrame:
+    traits = F.col("traits")
+    log_miles = F.coalesce(traits["log_miles"], F.lit(0))
+    numbers = [log_miles, log_miles**2, traits["log_miles"].isNull()]
+    return with_predictors(rows, numbers, [traits[name] for name in ("hour", *ROUTE)])

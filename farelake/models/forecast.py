@@ -35,7 +35,7 @@ def forecast_week(trips: DataFrame, first_day: dt.date, history_weeks: int = 4)
     """
     grid = _history_grid(trips, first_day, history_weeks)
     history, city, hour_start = F.col("history"), F.col("city"), F.col("hour_start")
-    alike = Window.partitionBy(PICKUP_ID, F.weekday(hour_start) >= 5, F.hour(hour_start))
+    alike = Window.partitionBy(PICKUP_ID, clock.is_weekend(hour_start), F.hour(hour_start))
     share = F.coalesce(F.try_divide(F.sum(history).over(alike), F.sum(city).over(alike)), F.lit(0))
     pooled = F.col("pooled")
     forecast = pooled * (history + _PRIOR_SHAPE) / (pooled + _PRIOR_SHAPE) / history_weeks

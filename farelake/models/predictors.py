@@ -8,6 +8,7 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.clock import is_weekend
 from farelake.schemas import PICKUP_AT
 
 _CATEGORY_SLOTS = 512
@@ -17,18 +18,13 @@ _CATEGORY_SLOTS = 512
 _PRIOR_TRIPS = 10
 
 
-def is_weekend() -> Column:
-    """Whether the pickup is on a Saturday or a Sunday."""
-    return F.weekday(PICKUP_AT) >= 5
-
-
 def traffic_hour() -> Column:
     """The pickup hour, from 0 on working days and from 24 at weekends."""
-    return F.hour(PICKUP_AT) + F.when(is_weekend(), 24).otherwise(0)
+    return F.hour(PICKUP_AT) + F.when(is_weekend(PICKUP_AT), 24).otherwise(0)
 
 
 def with_predictors(
-    trips: DataFrame, numbers: Sequence[Column], categories: Sequence[Column | str]
+    trips: DataFrame, numbers: Sequence[Column], categories: Sequence[Column]
 ) -> DataFrame:
     """Add a `features` vector: the finite `numbers`, then the hashed `categories`.
 
@@ -44,6 +40,6 @@ def with_predictors(
     return encoded.drop(*numeric, *labels, "_hashed")
 
 
-def ridge_settings(training_rows: int) -> dict[str, float | bool]:
-    """Estimator parameters for a penalty that fades as the training data grows."""
-    return {"regParam": _PRIOR_TRIPS / training_rows, "standardization": False}
+def ridge_settings(trips: int) -> dict[str, object]:
+    """Estimator parameters for cells weighted by `count`, with a penalty that fades with size."""
+    return {"weightCol": "count", "regParam": _PRIOR_TRIPS / trips, "standardization": False}

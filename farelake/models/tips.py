@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.functions.numbers import clamp
+from farelake.functions.numbers import clamp, to_step
 from farelake.functions.trips import CARD_PAYMENT, comparable_tip_percentage
 from farelake.models.predictors import ridge_settings, with_predictors
 from farelake.plans.lake import Lake, lake_or_scratch
@@ -50,9 +50,7 @@ def fit_tip_model(labelled: DataFrame, path: str) -> LogisticRegressionModel | N
     if not measured["rows"]:
         logger.warning("no trips to learn tipping from")
         return None
-    estimator = LogisticRegression(
-        family="binomial", weightCol="count", tol=1e-4, **ridge_settings(measured["trips"])
-    )
+    estimator = LogisticRegression(family="binomial", tol=1e-4, **ridge_settings(measured["trips"]))
     estimator.fit(_encoded(cells)).write().overwrite().save(path)
     # The fitted object holds on to the session through its summary, and tasks cannot carry that.
     return LogisticRegressionModel.load(path)
@@ -93,7 +91,7 @@ def _traits() -> Column:
     """The predictors. The tip and the total, which contains it, must never be among them."""
     log_fare = F.log(clamp(F.col(FARE), 1, 1000) / _TYPICAL_FARE)
     return F.struct(
-        (F.rint(log_fare / _FARE_STEP) * _FARE_STEP).alias("log_fare"),
+        to_step(log_fare, _FARE_STEP).alias("log_fare"),
         F.rint(PASSENGERS).alias("party"),
         F.hour(PICKUP_AT).alias("hour"),
         VENDOR,

@@ -16,9 +16,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.sizing import MEGABYTE, estimated_bytes
 from farelake.session import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
+_PROBES_PER_BLOCK = 1000
+_PROBE_WHOLE_BYTES = 4 * MEGABYTE
 
 
 def with_running_sum(
@@ -66,7 +69,11 @@ def with_trailing_sum(
 def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add `_block`, cutting `order` at quantiles so that no block holds much of the input."""
     blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
+    probe = rows.select(order)
+    if estimated_bytes(rows) > _PROBE_WHOLE_BYTES:
+        # The cuts only balance the work. Wherever they fall, the results are the same.
+        probe = probe.sample(min(1.0, _PROBES_PER_BLOCK * blocks / (rows.count() + 1)), seed=0)
+    cuts = probe.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
     splits = [-float("inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     numbered = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
     return numbered.withColumn("_block", F.col("_block").cast("int"))
@@ -90,4 +97,6 @@ def _scan(
         .select(*keys, "_block", fold(F.col("_whole")).over(before).alias("_earlier"))
     )
     within = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(from_start, through)
-    return blocked.withColumn("_within", fold(value).over(within)).join(earlier, [*keys, "_block"])
+    scanned = blocked.withColumn("_within", fold(value).over(within))
+    # Every block has its summary. Only a left join is optimized away when no one reads it.
+    return scanned.join(earlier, [*keys, "_block"], "left")

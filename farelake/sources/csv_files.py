@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from farelake.schemas import struct
-from farelake.sources.storage import OwnFolder, Storage, join, literal
+from farelake.sources.storage import OwnFolder, Storage, literal
 
 _DIALECT = {
     "header": True,
@@ -37,8 +37,8 @@ def write_csv_file(rows: DataFrame, path: str, order: Sequence[Column]) -> None:
     parent = storage.qualified(path).rpartition("/")[0]
     with OwnFolder(storage, parent, "_draft") as draft:
         write_csv_folder(rows.repartition(1).sortWithinPartitions(*order), draft)
-        (part,) = storage.data_files(draft)
-        storage.copy(join(draft, part), path)
+        (part,) = storage.matching(draft, "part-*")
+        storage.copy(part, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

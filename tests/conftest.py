@@ -19,8 +19,14 @@ from tests.records import write_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which no result may depend on."""
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"}
-    session = local_session(os.cpu_count(), {**settings, "spark.sql.shuffle.partitions": "3"})
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
+        # Code that runs on a few rows never repays the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

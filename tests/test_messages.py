@@ -98,3 +98,12 @@ def test_decoding_undoes_encoding(spark):
         round_trip,
         [(str(r["VendorID"]), r["fare_amount"], r["trip_id"], r[PICKUP_AT]) for r in records],
     )
+
+
+def test_huge_and_deeply_nested_payloads_do_not_stall_the_decoder(spark):
+    cases = {
+        "[" * 100_000: "bad_json",
+        json.dumps({"VendorID": 1, "fare_amount": "9" * 500_000 + "x"}): "bad_fare",
+        json.dumps({"VendorID": 1.5, "fare_amount": 1, "note": 'INF "' * 200_000}): "accepted",
+    }
+    assert [status for status, *_ in decoded(spark, cases)] == list(cases.values())

@@ -19,6 +19,7 @@ from farelake.operators.ranks import exact_percentiles, nearest_rank, values_at_
 from farelake.operators.running import with_previous_max, with_running_sum, with_trailing_sum
 from farelake.operators.sampling import draw, draw_wide
 from farelake.schemas import MILES, PASSENGERS, PICKUP_AT, PICKUP_ID
+from farelake.session import overridden
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.records import at, frame, trip
 
@@ -164,3 +165,18 @@ def test_shareable_trips_agree_with_trying_every_pair(spark):
         expected.append((trips[0][PICKUP_ID], 1, len(trips), len(miles), sum(miles)))
     everything = [one for trips in routes.values() for one in trips]
     assert_same_rows(count_shareable(frame(spark, "trips", everything)), expected)
+
+
+def test_one_large_key_is_spread_over_tasks_and_summed_exactly(spark):
+    rows = spark.range(1, 700_001).withColumn("key", F.signum("id"))
+    wrong = F.col("sum") != F.col("id") * (F.col("id") + 1) / 2
+    # Partitions this small would otherwise be merged into one task whatever the operator does.
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with overridden(spark, unmerged):
+        summed = with_running_sum(rows, "sum", F.col("id"), order="id", keys=["key"])
+        tasks = rows_of(summed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(wrong)))
+    assert max(size for _, size, _ in tasks) < 700_000 / 5
+    assert sum(errors for *_, errors in tasks) == 0
