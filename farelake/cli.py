@@ -103,9 +103,12 @@ def _publish_sample(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish_arrivals(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the rows of every silver file that has not been published yet."""
-    lake = _lake(options)
-    schema = read_silver(spark, lake, options.wait).schema
-    await_all(feed.publish_arrivals(spark, lake.processed(), schema, options.topic, _home(options)))
+    if options.folder:
+        folder, silver = options.folder, spark.read.parquet(options.folder)
+    else:
+        lake = _lake(options)
+        folder, silver = lake.processed(), read_silver(spark, lake, options.wait)
+    await_all(feed.publish_arrivals(spark, folder, silver.schema, options.topic, _home(options)))
 
 
 def _count_fares(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,7 +118,7 @@ def _count_fares(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _end_to_end(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Refresh the lake, publish all of silver and count the fares."""
+    """Refresh the lake, publish all of silver (again, on a rerun) and count the fares."""
     _refresh(spark, options)
     feed_and_count(spark, _lake(options), options.topic, _home(options))
 
@@ -202,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         "--trips": {"required": True, "help": "where the Parquet trip records are"},
         "--zones": {"required": True, "help": "where the CSV zone lookup is"},
         "--revisions": {"required": True, "help": "folder in which revision files arrive"},
+        "--folder": {"help": "silver table that is appended to, instead of the lake's"},
         "--topic": {"required": True, "type": open_topic, "help": "folder or kafka://host/name"},
         "--home": {"required": True, "help": "folder for the stream's checkpoint and table"},
         "--every": {"help": "keep running, at an interval such as '30 seconds'"},
@@ -219,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         "gold": (_gold, ("summary", *lake)),
         "backfill": (_backfill, ("--data", "--month", *lake)),
         "publish-sample": (_publish_sample, ("--topic", "--size", "--seed", "--wait", *lake)),
-        "publish-arrivals": (_publish_arrivals, ("--topic", "--wait", *stream, *lake)),
+        "publish-arrivals": (_publish_arrivals, ("--topic", "--folder", "--wait", *stream, *lake)),
         "count-fares": (_count_fares, ("--topic", "--redis", *stream)),
         "end-to-end": (_end_to_end, ("--trips", "--zones", "--topic", *stream, *lake)),
         "consume": (_consume, ("view", "--topic", *stream)),

@@ -120,7 +120,7 @@ def monthly_drift(
 
 @job
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numeric columns of the raw trips, to judge a load before cleaning it."""
+    """Profile the numeric columns of the raw trips, to vet a load before cleaning it."""
     return profile_columns(read_table(spark, data_dir, "trips"))
 
 

@@ -9,6 +9,9 @@ from farelake.sources.storage import Storage, literal
 
 _FILES_PER_CORE = 4
 
+# By default Spark skips a file that arrives dated over a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def watch_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -24,4 +27,5 @@ def watch_parquet(
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
     limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=limit, maxFileAge=_ANY_AGE)
+    return reader.parquet(pattern)

@@ -59,7 +59,8 @@ def read_csv_cells(spark: SparkSession, paths: Sequence[str], header: Sequence[s
     byte-order mark. Columns from `name=value` folders come along.
     """
     # Spark would guess one line ending per file and rewrite it inside quoted cells as well.
-    # Splitting at LF alone keeps cells intact and leaves only a trailing CR to remove.
+    # Splitting at LF alone keeps cells intact and leaves only a trailing CR to remove; the
+    # warning that Spark logs about that CR in the header is harmless.
     schema = struct(**dict.fromkeys(header, StringType()))
     reader = spark.read.schema(schema).options(**_DIALECT, lineSep="\n")
     records = reader.csv([literal(path) for path in paths])

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from farelake.session import is_local
 from farelake.sources.storage import OwnFolder, Storage, join, literal
 
+# Readers wait for the `_SUCCESS` file, so it is written even where a cluster turns it off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
@@ -61,7 +64,7 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(path)
     return read_like(rows, path)
 
 

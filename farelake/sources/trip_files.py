@@ -93,7 +93,8 @@ def load_files(files: DataFrame, root: str) -> LoadedFiles:
     is_skipped, tally = F.col("outcome") == "skipped", Observation()
     rows = without_nan(files.select("file_name", "body").mapInArrow(unpack, _UNPACKED))
     counted = rows.observe(tally, F.count_if(is_skipped).alias("skipped"))
-    counted.write.mode("overwrite").partitionBy("outcome").parquet(root)
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("outcome").parquet(root)
     if tally.get["skipped"]:
         logger.warning("skipped %d files; see %s/outcome=skipped", tally.get["skipped"], root)
     stored = read_like(rows, root)

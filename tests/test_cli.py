@@ -62,6 +62,9 @@ def test_streams_with_a_second_input(run, spark, tmp_path, capsys):
     assert "|Alpha|Beta|1|10.0|" in shown and "|2|6.25|10.0|" in shown
     assert spark.read.parquet(str(tmp_path / "changes/table")).first().adjustment == 4
 
+    assert run("publish-arrivals --folder @/live/silver/table --topic @/out --home @/feed") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
 
 def test_a_backfill_takes_one_month_or_all_that_are_missing(run, spark, tmp_path):
     table = str(tmp_path / "silver/processed/trips_by_month")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import os
 import threading
+import time
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -93,6 +95,16 @@ def test_a_restarted_feed_publishes_only_new_files(spark, tmp_path, topic, home)
         topic.publish(topic.read(spark))
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_published(spark, tmp_path, topic, home):
+    silver = tmp_path / "silver"
+    for trip_id, age_days in enumerate((0, 400)):
+        add_file(silver, "trips", [trip(trip_id)])
+        dated = time.time() - age_days * 86_400
+        os.utime(max(silver.iterdir()), (dated, dated))
+        await_all(feed.publish_arrivals(spark, str(silver), TRIPS, topic, home))
+    assert published_ids(spark, topic) == [0, 1]
+
+
 def test_a_replay_arrives_in_offset_order(spark, topic, home):
     offsets = [number * 37 % 100 for number in range(100)]
     topic.replay(frame(spark, "trip_events", map(message, offsets)), segments=5)
