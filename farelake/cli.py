@@ -156,6 +156,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     function, settings = all_jobs()[options.job], dict(options.set)
     if options.lake:
         settings["lake"] = Lake.under(options.lake)
+    if options.strict:
+        settings["strict"] = True
     unknown = settings.keys() - list(inspect.signature(function).parameters)[2:]
     if unknown:
         raise CommandError(f"{options.job} takes no {' or '.join(sorted(unknown))}")
@@ -215,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         "--seed": {"type": int, "default": feed.SAMPLE_SEED, "help": "seed of the draw"},
         "--wait": {"type": float, "default": feed.SILVER_WAIT_SECONDS, "help": "seconds to wait"},
         "--out": {"help": "new folder for the result, as Parquet"},
+        "--strict": {"action": "store_true", "help": "fail on input that cannot be parsed"},
         "--set": {"type": _named_date, "action": "append", "default": [], "metavar": "NAME=DATE"},
     }
     lake, stream = ("--lake", "--bronze", "--silver", "--gold"), ("--home", "--every")
@@ -231,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
         "adjustments": (_adjustments, ("--topic", "--revisions", *stream)),
         "follow-trips": (_follow_trips, ("--trips", "--zones", *stream)),
         "show": (_show, ("--home",)),
-        "run": (_run, ("job", "--data", "--out", "--lake", "--set")),
+        "run": (_run, ("job", "--data", "--out", "--lake", "--set", "--strict")),
     }
 
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__)

@@ -54,9 +54,9 @@ def read_trip_files(spark: SparkSession, data_dir: str, lake: Lake | None = None
 
 
 @job
-def parse_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_text_times(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Parse times that arrive as text, keeping missing values apart from invalid ones."""
-    return text_time_report(read_table(spark, data_dir, "text_trips"))
+    return text_time_report(read_table(spark, data_dir, "text_trips"), strict)
 
 
 @job

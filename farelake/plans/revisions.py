@@ -68,12 +68,16 @@ class RevisableSilver:
         """Apply revisions, rewriting only files that hold a revised trip; returns how many won."""
         version = self._table.version()
         stored = self._table.read(version)
-        winners, measured = materialize_measured(_unapplied(revisions, stored), "revisions")
+        winners, measured = materialize_measured(
+            _unapplied(revisions, stored), "revisions", low=F.min("trip_id"), high=F.max("trip_id")
+        )
         if not measured["rows"]:
             return 0
         revised_ids = broadcast_if_small(winners.select("trip_id"))
 
-        located = stored.select("trip_id", "_metadata.file_name")
+        # The range lets Parquet statistics skip the files of older trips without reading them.
+        in_range = F.col("trip_id").between(measured["low"], measured["high"])
+        located = stored.where(in_range).select("trip_id", "_metadata.file_name")
         hit = located.join(revised_ids, "trip_id", "left_semi").select("file_name").distinct()
         hit_names = {name for (name,) in hit.collect()}
         files = self._table.files(version)

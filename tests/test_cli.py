@@ -6,6 +6,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from farelake.catalog import all_jobs
 from farelake.cli import main
@@ -79,6 +80,12 @@ def test_a_named_job_takes_its_dates_and_stores_its_result(run, spark, tmp_path)
     assert_same_rows(spark.read.parquet(str(tmp_path / "view")), [("1", 12.5, 0, 12.5)])
 
 
+def test_strict_parsing_fails_on_an_invalid_time(run, awkward_dir):
+    assert run(f"run parse_text_times --data {awkward_dir} --out @/lenient") == 0
+    with pytest.raises(PySparkException, match="not a valid time"):
+        run(f"run parse_text_times --data {awkward_dir} --out @/strict --strict")
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [
