@@ -13,6 +13,7 @@ from farelake.schemas import DROPOFF_AT, DROPOFF_ID, PICKUP_AT, VENDOR
 from farelake.sources.dataset import read_clean_trips
 from farelake.sources.scratch import materialize
 
+# The stretch of one vendor's day that a task sweeps at a time.
 _SWEEP_BLOCK = clock.MINUTE
 
 

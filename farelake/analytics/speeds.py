@@ -10,7 +10,6 @@ A route's histogram stays small however many trips it has, and a few passes sett
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from farelake.catalog import job
 from farelake.operators.sizing import MEGABYTE, broadcast_if_small
+from farelake.operators.stacking import stack
 from farelake.schemas import ROUTE, SPEED, struct
 from farelake.sources.dataset import read_routed_trips
 from farelake.sources.scratch import materialize, materialize_measured
@@ -65,7 +65,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
         cut = materialize(outcome.where("is_cut").select(*keys, "band", "low", "high"), "cuts")
         whole = outcome.where(~F.col("is_settled") & ~F.col("is_cut")).select(*keys, *_CELL)
         cells = whole.unionByName(_split(values, cut, keys))
-    results = reduce(lambda a, b: a.unionByName(b), settled)
+    results = stack(settled)
     return results.select(*keys, "group_size", "kept", "kept_mean", "steps")
 
 

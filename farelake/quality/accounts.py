@@ -13,6 +13,7 @@ from farelake.functions.clock import month_start
 from farelake.functions.numbers import nan_to_null
 from farelake.operators.cleaning import clean
 from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.stacking import stack
 from farelake.plans.revisions import winning_revisions
 from farelake.quality.repeats import latest_records, pair_reversals
 from farelake.schemas import FARE, TIP, TRIPS, VENDOR
@@ -57,7 +58,7 @@ def bridge_revenue(trips: DataFrame, revisions: DataFrame) -> DataFrame:
         "net_fare": _without(current, materialize(cancelled, "cancelled")),
     }
     fares = [clean(rows).select(VENDOR, F.col(FARE).alias(name)) for name, rows in stages.items()]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), fares)
+    stacked = stack(fares)
     return stacked.groupBy(VENDOR).agg(
         *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in stages)
     )

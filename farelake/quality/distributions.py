@@ -22,6 +22,7 @@ MEASURES = (PASSENGERS, MILES, FARE, "extra", TIP, "tolls_amount", "total_amount
 # For each measure that is watched for drift: its column and the width of its bins.
 DRIFT_MEASURES = {"fare_amount": (FARE, 5), "trip_distance": (MILES, 1), "minutes": (MINUTES, 4)}
 
+# Width of the histogram bands in which exact fare quartiles are looked up.
 _FARE_BAND_CENTS = 2000
 
 

@@ -16,6 +16,7 @@ from farelake.schemas import DROPOFF_AT, FARE
 from farelake.sources.dataset import read_clean_trips, read_messages
 from farelake.sources.scratch import materialize
 
+# Width of the histogram bands in which exact delay ranks are looked up.
 _DELAY_BAND = 5 * clock.SECOND
 
 

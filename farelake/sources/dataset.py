@@ -25,7 +25,8 @@ TABLES = {
     "fare_counters": schemas.COUNTERS,
 }
 
-_SEGMENT_BYTES = 32 * MEGABYTE
+# The size of the files in which a recorded topic is replayed.
+_SEGMENT_BYTES = 128 * MEGABYTE
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from farelake.functions import clock
 from farelake.functions.numbers import parse_plain_number, plain_text
 from farelake.operators.messages import ACCEPTED, BROKEN, counter_key, decode, encode
 from farelake.operators.sizing import spread_if_small
+from farelake.operators.stacking import stack
 from farelake.plans.lake import Lake, read_silver
 from farelake.plans.layers import lake_with_silver
 from farelake.schemas import struct
@@ -140,7 +140,7 @@ def vendor_totals_restart(
         counters = FareCounters(spark, home)
         counters.consume(topic.subscribe(spark)).awaitTermination()
         snapshots.append(counters.totals().select(F.lit(run_no).alias("run_no"), "*"))
-    return reduce(lambda a, b: a.unionByName(b), snapshots)
+    return stack(snapshots)
 
 
 @job

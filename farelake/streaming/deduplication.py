@@ -18,6 +18,7 @@ from farelake.schemas import struct
 from farelake.sources.dataset import stream_messages_in_order
 from farelake.streaming.runner import StreamHome
 
+# `known_trips` and `known_fares` cover messages with a trip id; each batch adds to them.
 _TOTALS = struct(
     vendor=StringType(),
     counted=LongType(),

@@ -26,7 +26,7 @@ def spark() -> Iterator[SparkSession]:
         # Code that runs on a few rows never repays the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(os.cpu_count(), settings)
+    session = local_session(min(os.cpu_count(), 8), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

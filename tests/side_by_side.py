@@ -20,6 +20,6 @@ def side_by_side(
             check(**case)
 
     cases = [item.callspec.params for item in request.session.items if item.function is test]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {tuple(case.values()): pool.submit(run, case) for case in cases}
     pool.shutdown(cancel_futures=True)
