@@ -57,7 +57,7 @@ def with_trailing_sum(
         )
 
     block = Window.partitionBy(*keys, "_block")
-    placed = _with_blocks(rows, order).withColumns(
+    placed = with_blocks(rows, order).withColumns(
         {"_place": F.row_number().over(block.orderBy(order)), "_size": F.count("*").over(block)}
     )
     at_start, at_end = F.col("_place") <= length, F.col("_place") > F.col("_size") - length
@@ -66,7 +66,7 @@ def with_trailing_sum(
     return inner.unionByName(leading).drop("_block", "_place", "_size")
 
 
-def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
+def with_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add `_block`, cutting `order` at quantiles so that no block holds much of the input."""
     blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     probe = rows.select(order)
@@ -88,7 +88,7 @@ def _scan(
     through: int,
 ) -> DataFrame:
     """Add `_within`, folded over the row's own block, and `_earlier`, over those before it."""
-    blocked = _with_blocks(rows, order)
+    blocked = with_blocks(rows, order)
     from_start = Window.unboundedPreceding
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(from_start, -1)
     earlier = (
