@@ -6,11 +6,13 @@ unlabelled text, less `prior` times that of flagging the confirmed examples. A m
 its examples by heart drives this estimate below zero; whenever that happens, training climbs back.
 
 The classifier is linear in cues, which are words and their beginnings. A cue can only raise a
-score, so no amount of harmless text hides a toxic passage.
+score, so no amount of harmless text hides a toxic passage. Only a text's strongest cues are added
+up, so the chance matches of a long text do not make it toxic.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -28,6 +30,7 @@ from farelake.sources.scratch import materialize
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = range(3, 9)
 _COUNTED_AT_ONCE = 500_000
+_STANDARD_ERRORS = 3.0
 
 
 @dataclass(frozen=True)
@@ -41,22 +44,23 @@ class Training:
     max_confirmed: int = 10_000
     max_unlabelled: int = 40_000
     max_cues: int = 50_000
-    cues_per_text: int = 32
-    penalty: float = 0.05
+    cues_per_text: int = 8
+    penalty: float = 0.03
     steps: int = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text without cues, and what each cue adds to them."""
+    """The log-odds of a text without cues, what each cue adds, and how many cues may add."""
 
     bias: float
     weights: dict[str, float]
+    cues_per_text: int
 
     def score(self, text: str | None) -> float:
         """From 0 to 1. A null or empty text has no cues and so the lowest score."""
-        present = sorted(self.weights.keys() & cues(text))
-        return float(sigmoid(self.bias + sum(map(self.weights.get, present))))
+        present = map(self.weights.get, self.weights.keys() & cues(text))
+        return float(sigmoid(self.bias + sum(heapq.nlargest(self.cues_per_text, present))))
 
 
 def cues(text: str | None) -> set[str]:
@@ -85,7 +89,7 @@ def fit_toxicity(
     sample = _draw(rows, confirmed.select(F.col(key).alias("id")), training)
     n_confirmed, n_texts = sample.agg(F.count_if("confirmed"), F.count("*")).first()
     if not n_confirmed or not prior:
-        return ToxicityModel(-np.inf, {})
+        return ToxicityModel(-np.inf, {}, training.cues_per_text)
 
     ranked = _telling_cues(sample, n_confirmed / n_texts, training.max_cues)
     rank = {cue: number for number, cue in enumerate(ranked)}
@@ -102,7 +106,8 @@ def fit_toxicity(
         prior,
         training,
     )
-    return ToxicityModel(bias, {cue: weight for cue, weight in zip(ranked, weights) if weight})
+    learned = {cue: weight for cue, weight in zip(ranked, weights) if weight}
+    return ToxicityModel(bias, learned, training.cues_per_text)
 
 
 def with_toxicity(
@@ -177,7 +182,7 @@ def _telling_cues(sample: DataFrame, confirmed_share: float, limit: int) -> list
     """Cues by the Wilson lower bound on the confirmed share of their texts, if above average."""
     partial = sample.mapInArrow(_count_cues, "cue string, confirmed boolean, texts long")
     hits = F.zeroifnull(F.sum(F.when(F.col("confirmed"), F.col("texts"))))
-    texts, z = F.sum("texts"), 2.0
+    texts, z = F.sum("texts"), _STANDARD_ERRORS
     margin = z * F.sqrt(hits * (texts - hits) / texts + z * z / 4)
     bound = (hits + z * z / 2 - margin) / (texts + z * z)
     rated = partial.groupBy("cue").agg(hits.alias("hits"), bound.alias("bound"))
