@@ -52,6 +52,8 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     """A few rows as a local relation. Passed as a list, they would start Python workers."""
     row_type = to_arrow_type(DataType.fromDDL(columns))
     batch = pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
+    if not len(batch):
+        return spark.createDataFrame([], columns).limit(0)
     return spark.createDataFrame(pa.table(batch), columns)
 
 

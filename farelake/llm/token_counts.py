@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.text import map_texts
+from farelake.llm.text import map_texts, small_table
 from farelake.sources.scratch import materialize
 from farelake.sources.storage import OwnFolder, Storage, join, literal
 
@@ -136,7 +136,7 @@ class TokenLedger:
 
     def _read(self, commits: list[str], table: str, schema: str) -> DataFrame:
         if not commits:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return small_table(self._spark, [], schema)
         folders = [join(self._path, self._storage.read_text(commit), table) for commit in commits]
         return self._spark.read.schema(schema).parquet(*map(literal, folders))
 
