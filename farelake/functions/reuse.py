@@ -1,4 +1,4 @@
-"""Building a large column expression only once."""
+"""Building and evaluating a large column expression only once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import lru_cache, wraps
 from typing import ParamSpec, TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Arguments = ParamSpec("Arguments")
 Built = TypeVar("Built")
@@ -28,3 +30,8 @@ def built_once(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
         return remembered(SparkContext.getOrCreate(), *args, **kwargs)
 
     return reused
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once however often, or deep in a lambda, it is named."""
+    return F.transform(F.array(value), use)[0]
