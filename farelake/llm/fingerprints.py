@@ -8,11 +8,10 @@ text's hashes found in a long text's estimates containment, however unequal the
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.reuse import given
 from farelake.llm.text import words
 from farelake.operators.salting import salted_join
 from farelake.sources.scratch import materialize
@@ -38,7 +37,7 @@ def fingerprint(text: Column, shingle_words: int = 5, scale: int = 8) -> Column:
         kept = F.sort_array(F.array_distinct(_below_threshold(shingles, scale)))
         return F.struct(F.xxhash64(hashed).alias("digest"), kept.alias("hashes"))
 
-    return _given(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word)), of_words)
+    return given(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word)), of_words)
 
 
 def with_fingerprint(
@@ -116,8 +115,3 @@ def _share(first: Column, second: Column, total: Column) -> Column:
     shared = F.size(F.array_intersect(first["hashes"], second["hashes"]))
     estimate = F.zeroifnull(F.try_divide(shared, total))
     return F.when(first["digest"] == second["digest"], 1.0).otherwise(estimate)
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once. Named inside a lambda, it would be evaluated for every element."""
-    return F.transform(F.array(value), use)[0]
