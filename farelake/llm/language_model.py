@@ -24,11 +24,11 @@ from farelake.sources.scratch import materialize
 # A bucket is the length of the longest seen context and the number of binary digits of its count.
 _BUCKETS_PER_CONTEXT = 64
 
-# For learning weights, estimates are rounded to this many steps per halving. That bounds the
-# table of a bucket's held-out counts, whatever the size of the corpus.
+# For learning weights, tokens whose estimates agree to a quarter of a bit are pooled in one cell,
+# at their mean. That bounds a bucket's held-out counts, whatever the size of the corpus.
 _STEPS_PER_BIT, _GRID = 4, 256
 
-_CELLS = "bucket long, cell long, count long"
+_CELLS = "bucket long, cell long, count long, sums array<double>"
 _SCORES = """
     held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double
@@ -127,7 +127,9 @@ def _estimates(
     Every word is followed by some token, so a context was seen as often as the shorter n-gram that
     ends just before. The start of a text was seen once for each text.
     """
-    buckets, estimates = np.zeros(len(counts[0]), np.int32), [counts[0] / max(totals.tokens, 1)]
+    buckets = np.zeros(len(counts[0]), np.int32)
+    uniform = np.full(len(buckets), 1 / (totals.types + 1))
+    estimates = [counts[0] / totals.tokens if totals.tokens else uniform]
     for length in range(1, len(counts)):
         context = block.before(counts[length - 1], totals.texts)
         estimates.append(counts[length] / np.maximum(context, 1))
@@ -142,12 +144,15 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, order: int, kept: _Tot
         block = Block(row)
         buckets, estimates = _estimates(block, block.counts(answered, "kept", order), kept)
         cells = np.ravel_multi_index([buckets, *map(_to_grid, estimates)], [_GRID] * (order + 1))
-        cells, counts = np.unique(cells, return_counts=True)
-        return pa.table({"bucket": cells // _GRID**order, "cell": cells, "count": counts})
+        cells, which, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        sums = np.column_stack([np.bincount(which, estimate) for estimate in estimates])
+        columns = [cells // _GRID**order, cells, counts, list(sums)]
+        return pa.table(columns, ["bucket", "cell", "count", "sums"])
 
     deleted = F.col("role") == DELETED
     counted = map_answered(blocks.where(deleted), answers.where(deleted), held_out_counts, _CELLS)
-    cells = counted.groupBy("bucket", "cell").agg(F.sum("count").alias("count"))
+    means = [F.expr(f"sum(sums[{n}]) / sum(count) AS estimate_{n}") for n in range(order)]
+    cells = counted.groupBy("bucket", "cell").agg(F.sum("count").alias("count"), *means)
     fitted = cells.groupBy("bucket").applyInArrow(
         lambda rows: _fit_bucket(order, kept.types, rows), "bucket long, weights array<double>"
     )
@@ -164,8 +169,8 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, order: int, kept: _Tot
 
 def _fit_bucket(order: int, types: int, cells: pa.Table) -> pa.Table:
     cells, bucket = cells.sort_by("cell"), cells["bucket"][0].as_py()
-    steps = np.unravel_index(cells["cell"].to_numpy(), [_GRID] * (order + 1))[1:]
-    estimates = np.column_stack([np.full(len(cells), 1 / (types + 1)), *map(_from_grid, steps)])
+    means = [cells[f"estimate_{n}"].to_numpy() for n in range(order)]
+    estimates = np.column_stack([np.full(len(cells), 1 / (types + 1)), *means])
     usable = estimates[:, : _usable_components(bucket)]
     weights = maximise_likelihood(usable, cells["count"].to_numpy())
     return pa.table({"bucket": [bucket], "weights": [weights]})
@@ -181,10 +186,6 @@ def _to_grid(estimates: np.ndarray) -> np.ndarray:
         return np.minimum(np.rint(-np.log2(estimates) * _STEPS_PER_BIT), _GRID - 1).astype(np.int32)
 
 
-def _from_grid(steps: np.ndarray) -> np.ndarray:
-    return np.where(steps < _GRID - 1, 2.0 ** (-steps / _STEPS_PER_BIT), 0)
-
-
 def _score_block(
     block: Block, answers: pa.Table, weights: np.ndarray, totals: _Totals
 ) -> list[np.ndarray]:
