@@ -2,24 +2,28 @@
 
 A trip can share if the smallest party among the other trips that leave close to it fits in as
 well. So it is enough to know, around each departure, the smallest party, whose trip that is, and
-the smallest party of any other trip. Time is cut into slots as long as the tolerance. The span
-around a departure is then its whole slot plus the start of the next and the end of the previous
-one, which two running scans cover: one forward and one backward.
+the smallest party of any other trip. Time is cut into blocks of a few seconds. The span around a
+departure is then some whole blocks, each summed up in one row, plus the start of a later block and
+the end of an earlier one, which two running scans cover: one forward and one backward.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.salting import skew_join
 from farelake.schemas import MILES, PASSENGERS, PICKUP_AT, ROUTE
 from farelake.sources.dataset import read_routed_trips
 from farelake.sources.scratch import materialize
 
 _DEPARTURE = (*ROUTE, "at", "party")
+_BLOCK = ("block", *ROUTE)
+_LONGEST_BLOCK = 10 * clock.SECOND
 
 
 def count_shareable(trips: DataFrame, tolerance_seconds: int = 300, seats: int = 6) -> DataFrame:
@@ -50,8 +54,8 @@ def count_shareable(trips: DataFrame, tolerance_seconds: int = 300, seats: int =
         ),
         "shareable",
     )
-    doubtful = broadcast_if_small(totals.where(undecided).select(*_DEPARTURE, "partner"))
-    settled = rows.join(doubtful, list(_DEPARTURE)).withColumn(
+    doubtful = totals.where(undecided).select(*_DEPARTURE, "partner")
+    settled = skew_join(rows, doubtful, _DEPARTURE).withColumn(
         "shareable", F.col("trip_id") != F.col("partner")
     )
     shareable = F.col("shareable")
@@ -75,16 +79,27 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judge(departures: DataFrame, tolerance: int, seats: int) -> DataFrame:
     """Add `shareable`; it is null where it holds for all rows but those of trip `partner`."""
-    # A slot holds its own departures (side 0) and copies of those before (-1) and after it (1).
-    slot = clock.slot_start(F.col("at"), tolerance) - F.col("side").cast("long") * tolerance
-    seen = departures.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumn("slot", slot)
+    # A block holds its own departures (side 0) and copies of those that are one tolerance
+    # earlier (-1) and later (1).
+    width = math.gcd(tolerance, _LONGEST_BLOCK) if tolerance else 1
+    block = clock.slot_start(F.col("at"), width)
+    seen = departures.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+    seen = seen.withColumn("block", block - F.col("side").cast("long") * tolerance)
     for name, direction in (("ahead", 1), ("behind", -1)):
         seen = _with_partners(seen, name, direction, tolerance, seats)
         seen = seen.where(F.col("side") != direction)
-
-    ahead, behind = F.col("ahead"), F.col("behind")
-    several = ahead["several"] | behind["several"] | (ahead["partner"] != behind["partner"])
-    partner = F.coalesce(ahead["partner"], behind["partner"])
+    nearby = _whole_blocks(departures.withColumn("block", block), max(tolerance - width, 0))
+    seen = seen.join(nearby, list(_BLOCK))
+
+    between = F.when(F.col("party") + F.col("smallest") <= seats, F.col("owner"))
+    partners = (between, F.col("ahead.partner"), F.col("behind.partner"))
+    partner = F.least(*partners)
+    several = (
+        (F.col("party") + F.col("second") <= seats)
+        | F.col("ahead.several")
+        | F.col("behind.several")
+        | (partner != F.greatest(*partners))
+    )
     lowest, highest = F.col("lowest_id"), F.col("highest_id")
     for_all = several | ~partner.between(lowest, highest)
     for_none = partner.isNull() | (lowest == highest)
@@ -92,14 +107,39 @@ def _judge(departures: DataFrame, tolerance: int, seats: int) -> DataFrame:
     return seen.withColumns({"shareable": shareable, "partner": partner})
 
 
+def _whole_blocks(departures: DataFrame, reach: int) -> DataFrame:
+    """Over the blocks within reach: the `smallest` party, its `owner`, and others' as `second`.
+
+    A route has one row per block here, so the calendar bounds its rows however busy it is.
+    """
+    owner = F.min_by("lowest_id", "party").over(Window.partitionBy(*_BLOCK))
+    of_others = (F.col("lowest_id") != F.col("owner")) | (F.col("highest_id") != F.col("owner"))
+    summary = F.struct(
+        F.min("party").alias("smallest"),
+        F.min("owner").alias("owner"),
+        F.min(F.when(of_others, F.col("party"))).alias("second"),
+    )
+    blocks = departures.withColumn("owner", owner).groupBy(*_BLOCK).agg(summary.alias("summary"))
+    in_reach = Window.partitionBy(*ROUTE).orderBy("block").rangeBetween(-reach, reach)
+    near = blocks.withColumn("near", F.collect_list("summary").over(in_reach))
+
+    def of_other_trips(block: Column) -> Column:
+        return F.when(block.owner == F.col("best.owner"), block.second).otherwise(block.smallest)
+
+    second = F.array_min(F.transform("near", of_other_trips)).alias("second")
+    return near.withColumn("best", F.array_min("near")).select(
+        *_BLOCK, "best.smallest", "best.owner", second
+    )
+
+
 def _with_partners(
     seen: DataFrame, name: str, direction: int, tolerance: int, seats: int
 ) -> DataFrame:
-    """Look from each departure across its slot and `tolerance` on in one direction.
+    """Look from each departure across its block and `tolerance` on in one direction.
 
     Adds a struct: the id of the smallest party if that fits, and whether a second trip fits too.
     """
-    ordered = Window.partitionBy("slot", *ROUTE).orderBy("position")
+    ordered = Window.partitionBy(*_BLOCK).orderBy("position")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, -1)
     in_reach = ordered.rangeBetween(Window.unboundedPreceding, tolerance)
     offer, trip_id = F.when(F.col("side") != -direction, F.col("party")), F.col("lowest_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from farelake.catalog import job
-from farelake.operators.sizing import MEGABYTE, broadcast_if_small
+from farelake.operators.salting import skew_join
 from farelake.operators.stacking import stack
 from farelake.schemas import ROUTE, SPEED, struct
 from farelake.sources.dataset import read_routed_trips
@@ -28,9 +28,6 @@ from farelake.sources.scratch import materialize, materialize_measured
 _RESOLUTION = 1024
 _PARTS = 64
 
-# Enough for some fifty cuts on each route between 250 zones, which spares the trips a shuffle.
-_MAX_BROADCAST_CUTS = 64 * MEGABYTE
-
 # Keeps equal values from being cut apart by the last digits of their own mean.
 _SLACK = 1e-6
 
@@ -51,9 +48,8 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
     Each step removes all values more than `sigmas` population standard deviations from the mean
     of those that remain. Neither keys nor values may be null.
     """
-    values = rows.select(
-        *keys, F.floor(F.asinh(value) * _RESOLUTION).alias("band"), F.col(value).alias("value")
-    )
+    band = F.floor(F.asinh(value) * _RESOLUTION).alias("band")
+    values = materialize(rows.select(*keys, band, F.col(value).alias("value")), "clipped-values")
     cells, settled = _summarize(values, keys, F.col("band").alias("part")), []
     while True:
         outcome, measured = materialize_measured(
@@ -92,7 +88,7 @@ def _split(values: DataFrame, cut: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarize the values of the cut cells anew, in parts of equal width."""
     value, start, end = F.col("value"), F.col("start"), F.col("end")
     spans = cut.withColumnsRenamed({"low": "start", "high": "end"})
-    in_band = values.join(broadcast_if_small(spans, _MAX_BROADCAST_CUTS), [*keys, "band"])
+    in_band = skew_join(values, spans, [*keys, "band"])
     inside = in_band.where(value.between(start, end))
     return _summarize(inside, keys, start, F.floor((value - start) / (end - start) * _PARTS))
 

@@ -7,9 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.sizing import is_small
 from farelake.session import shuffle_partitions
+from farelake.sources.scratch import materialize_measured
 
 _SALTS_PER_PARTITION = 4
+_PROBES_PER_PARTITION = 200
+_MAX_HOT_PARTNERS = 100_000
+
+
+def skew_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    either_side: bool = False,
+) -> DataFrame:
+    """Join `rows`, in which a key may be hot, with a `table` of any size and equal key types.
+
+    A small table is broadcast. Otherwise the rows of hot keys, exact copies included, stay where
+    they are and only their partners are broadcast, while all other rows take a shuffle join. If
+    even those partners are too many, the hot keys are salted.
+
+    `how` is as for `salted_join`. With `either_side`, for inner joins, keys of `table` may be hot
+    too. Both sides are read several times, so they should be stored tables or cheap views of some.
+    """
+    keys = list(keys)
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+
+    def join_even(even: DataFrame) -> DataFrame:
+        joined = even.join(table, keys, how)
+        return skew_join(table, even, keys).select(joined.columns) if either_side else joined
+
+    hot = _hot_hashes(rows, keys)
+    if not hot:
+        return join_even(rows)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    partners, measured = materialize_measured(table.where(is_hot), "hot-partners")
+    if measured["rows"] <= _MAX_HOT_PARTNERS:
+        in_place = rows.where(is_hot).join(F.broadcast(partners), keys, how)
+    else:
+        in_place = salted_join(rows.where(is_hot), partners, keys, ["*"], how)
+    return in_place.unionByName(join_even(rows.where(~is_hot)))
 
 
 def salted_join(
@@ -31,3 +71,15 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would each fill a partition, so at most about one per partition.
+
+    They are found in a sample. Whichever keys are taken to be hot, the join's result is the same.
+    """
+    total, partitions = rows.count(), shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, _PROBES_PER_PARTITION * partitions / (total + 1))
+    probes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
+    crowded = probes.groupBy("hash").count().where(F.col("count") > total * fraction / partitions)
+    return [row.hash for row in crowded.collect()]

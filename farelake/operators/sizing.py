@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MEGABYTE = 1024 * 1024
 BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 # Stored bytes worth a task of their own, and per core the size from which a table is taken to
 # have enough row groups to keep every core busy.
@@ -19,12 +20,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a join side for broadcast only if it is known to be small.
+def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether a table is known to fit a broadcast.
 
-    A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
+    Stored bytes are compressed, so beyond a megabyte of them the rows are counted as well.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows
+    size = estimated_bytes(rows)
+    return size <= limit_bytes and (size <= MEGABYTE or rows.count() <= BROADCAST_LIMIT_ROWS)
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a join side for broadcast if it `is_small`; a larger one is left to a shuffle join."""
+    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows
 
 
 def spread_if_small(rows: DataFrame, stored_bytes: int | None = None) -> DataFrame:

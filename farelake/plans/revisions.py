@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.operators.cleaning import DEFAULT_RULES, CleaningRules
+from farelake.operators.salting import skew_join
 from farelake.operators.silver import to_silver
-from farelake.operators.sizing import broadcast_if_small
 from farelake.operators.summaries import between_boroughs
 from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import BOROUGH_PAIR, FARE, PICKUP_AT, VENDOR
@@ -73,20 +73,19 @@ class RevisableSilver:
         )
         if not measured["rows"]:
             return 0
-        revised_ids = broadcast_if_small(winners.select("trip_id"))
+        revised_ids = winners.select("trip_id")
 
         # The range lets Parquet statistics skip the files of older trips without reading them.
         in_range = F.col("trip_id").between(measured["low"], measured["high"])
         located = stored.where(in_range).select("trip_id", "_metadata.file_name")
-        hit = located.join(revised_ids, "trip_id", "left_semi").select("file_name").distinct()
-        hit_names = {name for (name,) in hit.collect()}
+        hit = skew_join(located, revised_ids, ["trip_id"], "left_semi")
+        hit_names = {name for (name,) in hit.select("file_name").distinct().collect()}
         files = self._table.files(version)
         touched = [file for file in files if base_name(file) in hit_names]
         untouched = [file for file in files if base_name(file) not in hit_names]
 
-        neighbours = self._table.read_parts(touched, version.schema).join(
-            revised_ids, "trip_id", "left_anti"
-        )
+        in_touched = self._table.read_parts(touched, version.schema)
+        neighbours = skew_join(in_touched, revised_ids, ["trip_id"], "left_anti")
         rewritten = neighbours.unionByName(
             _stored_form(winners, lookup, rules), allowMissingColumns=True
         )
@@ -96,11 +95,11 @@ class RevisableSilver:
 
 
 def restate_boroughs(silver: DataFrame, revisions: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The borough summary before and after revisions, side by side, in one pass over silver."""
+    """The borough summary before and after revisions, side by side."""
     winners = materialize(winning_revisions(revisions), "revisions")
-    replaced = broadcast_if_small(winners.select("trip_id", F.lit(True).alias("replaced")))
+    replaced = winners.select("trip_id", F.lit(True).alias("replaced"))
     shared = (*BOROUGH_PAIR, VENDOR, FARE)
-    original = silver.join(replaced, "trip_id", "left").select(
+    original = skew_join(silver, replaced, ["trip_id"], "left").select(
         *shared, F.lit(True).alias("before"), F.col("replaced").isNull().alias("after")
     )
     revised = to_silver(winners.where(~F.col("withdrawn")), lookup).select(

@@ -12,7 +12,7 @@ from farelake.catalog import job
 from farelake.functions.clock import month_start
 from farelake.functions.numbers import nan_to_null
 from farelake.operators.cleaning import clean
-from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.salting import skew_join
 from farelake.operators.stacking import stack
 from farelake.plans.revisions import winning_revisions
 from farelake.quality.repeats import latest_records, pair_reversals
@@ -78,4 +78,4 @@ def vendor_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _without(trips: DataFrame, ids: DataFrame) -> DataFrame:
-    return trips.join(broadcast_if_small(ids), "trip_id", "left_anti")
+    return skew_join(trips, ids.dropna(), ["trip_id"], "left_anti")

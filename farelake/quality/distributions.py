@@ -12,7 +12,7 @@ from farelake.catalog import job
 from farelake.functions.clock import month_start
 from farelake.functions.numbers import clamp, nan_to_null, to_cents
 from farelake.operators.ranks import nearest_rank, values_at_ranks
-from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.salting import skew_join
 from farelake.schemas import FARE, MILES, MINUTES, PASSENGERS, PICKUP_AT, ROUTE, TIP
 from farelake.sources.dataset import read_clean_trips, read_routed_trips, read_table
 from farelake.sources.scratch import materialize
@@ -68,7 +68,7 @@ def flag_fare_outliers(trips: DataFrame, min_trips: int = 8, spreads: float = 3)
         cents < F.col("q1_cents") - reach, "low"
     )
     return (
-        fares.join(broadcast_if_small(materialize(judged, "quartiles")), list(ROUTE))
+        skew_join(fares, materialize(judged, "quartiles"), ROUTE)
         .select(*fares.columns, *ranks, side.alias("side"))
         .dropna(subset="side")
     )

@@ -9,7 +9,7 @@ from farelake.catalog import job
 from farelake.functions import clock
 from farelake.operators.chains import with_chain_start
 from farelake.operators.running import with_running_sum
-from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.salting import skew_join
 from farelake.plans.lake import Lake, lake_or_scratch
 from farelake.schemas import DROPOFF_AT, FARE, MILES, PICKUP_AT, ROUTE, VENDOR
 from farelake.sources.dataset import read_clean_trips, read_table
@@ -56,7 +56,7 @@ def find_double_metering(trips: DataFrame, max_gap_seconds: int = 60) -> DataFra
     )
     # Only these few chains need their ids counted, which takes a second look at the trips.
     return (
-        records.join(broadcast_if_small(materialize(suspects, "suspects")), cell == F.col("cell"))
+        skew_join(records.withColumn("cell", cell), materialize(suspects, "suspects"), ["cell"])
         .groupBy(VENDOR, *ROUTE, MILES, FARE, start)
         .agg(
             F.min("trip_id").alias("first_trip_id"), F.count_distinct("trip_id").alias("trip_count")
@@ -73,11 +73,10 @@ def pair_reversals(trips: DataFrame) -> DataFrame:
     )
     # Refunds are rare, so the charges of all other rides are dropped before anything is ranked.
     refunded = trips.where(F.col(FARE) < 0).select(ride.alias("ride")).distinct()
-    refunded = broadcast_if_small(materialize(refunded, "refunded-rides"))
-    # Storing the join's result keeps `distinct` from inheriting its one task per ride.
-    involved = materialize(records.join(refunded, "ride", "left_semi"), "refunded-records")
+    involved = skew_join(records, materialize(refunded, "refunded-rides"), ["ride"], "left_semi")
+    distinct = materialize(involved.distinct(), "refunded-records")
     numbered = with_running_sum(
-        involved.distinct(), "turn", F.lit(1), order="trip_id", keys=["ride", "is_refund"]
+        distinct, "turn", F.lit(1), order="trip_id", keys=["ride", "is_refund"]
     )
     return (
         numbered.groupBy("ride", "turn")
