@@ -13,15 +13,24 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.functions.reuse import given
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_METER_TIME = rf"\A{_DATE}[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?\z"
-_ISO_TIME = rf"\A{_DATE}([ T]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?)?\z"
+_METER_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+_ISO_TIME = (
+    r"\A((?!0000)\d{4})(?<dash>-?)(?:(\d\d)\k<dash>(\d\d)|(\d{3})|W(\d\d)\k<dash>([1-7]))"
+    r"(?:[ T](\d\d)(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d{1,12})\d*+)?"
+    r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?\z"
+)
+_ISO_FIELDS = """
+    year int, month int, day int, ordinal int, week int, weekday int,
+    hour long, minute long, second long, fraction decimal(13, 12)
+"""
 _WHOLE_SECONDS_LENGTH = len("2000-01-01T00:00:00")
 _MICROSECONDS_LENGTH = len("2000-01-01T00:00:00.000000")
 
@@ -85,5 +94,31 @@ def parse_meter_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The wall-clock part of ISO-8601 text in the extended format; anything else is null."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    """The wall-clock part of ISO-8601 text; anything else is null.
+
+    Calendar, ordinal and week dates are read in the basic and the extended format. The time may
+    end at any unit, have a fraction after a point or a comma, and be followed by a zone.
+    """
+    listed = F.regexp_replace(text, _ISO_TIME, "$1,$3,$4,$5,$6,$7,$8,$9,$10,0.$11")
+    in_any_form = given(F.from_csv(listed, _ISO_FIELDS), _from_iso_fields)
+    return F.coalesce(parse_meter_time(text), F.when(text.rlike(_ISO_TIME), in_any_form))
+
+
+def _from_iso_fields(iso: Column) -> Column:
+    fourth = F.make_date(iso.year, F.lit(1), F.lit(4))  # the day that the first week always has
+    by_count = F.date_add(fourth, iso.ordinal - 4)
+    by_week = F.date_add(fourth, 7 * (iso.week - 1) + iso.weekday - 1 - F.weekday(fourth))
+    date = (
+        F.when(iso.day.isNotNull(), _date_of(iso.year, iso.month, iso.day))
+        .when(F.year(by_count) == iso.year, by_count)
+        .when(F.weekofyear(by_week) == iso.week, by_week)
+    )
+    units = ((iso.second, SECOND), (iso.minute, MINUTE), (iso.hour, HOUR))
+    last_unit = F.coalesce(*(F.when(count.isNotNull(), unit) for count, unit in units), F.lit(0))
+    whole = sum(F.coalesce(count, F.lit(0)) * unit for count, unit in units)
+    time = whole + F.floor(iso.fraction * last_unit).cast("long")
+    return F.when(time <= DAY, from_micros(F.unix_date(date) * DAY + time))
+
+
+def _date_of(year: Column, month: Column, day: Column) -> Column:
+    return F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date")

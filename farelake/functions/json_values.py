@@ -1,51 +1,60 @@
 """Strict parsing of loosely typed JSON.
 
 On its own, `from_json` takes single quotes, ignores whatever follows the first value and gives
-`1` and `"1"` the same type. Here the text is parsed inside an envelope whose closing field is
-only reached after exactly one whole value, and fields are read as VARIANT to keep their types.
+`1` and `"1"` the same type. Here the text is parsed as the first item of a list whose second item
+is a seal, and fields are read as VARIANT to keep their types. No sender knows the seal, so it is
+in its place only after exactly one whole value, even if the text closes and reopens the list.
+
+The parser has limits, beyond which valid JSON counts as malformed: 998 levels of nesting, 1,000
+characters in a number, 50,000 in a field name and 20 million in a text that is read.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL, _CORRUPT = uuid.uuid4().hex, "corrupt"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_DEEPEST_AS_WRITTEN = 4
 
 
-def parse_object(text: Column, typed: Iterable[str], plain: Iterable[str] = ()) -> Column:
-    """Parse top-level fields, `typed` ones as VARIANT and `plain` ones as text.
-
-    Read the result with `is_object` and `field`.
-    """
-    fields = [*(f"`{name}`: variant" for name in typed), *(f"`{name}`: string" for name in plain)]
-    return _parse(text, f"struct<{', '.join(fields)}>")
+def parse_object(text: Column, names: Iterable[str]) -> Column:
+    """Parse some top-level fields as VARIANT. Read the result with `is_object` and `field`."""
+    fields = [f"`{name}`: variant" for name in names]
+    return _parse(text, f"struct<{', '.join(fields)}, `{_SEAL}`: boolean>")
 
 
 def is_object(parsed: Column) -> Column:
     """Whether the text behind a `parse_object` result was exactly one JSON object."""
-    return _is_one_value(parsed) & F.get(parsed["items"], 0).isNotNull()
+    return _is_sealed(parsed, _item(parsed, 1)[_SEAL] & _item(parsed, 0).isNotNull())
 
 
 def field(parsed: Column, name: str) -> Column:
-    """One field of a `parse_object` result: SQL null if absent. A typed `null` is a value."""
-    return F.get(parsed["items"], 0)[name]
+    """One field of a `parse_object` result: SQL null if absent. A JSON `null` is a value."""
+    return _item(parsed, 0)[name]
 
 
 def is_value(text: Column) -> Column:
     """Whether text is exactly one JSON value of any kind."""
-    return _is_one_value(_parse(text, "string"))
+    parsed = _parse(text, "string")
+    return _is_sealed(parsed, _item(parsed, 1) == f'{{"{_SEAL}":true}}')
+
 
+def has_bare_infinity(text: Column, allow_usual: bool = False) -> Column:
+    """Whether text has an unquoted infinity, which the parser lets in along with NaN.
 
-def has_bare_infinity(text: Column) -> Column:
-    """Whether text has an unquoted infinity, which the parser lets in along with NaN."""
+    With `allow_usual`, only spellings other than `Infinity` and `-Infinity` count.
+    """
     content = text.cast("binary")
     mentioned = F.contains(content, F.lit(b"Infinity")) | F.contains(content, F.lit(b"INF"))
-    return mentioned & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
+    unquoted = F.regexp_replace(text, _STRING_LITERAL, "")
+    return mentioned & unquoted.rlike(r"INF|\+I" if allow_usual else "I")
 
 
 def kind(value: Column) -> Column:
@@ -58,6 +67,11 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", digits(value).try_cast("long"))
 
 
+def as_text(value: Column) -> Column:
+    """A JSON string as text. Every other kind of value is null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
 def digits(value: Column) -> Column:
     """A `BIGINT` or `DECIMAL` value as text; several times faster than casting the VARIANT."""
     return F.to_json(value)
@@ -65,16 +79,31 @@ def digits(value: Column) -> Column:
 
 def number_as_written(text: Column, name: str) -> Column:
     """The characters of a numeric top-level field; parsing would turn `1.50` into `1.5`."""
-    number = rf'("{re.escape(name)}"\s*:\s*)(NaN|-?\d[\d.eE+-]*)'
+    number = rf'("{re.escape(name)}"\s*:\s*)(NaN|-?Infinity|-?\d[\d.eE+-]*)'
     return F.from_json(F.regexp_replace(text, number, '$1"$2"'), f"`{name}` string")[name]
 
 
+def container_as_written(text: Column, name: str, value: Column) -> Column:
+    """The characters of a field that was parsed as `value`, a list or an object.
+
+    One that is nested more than a few levels deep is returned without its spacing.
+    """
+    container = "(?!)"
+    for _ in range(_DEEPEST_AS_WRITTEN):
+        container = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING_LITERAL}|{container})*+[\]}}]'
+    found = F.regexp_extract_all(text, F.lit(rf'"{re.escape(name)}"\s*:\s*({container})'))
+    equal = F.filter(found, lambda one: F.to_json(F.try_parse_json(one)) == F.to_json(value))
+    return F.coalesce(F.try_element_at(equal, F.lit(-1)), F.to_json(value))
+
+
 def _parse(text: Column, item_type: str) -> Column:
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{item_type}>, closed boolean, corrupt string"
-    return F.from_json(envelope, schema, _OPTIONS)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(envelope, f"`{_SEAL}` array<{item_type}>, `{_CORRUPT}` string", _OPTIONS)
+
+
+def _item(parsed: Column, position: int) -> Column:
+    return F.get(parsed[_SEAL], position)
 
 
-def _is_one_value(parsed: Column) -> Column:
-    whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-    return F.coalesce(whole, F.lit(False))
+def _is_sealed(parsed: Column, seal_in_place: Column) -> Column:
+    return F.coalesce(parsed[_CORRUPT].isNull() & seal_in_place, F.lit(False))

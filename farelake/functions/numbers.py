@@ -43,6 +43,19 @@ def plain_text(value: Column) -> Column:
     return F.coalesce(F.regexp_replace(fixed, r"\.?0+\z", ""), value.cast("string"))
 
 
+def float_text(value: Column) -> Column:
+    """A double as Python prints it: `1.0`, `10000000.0`, `1e+16`, `1.5e-05`, `nan` or `-inf`."""
+    written = value.cast("string")
+    fixed = F.regexp_replace(written.try_cast("decimal(38, 22)").cast("string"), r"(?<=\d)0+\z", "")
+    mantissa = F.regexp_replace(written, r"(\.0)?E.*", "")
+    exponent = F.substring_index(written, "E", -1).try_cast("int")
+    return (
+        F.when(F.isnan(value) | is_infinite(value), F.lower(F.regexp_replace(written, "inity", "")))
+        .when((value == 0) | ((F.abs(value) >= 1e-4) & (F.abs(value) < 1e16)), fixed)
+        .otherwise(F.format_string("%se%+03d", mantissa, exponent))
+    )
+
+
 def parse_plain_number(text: Column) -> Column:
     """Digits with an optional sign and decimal point as a double; anything else is null."""
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))

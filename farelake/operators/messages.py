@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, json_values
-from farelake.functions.numbers import is_infinite, nan_to_null, parse_loose_number
-from farelake.functions.reuse import built_once
+from farelake.functions.numbers import float_text, is_infinite, nan_to_null, parse_loose_number
+from farelake.functions.reuse import built_once, given
 from farelake.operators.silver import without_nan
 from farelake.schemas import FARE, VENDOR
 
@@ -20,6 +21,19 @@ ACCEPTED = "accepted"
 BROKEN = ("bad_encoding", "bad_json", "not_object", "bad_fare")
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """What a decoder tolerates beyond standard JSON and a bare NaN.
+
+    With `python_values`, bare infinities are values too, and a vendor that is `true` or a number
+    with a fraction or exponent is named as Python prints it. With `price_text`, a fare given as
+    text may have a leading dollar sign, and a comma before two final digits.
+    """
+
+    python_values: bool = False
+    price_text: bool = False
+
+
 def encode(rows: DataFrame) -> DataFrame:
     """One binary `payload` per row: a flat UTF-8 JSON object of all its columns.
 
@@ -34,7 +48,10 @@ def encode(rows: DataFrame) -> DataFrame:
 
 
 def decode(
-    messages: DataFrame, integers: Sequence[str] = (), times: Sequence[str] = ()
+    messages: DataFrame,
+    integers: Sequence[str] = (),
+    times: Sequence[str] = (),
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Add `status`, `vendor` and `fare` to messages. No payload makes this fail.
 
@@ -53,7 +70,7 @@ def decode(
     ISO-8601 text.
     """
     decoded = messages
-    for columns in _decoding_steps(tuple(integers), tuple(times)):
+    for columns in _decoding_steps(tuple(integers), tuple(times), dialect):
         decoded = decoded.withColumns(columns)
     # Filters cannot move below a generator. Pushed through plain projections, each mention of
     # a decoded column in a later filter would parse the payload once more.
@@ -75,59 +92,85 @@ def broken(decoded: DataFrame) -> DataFrame:
     )
 
 
+def decode_repaired(messages: DataFrame) -> DataFrame:
+    """Like `decode`, after undoing the mistakes that senders are known to make.
+
+    Bytes that are not UTF-8 are read as Latin-1, single quotes count as double ones if there are no
+    others, a list around the object is removed, and fares may be written like prices. `payload`
+    keeps the original bytes.
+    """
+    text = F.coalesce(F.try_validate_utf8("payload"), F.decode("payload", "ISO-8859-1"))
+    quoted = F.when(text.contains('"'), text).otherwise(F.translate(text, "'", '"'))
+    unwrapped = F.regexp_replace(quoted, r"(?s)\A[ \t\r\n]*+\[(.*)\][ \t\r\n]*+\z", "$1")
+    mended = messages.withColumns({"_original": F.col("payload"), "payload": unwrapped})
+    decoded = decode(mended, dialect=Dialect(price_text=True))
+    return decoded.withColumn("payload", F.col("_original")).drop("_original")
+
+
 def counter_key(vendor: Column | str = "vendor") -> Column:
     """The key under which a vendor's running total is served."""
     return F.concat(F.lit(COUNTER_PREFIX), vendor)
 
 
 @built_once
-def _decoding_steps(integers: tuple[str, ...], times: tuple[str, ...]) -> list[dict[str, Column]]:
+def _decoding_steps(
+    integers: tuple[str, ...], times: tuple[str, ...], dialect: Dialect
+) -> list[dict[str, Column]]:
     """Working columns, each group computed from those before it, ending in the result struct."""
     raw, parsed, status = F.col("payload").cast("string"), F.col("_parsed"), F.col("_status")
     vendor, fare = json_values.field(parsed, VENDOR), json_values.field(parsed, FARE)
-    typed = (VENDOR, FARE, *integers)
+    wanted = (VENDOR, FARE, *integers, *times)
     result = F.struct(
         status.alias("status"),
         F.when(status.isin("no_fare", ACCEPTED), F.col("_vendor")).alias("vendor"),
         F.when(~status.isin(*BROKEN), nan_to_null("_fare")).alias("fare"),
         *(json_values.as_integer(json_values.field(parsed, name)).alias(name) for name in integers),
-        *(clock.parse_iso_time(json_values.field(parsed, name)).alias(name) for name in times),
+        *(clock.parse_iso_time(F.col(f"_{name}")).alias(name) for name in times),
     )
     return [
-        {"_parsed": json_values.parse_object(F.try_validate_utf8(raw), typed, times)},
+        {"_parsed": json_values.parse_object(F.try_validate_utf8(raw), wanted)},
         {"_vendor_kind": json_values.kind(vendor), "_fare_kind": json_values.kind(fare)},
         {
-            "_vendor": _vendor_text(vendor, F.col("_vendor_kind"), raw),
-            "_fare": _fare_number(fare, F.col("_fare_kind")),
+            "_vendor": _vendor_text(vendor, F.col("_vendor_kind"), raw, dialect),
+            "_fare": _fare_number(fare, F.col("_fare_kind"), dialect),
+            **{f"_{name}": json_values.as_text(json_values.field(parsed, name)) for name in times},
         },
-        {"_status": _status(raw, parsed, F.col("_vendor"), F.col("_fare"))},
+        {"_status": _status(raw, parsed, F.col("_vendor"), F.col("_fare"), dialect)},
         {"_decoded": result},
     ]
 
 
-def _vendor_text(value: Column, kind: Column, raw: Column) -> Column:
-    """The vendor id as written, or null if the value names no vendor."""
-    text, as_written = value.try_cast("string"), json_values.number_as_written(raw, VENDOR)
+def _vendor_text(value: Column, kind: Column, raw: Column, dialect: Dialect) -> Column:
+    """The vendor id as text, or null if the value names no vendor."""
+    text, number = value.try_cast("string"), value.try_cast("double")
+    number_text = json_values.number_as_written(raw, VENDOR)
+    if dialect.python_values:
+        is_whole = number_text.rlike(r"\A-?\d+\z")
+        number_text = F.when(is_whole, number_text).otherwise(given(number, float_text))
     return (
         F.when(kind == "BIGINT", F.nullif(json_values.digits(value), F.lit("0")))
-        .when(kind.isin("DECIMAL", "DOUBLE"), F.when(value.try_cast("double") != 0, as_written))
+        .when(kind.isin("DECIMAL", "DOUBLE"), F.when(number != 0, number_text))
         .when(kind == "STRING", F.when(text != "", text))
-        .when(~text.isin("false", "[]", "{}"), text)
+        .when(text == "true", "True" if dialect.python_values else "true")
+        .when(~text.isin("false", "[]", "{}"), json_values.container_as_written(raw, VENDOR, value))
     )
 
 
-def _fare_number(value: Column, kind: Column) -> Column:
+def _fare_number(value: Column, kind: Column, dialect: Dialect) -> Column:
     """The fare, which may be NaN or infinite: 0 if absent, null if it is not numeric."""
+    text = value.try_cast("string")
+    if dialect.price_text:
+        text = F.regexp_replace(F.regexp_replace(text, r"\A\s*\$", ""), r",(?=\d\d\s*\z)", ".")
     return (
         F.when(kind.isin("DECIMAL", "BIGINT"), json_values.digits(value).try_cast("double"))
         .when(kind == "DOUBLE", value.try_cast("double"))
-        .when(kind == "STRING", parse_loose_number(value.try_cast("string")))
+        .when(kind == "STRING", parse_loose_number(text))
         .when(value.isNull(), 0.0)
     )
 
 
-def _status(raw: Column, parsed: Column, vendor: Column, fare: Column) -> Column:
-    nonstandard = json_values.has_bare_infinity(raw)
+def _status(raw: Column, parsed: Column, vendor: Column, fare: Column, dialect: Dialect) -> Column:
+    nonstandard = json_values.has_bare_infinity(raw, allow_usual=dialect.python_values)
     unreadable = (
         F.when(~F.is_valid_utf8(raw), "bad_encoding")
         .when(~json_values.is_value(raw) | nonstandard, "bad_json")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.operators.messages import ACCEPTED, accepted, counter_key, decode
+from farelake.operators.messages import ACCEPTED, Dialect, accepted, counter_key, decode
 from farelake.operators.ranks import nearest_rank, values_at_ranks
 from farelake.operators.running import with_previous_max, with_running_sum
 from farelake.schemas import DROPOFF_AT, FARE
@@ -99,8 +99,12 @@ def reconcile(trips: DataFrame, messages: DataFrame, tolerance: float = 0.005) -
 
 @job
 def decode_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every message whether it is accepted, skipped or broken, with its vendor and fare."""
-    return decode(read_messages(spark, data_dir)).select("msg_offset", "status", "vendor", "fare")
+    """Say of every message whether it is accepted, skipped or broken, with its vendor and fare.
+
+    Values are shown as a Python consumer would see them, so the bare vendor `1.50` is `1.5`.
+    """
+    decoded = decode(read_messages(spark, data_dir), dialect=Dialect(python_values=True))
+    return decoded.select("msg_offset", "status", "vendor", "fare")
 
 
 @job

@@ -65,8 +65,17 @@ def test_iso_times_keep_their_wall_clock(spark):
         "2023-03-12T02:30:00+05:00": at("2023-03-12 02:30"),
         "2023-03-12T02:30": at("2023-03-12 02:30"),
         "2023-03-12": at("2023-03-12 00:00"),
+        "2023-03-12T02:30Z": at("2023-03-12 02:30"),
+        "2023-03-12T02:30:07-0100": at("2023-03-12 02:30:07"),
+        "20230312T023007": at("2023-03-12 02:30:07"),
+        "2023-03-12T02:30:07,5": at("2023-03-12 02:30:07.5"),
+        "2023-03-12T02:30:07.99999999999999+01": at("2023-03-12 02:30:07.999999"),
+        "2023-071T02.5": at("2023-03-12 02:30"),
+        "2020-W53-7T08": at("2021-01-03 08:00"),
+        "2023-03-12T24:00:00": at("2023-03-13 00:00"),
     }
-    invalid = ["2023", "NaT", "2023-02-30T10:00:00"]
+    invalid = ["2023", "NaT", "2023-02-30T10:00:00", "2023-366", "2023-W53-1", "2023-0312"]
+    invalid += ["2023-03-12T24:00:01", "2023-03-12T10:60", "2023-03-12T", "2023-13-01", "2023-000"]
     parsed(spark, clock.parse_iso_time, cases | dict.fromkeys(invalid))
 
 
@@ -83,3 +92,8 @@ def test_plain_text_has_no_exponent_and_reads_back(spark):
     parsed(spark, numbers.plain_text, cases)
     round_trip = {value: value for value in cases}
     parsed(spark, lambda value: numbers.parse_plain_number(numbers.plain_text(value)), round_trip)
+
+
+def test_floats_are_printed_as_by_python(spark):
+    values = [1.0, 100.0, -1.5, 1e7, 12345678.25, 1e-4, 1.5e-5, 1e16, -2.5e100, NAN, -float("inf")]
+    parsed(spark, numbers.float_text, {value: repr(value) for value in values})

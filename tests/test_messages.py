@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 
-from farelake.operators.messages import accepted, decode, encode
+from farelake.operators.messages import Dialect, accepted, decode, encode
 from farelake.schemas import PICKUP_AT
 from tests.comparison import assert_same_rows, rows_of
 from tests.records import NAN, at, frame, message, raw_message, trip
 
+# Endings that would close, and perhaps reopen, a list that the payload has been put into.
+ESCAPES = ('],"x":[', '],"x":[1', '],"closed":true} junk', ',{"seal":true}]}', '],"items":[{}')
 
-def decoded(spark, payloads) -> list[tuple]:
+
+def decoded(spark, payloads, dialect: Dialect = Dialect()) -> list[tuple]:
     encoded = [text.encode() if isinstance(text, str) else text for text in payloads]
     messages = frame(spark, "trip_events", [raw_message(*pair) for pair in enumerate(encoded)])
-    return rows_of(decode(messages).select("status", "vendor", "fare"))
+    return rows_of(decode(messages, dialect=dialect).select("status", "vendor", "fare"))
 
 
 def test_vendor_ids_are_kept_as_written(spark):
@@ -21,6 +24,7 @@ def test_vendor_ids_are_kept_as_written(spark):
         **{"1": "1", '"1"': "1", "1.0": "1.0", "1.50": "1.50", "1e2": "1e2", "-3": "-3"},
         **{'"0"': "0", '"false"': "false", '"[]"': "[]", '" 2"': " 2", '"\\u00f1"': "ñ"},
         **{"true": "true", "NaN": "NaN", "[1]": "[1]", "1" * 25: "1" * 25},
+        **{"[1, 2]": "[1, 2]", '{"a": [ "]" ]}': '{"a": [ "]" ]}'},
         **dict.fromkeys(["0", "-0", "0.0", "0e3", "null", "false", '""', "[]", "[ ]", "{}"]),
     }
     template = '{"meter": {"VendorID": 8.5}, "VendorID" : %s, "fare_amount": 5}'
@@ -64,6 +68,7 @@ def test_anything_but_one_json_object_is_broken(spark):
         "bad_json": [
             *(None, "", " ", "{oops", good.replace('"', "'"), "\ufeff" + good, "1 2", "Infinity"),
             *(good + tail for tail in (good, "," + good, " x", "]", "}", ",", "]}")),
+            *(start + tail for start in (good, "7") for tail in ESCAPES),
             good[:-1] + ",}",
             *(f'{good[:-1]}, "x": {value}}}' for value in ("01", "-Infinity", "INF")),
             *(good[:length] for length in range(1, len(good))),
@@ -107,3 +112,22 @@ def test_huge_and_deeply_nested_payloads_do_not_stall_the_decoder(spark):
         json.dumps({"VendorID": 1.5, "fare_amount": 1, "note": 'INF "' * 200_000}): "accepted",
     }
     assert [status for status, *_ in decoded(spark, cases)] == list(cases.values())
+
+
+def test_values_can_be_read_as_python_reads_them(spark):
+    vendors = ["true", "NaN", "Infinity", "-Infinity", "1.50", "1e0", "1E22", '"1.50"', "9" * 45]
+    payloads = [f'{{"VendorID": {v}, "fare_amount": 5, "x": -Infinity}}' for v in vendors]
+    expected = [("accepted", str(json.loads(vendor)), 5) for vendor in vendors]
+    others = {"Infinity": "not_object", '{"fare_amount": Infinity}': "bad_fare"}
+    others |= dict.fromkeys(['{"x": +Infinity}', '{"x": -INF}'], "bad_json")
+    found = decoded(spark, [*payloads, *others], Dialect(python_values=True))
+    assert found == [*expected, *((status, None, None) for status in others.values())]
+
+
+def test_valid_json_beyond_the_limits_of_the_parser_is_set_aside(spark):
+    def extras(over: int) -> list[str]:
+        nested = "[" * (997 + over) + "]" * (997 + over)
+        return [f'"x": {nested}', f'"x": {"9" * (1000 + over)}', f'"{"x" * (50_000 + over)}": 1']
+
+    payloads = [f'{{"VendorID": 1, "fare_amount": 5, {more}}}' for more in extras(0) + extras(1)]
+    assert [row[0] for row in decoded(spark, payloads)] == ["accepted"] * 3 + ["bad_json"] * 3
