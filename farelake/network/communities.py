@@ -1,45 +1,30 @@
 """Dispatch districts: groups of zones that keep many trips inside, found by raising modularity.
 
-This follows the Louvain method (Blondel et al., 2008). Sweeps that move single zones alternate
-with sweeps that merge whole communities, until neither helps. In a sweep the nodes are divided
-into shards of bounded size, and each task moves its own nodes while all others stand still.
+This follows the Louvain method (Blondel et al., 2008). Moving single zones alternates with merging
+whole communities, until neither helps. In each pass, joins and sums give every node its best move,
+and many nodes move at once. They can spoil each other's gains; then the pass is taken again with
+fewer, at last with the one best move, whose gain is certain. All of this is exact integer
+arithmetic, so the grouping does not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass
-from itertools import cycle
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
-from farelake.network.flows import (
-    EDGES_PER_SHARD,
-    between_zones,
-    route_counts,
-    seen_from_both_ends,
-    shard_count,
-    shard_of,
-)
+from farelake.network.flows import between_zones, route_counts, seen_from_both_ends
+from farelake.operators.sampling import uniform
 from farelake.sources.dataset import read_clean_trips
 from farelake.sources.scratch import materialize, materialize_measured
 
+# The share of the nodes that move in a pass. If all did, neighbours would only swap places.
+_MOVING = 0.7
 
-@dataclass(frozen=True)
-class _Graph:
-    """`links` has `node`, `neighbour` and `trips` in both directions; `ends` is their sum."""
 
-    links: DataFrame
-    ends: int
-    shards: int
-
-
-def find_communities(
-    trips: DataFrame, min_gain: float = 1e-5, edges_per_shard: int = EDGES_PER_SHARD
-) -> DataFrame:
+def find_communities(trips: DataFrame, min_gain: float = 1e-5) -> DataFrame:
     """Group zones so that no single move or merge raises modularity by more than `min_gain`."""
     undirected = (
         seen_from_both_ends(route_counts(between_zones(trips)))
@@ -47,18 +32,20 @@ def find_communities(
         .agg(F.sum("trips").alias("trips"))
     )
     links, measured = materialize_measured(undirected, "links", ends=F.sum("trips"))
-    graph = _Graph(links, measured["ends"], shard_count(measured["rows"], edges_per_shard))
-    alone = links.groupBy("node").agg(F.sum("trips").alias("degree"))
-    members = materialize(alone.withColumn("community", F.col("node")), "members")
-
-    units, settled = cycle(("node", "community")), 0
-    while graph.shards and settled < 2:
-        improved = _sweep(graph, members, next(units), min_gain)
-        if improved is None:
-            settled += 1
-        else:
-            # A lone shard has seen the whole graph, so its own kind of sweep needs no repeat.
-            members, settled = improved, int(graph.shards == 1)
+    ends = measured["ends"] or 0
+    members = _improved(links, _each_alone(links), ends, min_gain) or _each_alone(links)
+    while True:
+        coarse = materialize(_contracted(links, members), "links")
+        merged = _improved(coarse, _each_alone(coarse), ends, min_gain)
+        if merged is None:
+            break
+        renamed = members.join(merged.toDF("community", "volume", "merged"), "community")
+        members = renamed.selectExpr("node", "degree", "merged AS community")
+        members = materialize(members, "members")
+        moved = _improved(links, members, ends, min_gain)
+        if moved is None:
+            break
+        members = moved
 
     names = members.groupBy("community").agg(F.min("node").alias("community_id"))
     return members.join(names, "community").select(
@@ -72,100 +59,62 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_communities(read_clean_trips(spark, data_dir))
 
 
-def _sweep(graph: _Graph, members: DataFrame, unit: str, min_gain: float) -> DataFrame | None:
-    """Move single nodes or whole communities; returns None if that gains too little."""
-    links, units = (graph.links, members) if unit == "node" else _contracted(graph.links, members)
-    ends = graph.ends
-
-    def move(shard: pd.DataFrame) -> pd.DataFrame:
-        return _local_moves(shard, ends)
-
-    proposed = (
-        _described(links, units.join(_volumes(units), "community"))
-        .select("*", shard_of("node", graph.shards))
-        .groupBy("shard")
-        .applyInPandas(move, "mover long, target long, shard int, gain double")
+def _each_alone(links: DataFrame) -> DataFrame:
+    degrees = links.groupBy("node").agg(F.sum("trips").alias("degree"))
+    return degrees.withColumn("community", F.col("node"))
+
+
+def _contracted(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The graph whose nodes are the communities. Trips inside one link it to itself."""
+    homes = members.select("node", "community")
+    placed = links.join(homes, "node").join(homes.toDF("neighbour", "far"), "neighbour")
+    ends = F.col("community").alias("node"), F.col("far").alias("neighbour")
+    return placed.groupBy(*ends).agg(F.sum("trips").alias("trips"))
+
+
+def _improved(links: DataFrame, members: DataFrame, ends: int, min_gain: float) -> DataFrame | None:
+    """Move nodes until no move gains enough; None if that is so from the start."""
+    judged, state = _judged(links, members, ends)
+    moving = _MOVING
+    for attempt in count():
+        if not state["rows"] or 2 * state["best"].gain <= min_gain * ends**2:
+            return judged.select(*members.columns) if attempt else None
+        node = F.col("node")
+        chosen = (uniform(attempt, node) <= moving) | (node == state["best"].node)
+        target = F.when(chosen & (F.col("gain") > 0), F.col("target"))
+        moved = judged.select("node", "degree", F.coalesce(target, "community").alias("community"))
+        trial, outcome = _judged(links, moved, ends)
+        if outcome["quality"] > state["quality"]:
+            judged, state, moving = trial, outcome, min(2 * moving, _MOVING)
+        else:
+            moving /= 2
+
+
+def _judged(links: DataFrame, members: DataFrame, ends: int) -> tuple[DataFrame, dict]:
+    """Store the members with the `target` and `gain` of their best move.
+
+    A community's worth to a node is the trips between the two, less those expected by chance, times
+    `ends`. The worth of all homes, the `quality`, is modularity but for a constant and a factor.
+    """
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    homes = members.join(volumes, "community")
+    far = homes.selectExpr("node AS neighbour", "community", "volume")
+    outward = links.where("node != neighbour").join(far, "neighbour").drop("neighbour")
+    offers = (
+        outward.unionByName(homes.selectExpr("node", "0 AS trips", "community", "volume"))
+        .groupBy("node", F.col("community").alias("target"), "volume")
+        .agg(F.sum("trips").cast("decimal(18)").alias("trips"))
+        .join(members, "node")
     )
-    moves, measured = materialize_measured(proposed, "moves")
-    gains = dict(moves.select("shard", "gain").distinct().collect()) if measured["rows"] else {}
-    if sum(gains.values()) <= min_gain:
-        return None
-
-    # Shards that move at once can spoil each other's gains. One shard's gain is certain, so the
-    # moves of fewer and fewer are taken until together they do at least as well as the best.
-    chosen = sorted(gains, key=gains.get, reverse=True)
-    goal = _modularity(graph, members) + gains[chosen[0]] if len(chosen) > 1 else None
-    while True:
-        taken = moves.where(F.col("shard").isin(chosen))
-        moved = members.join(taken, F.col(unit) == F.col("mover"), "left").select(
-            "node", "degree", F.coalesce("target", "community").alias("community")
-        )
-        moved = materialize(moved, "members")
-        if len(chosen) == 1 or _modularity(graph, moved) >= goal:
-            return moved
-        chosen = chosen[: len(chosen) // 2]
-
-
-def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("community").agg(F.sum("degree").alias("volume"))
-
-
-def _described(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links with the columns of their node, and those of their neighbour prefixed `far_`."""
-    far = nodes.toDF(*("neighbour" if name == "node" else f"far_{name}" for name in nodes.columns))
-    return links.join(nodes, "node").join(far, "neighbour")
-
-
-def _contracted(links: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The graph whose nodes are the communities, each still on its own."""
-    between = (
-        _described(links, members)
-        .where(F.col("community") != F.col("far_community"))
-        .groupBy(F.col("community").alias("node"), F.col("far_community").alias("neighbour"))
-        .agg(F.sum("trips").alias("trips"))
+    others = "(volume - if(target = community, degree, 0))"
+    worth = F.expr(f"trips * {ends} - CAST(degree AS decimal(18)) * {others}").alias("worth")
+    nodes = offers.groupBy("node", "degree", "community").agg(
+        F.max(F.when(F.col("target") == F.col("community"), worth)).alias("at_home"),
+        F.max(F.struct(worth, "target")).alias("best"),
     )
-    units = _volumes(members).select(
-        F.col("community").alias("node"), F.col("volume").alias("degree"), "community"
+    return materialize_measured(
+        nodes.selectExpr("* EXCEPT (best)", "best.target", "best.worth - at_home AS gain"),
+        "members",
+        quality=F.sum("at_home"),
+        best=F.max(F.struct("gain", "node")),
     )
-    return between, units
-
-
-def _modularity(graph: _Graph, members: DataFrame) -> float:
-    inside = _described(graph.links, members).where(F.col("community") == F.col("far_community"))
-    observed = inside.select((F.col("trips") / graph.ends).alias("term"))
-    expected = _volumes(members).select((-((F.col("volume") / graph.ends) ** 2)).alias("term"))
-    return observed.unionByName(expected).agg(F.sum("term")).first()[0]
-
-
-def _local_moves(shard: pd.DataFrame, ends: int) -> pd.DataFrame:
-    """Move a shard's nodes, best first, until none gains. Gains are exact integers on the way."""
-    neighbours, degree, community, volume = defaultdict(dict), {}, {}, {}
-    for link in shard.itertuples():
-        neighbours[link.node][link.neighbour] = link.trips
-        degree[link.node] = link.degree
-        community[link.node], community[link.neighbour] = link.community, link.far_community
-        volume[link.community], volume[link.far_community] = link.volume, link.far_volume
-
-    def best_move(node: int) -> tuple[int, int]:
-        home = community[node]
-        trips_to = defaultdict(int, {home: 0})
-        for neighbour, trips in neighbours[node].items():
-            trips_to[community[neighbour]] += trips
-        worth = {
-            target: trips * ends - degree[node] * volume[target]
-            for target, trips in trips_to.items()
-        }
-        worth[home] += degree[node] ** 2
-        return max((value - worth[home], target) for target, value in worth.items())
-
-    total, targets = 0, {}
-    while queue := sorted((gain, node) for node in degree if (gain := best_move(node)[0]) > 0):
-        for _, node in reversed(queue):
-            gain, target = best_move(node)
-            if gain > 0:
-                volume[community[node]] -= degree[node]
-                volume[target] += degree[node]
-                community[node] = targets[node] = target
-                total += gain
-    moves = pd.DataFrame(list(targets.items()), columns=["mover", "target"], dtype="int64")
-    return moves.assign(shard=shard["shard"].iloc[0], gain=2 * total / ends**2)

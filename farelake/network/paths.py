@@ -1,15 +1,10 @@
 """The fastest chain of observed routes between any two zones.
 
-If the legs are few enough to broadcast, the origins are spread over the cluster and each task
-finds the paths of its own. Otherwise the paths grow by one leg per join until none improves.
+The paths grow by one leg per join until none improves, and each step is stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +13,7 @@ from farelake.catalog import job
 from farelake.network.flows import between_zones
 from farelake.schemas import DROPOFF_ID, PICKUP_ID, ROUTE
 from farelake.sources.dataset import read_clean_trips
-from farelake.sources.scratch import materialize_measured
-
-# At 24 bytes a leg this is a broadcast of at most 24 MB.
-MAX_BROADCAST_LEGS = 1_000_000
+from farelake.sources.scratch import materialize, materialize_measured
 
 _PAIR = ["origin_id", "destination_id"]
 
@@ -34,12 +26,11 @@ def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     )
 
 
-def fastest_paths(legs: DataFrame, max_broadcast_legs: int = MAX_BROADCAST_LEGS) -> DataFrame:
+def fastest_paths(legs: DataFrame) -> DataFrame:
     """`fastest_minutes` and, where there is a leg, `direct_minutes` of every reachable pair."""
-    legs, measured = materialize_measured(legs, "legs")
-    solve = _paths_per_origin if measured["rows"] <= max_broadcast_legs else _paths_by_joins
+    legs = materialize(legs, "legs")
     return (
-        solve(legs)
+        _paths_by_joins(legs)
         .withColumnRenamed("minutes", "fastest_minutes")
         .join(legs.withColumnRenamed("minutes", "direct_minutes"), _PAIR, "left")
     )
@@ -51,37 +42,6 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest_paths(observed_legs(read_clean_trips(spark, data_dir)))
 
 
-def _paths_per_origin(legs: DataFrame) -> DataFrame:
-    table = legs.toArrow()
-    zones, ends = np.unique([table[name].to_numpy() for name in _PAIR], return_inverse=True)
-    context = legs.sparkSession.sparkContext
-    graph = context.broadcast((zones, *ends.reshape(2, -1), table["minutes"].to_numpy()))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, *edges = graph.value
-        for batch in batches:
-            for origin in batch["origin_id"].to_numpy():
-                best = _relax(np.where(ids == origin, 0, np.inf), *edges)
-                reached = np.isfinite(best) & (ids != origin)
-                columns = [np.full(reached.sum(), origin), ids[reached], best[reached]]
-                yield pa.record_batch(columns, [*_PAIR, "minutes"])
-
-    origins = legs.select("origin_id").repartition(context.defaultParallelism, "origin_id")
-    return origins.distinct().mapInArrow(search, legs.select(*_PAIR, "minutes").schema)
-
-
-def _relax(
-    best: np.ndarray, starts: np.ndarray, ends: np.ndarray, minutes: np.ndarray
-) -> np.ndarray:
-    """Bellman-Ford: offer every leg until no zone is reached any sooner."""
-    while True:
-        improved = best.copy()
-        np.minimum.at(improved, ends, best[starts] + minutes)
-        if np.array_equal(improved, best):
-            return best
-        best = improved
-
-
 def _paths_by_joins(legs: DataFrame) -> DataFrame:
     """Extend only the paths that improved last time; partial aggregation keeps the best offer."""
     onward = legs.select(

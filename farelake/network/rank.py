@@ -1,66 +1,60 @@
 """PageRank over passenger flows.
 
-The zones are divided into shards with a bounded number of incoming routes. In each sweep a task
-settles the scores of its own shard, given the last scores of all other zones (block Jacobi
-iteration). That takes far fewer shuffles than one join for every step of the walk.
+One step of the walk is a join of the scores with the routes and a sum by destination. Steps are
+taken several at a time, and the next run of steps starts from the blend of the last ones that moves
+least (reduced rank extrapolation). That needs a few dozen steps instead of some hundred, and all
+that it collects are the inner products of the steps.
 """
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, pairwise
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
-from farelake.network.flows import (
-    EDGES_PER_SHARD,
-    route_counts,
-    seen_from_both_ends,
-    shard_count,
-    shard_of,
-)
+from farelake.network.flows import route_counts, seen_from_both_ends
 from farelake.sources.dataset import read_routed_trips
-from farelake.sources.scratch import materialize_measured
+from farelake.sources.scratch import materialize, materialize_measured
 
-_SCORES = "zone long, arrivals long, departures long, score double, previous double"
+_STEPS = 8
+_SCORES = [f"score_{step}" for step in range(_STEPS + 1)]
 
 
-def flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    edges_per_shard: int = EDGES_PER_SHARD,
-) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The long-run share of time that a taxi spends in each zone.
 
     With probability `damping` the taxi follows a random trip out of its zone. Otherwise, and
-    whenever no trip leaves the zone, it jumps to a random zone. Iteration ends once the scores
-    move by no more than `tolerance` in total.
+    whenever no trip leaves the zone, it jumps to a random zone. Iteration ends once a step moves
+    the scores by no more than `tolerance` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    edges, measured = materialize_measured(route_counts(trips), "routes")
-    shards = shard_count(measured["rows"], edges_per_shard)
-    score = F.col("score")
+    edges = materialize(route_counts(trips), "routes")
+    zones = materialize(_traffic(edges), "zones")
+    moves = materialize(_moves(edges, zones, damping), "moves")
+
+    shifts = [F.col(after) - F.col(before) for before, after in pairwise(_SCORES)]
     measures = {
-        "total": F.sum(score),
-        "moving": F.sum(F.when(F.col("departures") > 0, score)),
-        "change": F.sum(F.abs(score - F.col("previous"))),
+        "total": F.sum(_SCORES[-1]),
+        "change": F.sum(F.abs(shifts[-1])),
+        "products": F.struct(*(F.sum(a * b) for a, b in combinations_with_replacement(shifts, 2))),
     }
-    zones, state = materialize_measured(_even_scores(edges), "scores", **measures)
-
-    converged = not shards
-    while not converged:
-        # Jumps bring the same amount to every zone, so that amount only scales the result.
-        # Setting it to what jumps away keeps the total steady, which converges fastest.
-        jump = (state["total"] - damping * state["moving"]) / state["rows"]
-        swept = _sweep(edges, zones, shards, damping, jump, tolerance)
-        zones, state = materialize_measured(swept, "scores", **measures)
-        converged = shards == 1 or state["change"] <= tolerance * state["total"]
-    return zones.select(
-        F.col("zone").alias("location_id"), "arrivals", (score / state["total"]).alias("score")
-    )
+    walked, start, least_change = zones, F.lit(1.0), np.inf
+    while True:
+        steps = _walk(walked.select("zone", start.alias(_SCORES[0])), moves)
+        walked, state = materialize_measured(steps, "scores", **measures)
+        if not state["rows"] or state["change"] <= tolerance * state["total"]:
+            break
+        # Plain steps always converge, so they take over whenever a blend has not helped.
+        start = F.col(_SCORES[-1])
+        if state["change"] < damping * least_change:
+            least_change = state["change"]
+            start = sum(F.col(name) * w for name, w in zip(_SCORES[1:], _blend(state["products"])))
+    score = (F.col(_SCORES[-1]) / state["total"]).alias("score")
+    return zones.join(walked, "zone").select(F.col("zone").alias("location_id"), "arrivals", score)
 
 
 @job
@@ -69,7 +63,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_rank(read_routed_trips(spark, data_dir))
 
 
-def _even_scores(edges: DataFrame) -> DataFrame:
+def _traffic(edges: DataFrame) -> DataFrame:
     outbound, trips = F.col("outbound"), F.col("trips")
     return (
         seen_from_both_ends(edges)
@@ -78,30 +72,32 @@ def _even_scores(edges: DataFrame) -> DataFrame:
             F.sum(F.when(outbound, 0).otherwise(trips)).alias("arrivals"),
             F.sum(F.when(outbound, trips).otherwise(0)).alias("departures"),
         )
-        .withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     )
 
 
-def _sweep(
-    edges: DataFrame, zones: DataFrame, shards: int, damping: float, jump: float, tolerance: float
-) -> DataFrame:
-    def settle(own: pd.DataFrame, inflows: pd.DataFrame) -> pd.DataFrame:
-        place_of = pd.Index(own["zone"]).get_indexer
-        source, target = place_of(inflows["origin"]), place_of(inflows["destination"])
-        share, foreign = inflows[["share", "origin_score"]].to_numpy(float).T
-        scores, change = own["score"].to_numpy(), np.inf
-        while change > tolerance * scores.sum():
-            carried = share * np.where(source >= 0, scores[source], foreign)
-            stepped = jump + damping * np.bincount(target, carried, len(own))
-            scores, change = stepped, np.abs(stepped - scores).sum()
-        return own.assign(score=scores, previous=own["score"]).drop(columns="shard")
-
-    inflows = edges.join(zones, F.col("origin") == F.col("zone")).select(
-        "origin",
-        "destination",
-        (F.col("trips") / F.col("departures")).alias("share"),
-        F.col("score").alias("origin_score"),
-        shard_of("destination", shards),
-    )
-    members = zones.select("*", shard_of("zone", shards))
-    return members.groupBy("shard").cogroup(inflows.groupBy("shard")).applyInPandas(settle, _SCORES)
+def _moves(edges: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """The `share` of a zone's score that each route carries. A row without one carries its past."""
+    share = (damping * F.col("trips") / F.col("departures")).alias("share")
+    routes = edges.join(zones, F.col("origin") == F.col("zone"))
+    stays = zones.select("zone", F.col("zone").alias("destination"), F.lit(None).alias("share"))
+    return routes.select("zone", "destination", share).unionByName(stays)
+
+
+def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add a column for each step. Jumps bring every zone the same, which only scales the result."""
+    for before, after in pairwise(_SCORES):
+        past = [F.expr(f"max(if(share IS NULL, {n}, NULL)) AS {n}") for n in scores.columns[1:]]
+        arrived = F.expr(f"1 + coalesce(sum(share * {before}), 0) AS {after}")
+        by_destination = scores.join(moves, "zone").groupBy(F.col("destination").alias("zone"))
+        scores = by_destination.agg(*past, arrived)
+    return scores
+
+
+def _blend(products: tuple[float, ...]) -> list[float]:
+    """Weights that add up to one and make the weighted sum of the steps as short as possible."""
+    gram = np.zeros((_STEPS, _STEPS))
+    gram[np.triu_indices(_STEPS)] = gram.T[np.triu_indices(_STEPS)] = products
+    lengths = np.sqrt(gram.diagonal())
+    cosines = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(_STEPS)
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()

@@ -1,4 +1,4 @@
-"""The graph jobs against dense matrix arithmetic, on both their small and their large paths."""
+"""The graph jobs against dense matrix arithmetic."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from farelake.network.catchments import catchments
 from farelake.network.communities import find_communities, zone_communities
 from farelake.network.paths import fastest_paths, zone_fastest_paths
 from farelake.network.rank import flow_rank, zone_flow_rank
+from farelake.session import overridden
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.records import frame, trip
 
@@ -77,21 +78,20 @@ def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     assert_same_rows(zone_flow_rank(spark, data_dir), stationary(sql_rows(data_dir, ROUTES)))
 
 
-def test_flow_rank_over_several_shards(spark):
+def test_flow_rank_with_dead_ends_and_closed_cycles(spark):
     routes = [(1, 2), (1, 2), (1, 1), (2, 3), (3, 1), (3, 4), (5, 1), (6, 7), (7, 6)]
-    ranked = flow_rank(trips_on(spark, routes), damping=0.2, tolerance=1e-9, edges_per_shard=3)
-    assert_same_rows(ranked, stationary(routes, damping=0.2))
+    assert_same_rows(flow_rank(trips_on(spark, routes)), stationary(routes))
 
 
 def test_fastest_paths_agree_with_floyd_warshall(spark, data_dir):
     assert_same_rows(zone_fastest_paths(spark, data_dir), all_pairs(sql_rows(data_dir, LEGS)))
 
 
-def test_fastest_paths_by_joins_when_the_legs_are_too_many_to_broadcast(spark):
+def test_fastest_paths_take_detours_and_leave_out_unreachable_pairs(spark):
     legs = [(1, 2, 1.0), (2, 3, 1.5), (3, 4, 1.0), (1, 4, 9.0), (4, 1, 2.0), (4, 5, 1.0)]
     legs.append((7, 8, 3.0))
     rows = spark.createDataFrame(legs, "origin_id long, destination_id long, minutes double")
-    assert_same_rows(fastest_paths(rows, max_broadcast_legs=6), all_pairs(legs))
+    assert_same_rows(fastest_paths(rows), all_pairs(legs))
 
 
 def test_catchments_follow_long_chains_and_odd_cycles(spark):
@@ -111,15 +111,19 @@ def test_the_city_falls_into_clear_districts(spark, sample_dir):
     assert checked_modularity(districts, sql_rows(sample_dir, ROUTES)) > 0.15
 
 
-def test_communities_of_a_shapeless_graph_are_still_locally_best(spark, awkward_dir):
-    checked_modularity(zone_communities(spark, awkward_dir), sql_rows(awkward_dir, ROUTES))
+def test_a_shapeless_graph_is_grouped_well_and_alike_however_it_is_partitioned(spark, awkward_dir):
+    found = zone_communities(spark, awkward_dir)
+    checked_modularity(found, sql_rows(awkward_dir, ROUTES))
+    spread = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, spread | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(zone_communities(spark, awkward_dir), rows_of(found))
 
 
-def test_communities_over_several_shards(spark):
+def test_plain_districts_are_found(spark):
     districts = (range(0, 4), range(10, 14), range(20, 24))
     routes = [pair for district in districts for pair in combinations(district, 2)] * 2
     routes += [(0, 10), (11, 21), (3, 3)]
-    found = find_communities(trips_on(spark, routes), edges_per_shard=15)
+    found = find_communities(trips_on(spark, routes))
     checked_modularity(found, routes)
     assert {(zone, label) for zone, _, label in rows_of(found)} == {
         (zone, district[0]) for district in districts for zone in district
