@@ -32,7 +32,9 @@ from farelake.sources.scratch import store
 # Signals are logarithms, counted in steps of 2%; no spread is taken to be under 10%.
 _STEP = 0.02
 _MIN_SPREAD = 0.1
-_MAX_SIGNAL = 20
+
+# Beyond the logarithm of any finite double. Only an infinite fare or tip is held to it.
+_INFINITE_SIGNAL = 1000
 
 # The 10th and 90th percentiles of a normal distribution are this many deviations apart.
 _DECILE_RANGE = 2.563
@@ -125,6 +127,6 @@ def _signals() -> dict[str, tuple[Column, Column]]:
         "tip": (F.asinh(tip_percentage() / 100), [F.col(PAYMENT)]),
     }
     return {
-        name: (clamp(value, -_MAX_SIGNAL, _MAX_SIGNAL), F.xxhash64(*context))
+        name: (clamp(value, -_INFINITE_SIGNAL, _INFINITE_SIGNAL), F.xxhash64(*context))
         for name, (value, context) in signals.items()
     }

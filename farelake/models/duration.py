@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
@@ -26,18 +27,35 @@ from farelake.sources.scratch import materialize_measured, store
 
 logger = logging.getLogger(__name__)
 
-# Labels and predictions are held to this range, so a meter left running cannot tilt the fit.
-_LOG_MINUTES = (math.log(0.5), math.log(240))
 _MINUTES_WITHOUT_MODEL = 12.0
 
 # Distance enters as its logarithm, in steps of about 4%.
 _MILES_STEP = 0.04
 
 
-def fit_duration_model(trips: DataFrame, path: str) -> LinearRegressionModel | None:
+@dataclass(frozen=True)
+class DurationRange:
+    """Where the model's logarithms end. Use the same range for fitting and for predicting.
+
+    Labels and predictions are held between `least_minutes` and `most_minutes`, which by default is
+    the longest clean trip. A positive distance below `least_miles` counts as that.
+    """
+
+    least_minutes: float = 0.5
+    most_minutes: float = 1440
+    least_miles: float = 0.05
+
+    def held(self, log_minutes: Column) -> Column:
+        """A logarithm of minutes, kept within the range."""
+        return clamp(log_minutes, math.log(self.least_minutes), math.log(self.most_minutes))
+
+
+def fit_duration_model(
+    trips: DataFrame, path: str, limits: DurationRange = DurationRange()
+) -> LinearRegressionModel | None:
     """Fit the model to clean trips and save it; without any trips there is no model."""
-    label = F.avg(clamp(F.log(MINUTES), *_LOG_MINUTES)).alias("label")
-    counted = trips.groupBy(_traits()).agg(label, F.count("*").alias("count"))
+    label = F.avg(limits.held(F.log(MINUTES))).alias("label")
+    counted = trips.groupBy(_traits(limits)).agg(label, F.count("*").alias("count"))
     cells, measured = materialize_measured(counted, "duration-cells", trips=F.sum("count"))
     if not measured["rows"]:
         logger.warning("no trips to learn durations from")
@@ -51,12 +69,14 @@ def fit_duration_model(trips: DataFrame, path: str) -> LinearRegressionModel | N
     return model
 
 
-def predict_durations(trips: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def predict_durations(
+    trips: DataFrame, model: LinearRegressionModel | None, limits: DurationRange = DurationRange()
+) -> DataFrame:
     """Add `predicted_minutes`, which is always finite and positive."""
     if model is None:
         return trips.withColumn("predicted_minutes", F.lit(_MINUTES_WITHOUT_MODEL))
-    minutes = F.exp(clamp(F.col("prediction"), *_LOG_MINUTES))
-    predicted = model.transform(_encoded(trips.select("*", _traits())))
+    minutes = F.exp(limits.held(F.col("prediction")))
+    predicted = model.transform(_encoded(trips.select("*", _traits(limits))))
     return predicted.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
@@ -90,9 +110,9 @@ def trip_duration_model(
     return scored
 
 
-def _traits() -> Column:
+def _traits(limits: DurationRange) -> Column:
     """The predictors. `log_miles` is null for a trip without a positive distance."""
-    log_miles = F.when(F.col(MILES) > 0, F.log(clamp(F.col(MILES), 0.05, 200)))
+    log_miles = F.when(F.col(MILES) > 0, F.log(F.greatest(MILES, F.lit(limits.least_miles))))
     return F.struct(
         to_step(log_miles, _MILES_STEP).alias("log_miles"), traffic_hour().alias("hour"), *ROUTE
     ).alias("traits")

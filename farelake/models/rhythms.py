@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +36,10 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     )
 
 
-def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, seeds: Sequence[int] = (1, 2, 3)
-) -> DataFrame:
-    """K-means, best of one run per seed. A cluster is named after its lowest zone id."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """K-means. A cluster is named after its lowest zone id."""
     profiles, measured = materialize_measured(profiles, "profiles")
-    centres = _fitted_centres(profiles, clusters, seeds)
+    centres = [[0.0] * len(_HOURS)]
     if measured["rows"]:
         centres = _settled(profiles, centres, clusters)
     assigned = _assigned(profiles, centres)
@@ -59,23 +55,10 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles(hourly_profiles(read_clean_trips(spark, data_dir)))
 
 
-def _fitted_centres(profiles: DataFrame, clusters: int, seeds: Sequence[int]) -> list[list[float]]:
-    """MLlib fails unless it starts from k different points, so equal profiles become weights."""
-    points = profiles.groupBy("profile").count()
-    k = points.limit(clusters).count()
-    if k < 2:
-        return [[0.0] * len(_HOURS)]
-    vectors = points.select(array_to_vector(F.col("profile")).alias("features"), "count")
-    estimator = KMeans(k=k, initMode="random", weightCol="count", maxIter=100, tol=0)
-    runs = (estimator.setSeed(seed).fit(vectors) for seed in seeds)
-    best = min(runs, key=lambda model: model.summary.trainingCost)
-    return np.array(best.clusterCenters()).tolist()
-
-
 def _assigned(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the number of the nearest centre as `cluster`, and the `squared_distance` to it."""
     offers = F.transform(
-        F.lit(centres),
+        F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"),
         lambda centre, number: F.struct(
             F.aggregate(
                 F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)),
@@ -92,20 +75,20 @@ def _assigned(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 def _settled(profiles: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
     """Continue until each centre is its members' mean and no cluster is needlessly empty.
 
-    MLlib promises neither. An empty cluster starts again from the worst-served profile.
+    A missing cluster starts from the zone whose trips are served worst. Weighing by trips keeps
+    the chance shape of a quiet zone from getting a cluster of its own.
     """
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean")
+    distance = F.col("squared_distance")
+    misfit = F.when(distance > _NOISE**2, distance * F.col("trip_count")).otherwise(0.0)
+    worst = F.max(F.struct(misfit, "profile")).alias("worst")
     while True:
-        found = (
-            _assigned(profiles, centres)
-            .groupBy("cluster")
-            .agg(mean.alias("mean"), F.max(F.struct("squared_distance", "profile")).alias("worst"))
-            .collect()
-        )
-        means = [cluster["mean"] for cluster in sorted(found)]
-        distance, profile = max(cluster["worst"] for cluster in found)
-        if len(means) < clusters and distance > _NOISE**2:
+        found = sorted(_assigned(profiles, centres).groupBy("cluster").agg(mean, worst).collect())
+        means = [cluster["mean"] for cluster in found]
+        is_misfit, profile = max(cluster["worst"] for cluster in found)
+        is_stable = len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=_NOISE)
+        if len(means) < clusters and is_misfit and any(centres[0]):
             means.append(profile)
-        elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=_NOISE):
+        elif is_stable:
             return centres
         centres = means

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import sys
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import job
 from farelake.functions import clock
-from farelake.functions.numbers import clamp, to_step
+from farelake.functions.numbers import to_step
 from farelake.functions.trips import CARD_PAYMENT, comparable_tip_percentage
 from farelake.models.predictors import ridge_settings, with_predictors
 from farelake.plans.lake import Lake, lake_or_scratch
@@ -25,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 GENEROUS_PERCENTAGE = 20
 
-# The fare enters as the logarithm of its ratio to a typical one, in steps of about 10%.
+# The fare, plus a dollar, enters as the logarithm of its ratio to a typical one, in steps of 10%.
 _TYPICAL_FARE = 15
 _FARE_STEP = 0.1
 
@@ -89,7 +90,8 @@ def generous_tip_model(
 
 def _traits() -> Column:
     """The predictors. The tip and the total, which contains it, must never be among them."""
-    log_fare = F.log(clamp(F.col(FARE), 1, 1000) / _TYPICAL_FARE)
+    finite_fare = F.least(FARE, F.lit(sys.float_info.max))
+    log_fare = F.log((finite_fare + 1) / _TYPICAL_FARE)
     return F.struct(
         to_step(log_fare, _FARE_STEP).alias("log_fare"),
         F.rint(PASSENGERS).alias("party"),
