@@ -12,10 +12,10 @@ from farelake.operators.text_times import coerce_text_times, text_time_status
 from farelake.plans.lake import Lake, build_silver, lake_or_scratch, publish_summary
 from farelake.schemas import DROPOFF_AT, MINUTES, PICKUP_AT
 from farelake.sources.dataset import read_lookup, read_table
-from farelake.sources.landing import RAW, land_downloads, latest_bodies, succeeded
+from farelake.sources.landing import land_downloads, landed_files, latest_bodies, succeeded
 from farelake.sources.scratch import store
 from farelake.sources.storage import join
-from farelake.sources.trip_files import check_files, load_files, read_landed_files
+from farelake.sources.trip_files import check_files, load_files
 
 LOADED_FILES = "trip_files"
 
@@ -71,8 +71,8 @@ def text_trips_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None =
 def downloads_to_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the downloads, build silver from the usable files and publish the hourly summary."""
     lake = lake_or_scratch(spark, lake)
-    land_downloads(read_table(spark, data_dir, "source_files"), lake.bronze)
-    landed = read_landed_files(spark, join(lake.bronze, RAW))
-    loaded = load_files(landed, join(lake.bronze, LOADED_FILES))
+    downloads = read_table(spark, data_dir, "source_files")
+    receipts = land_downloads(downloads, lake.bronze, verify=False)
+    loaded = load_files(landed_files(receipts, lake.bronze), join(lake.bronze, LOADED_FILES))
     build_silver(loaded.trips, read_lookup(spark, data_dir), lake)
     return publish_summary(spark, lake, "hourly_summary")

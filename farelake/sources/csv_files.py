@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +19,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A cell may begin with a quoted part, which alone can hold a comma or the end of a line.
+_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?:\A\ufeff)?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+
 
 def write_csv_folder(rows: DataFrame, path: str) -> None:
     """Write rows as a new folder of CSV files, nulls as empty cells."""
@@ -58,18 +60,12 @@ def read_csv_cells(spark: SparkSession, paths: Sequence[str], header: Sequence[s
     Empty and absent cells are null and further cells are ignored, as are blank lines and a
     byte-order mark. Columns from `name=value` folders come along.
     """
-    # Spark would guess one line ending per file and rewrite it inside quoted cells as well.
-    # Splitting at LF alone keeps cells intact and leaves only a trailing CR to remove; the
-    # warning that Spark logs about that CR in the header is harmless.
-    schema = struct(**dict.fromkeys(header, StringType()))
-    reader = spark.read.schema(schema).options(**_DIALECT, lineSep="\n")
-    records = reader.csv([literal(path) for path in paths])
-    cells = {name: F.col(f"`{name}`") for name in header}
-    first, *others = cells.values()
-    blank = reduce(operator.and_, (cell.isNull() for cell in others), first.eqNullSafe("\r"))
-    is_header = reduce(operator.and_, (cell.eqNullSafe(name) for name, cell in cells.items()))
-    trimmed = {
-        name: F.nullif(F.regexp_replace(cell, r"\r\z", ""), F.lit(""))
-        for name, cell in cells.items()
-    }
-    return records.where(~blank).withColumns(trimmed).where(~is_header)
+    # Spark's reader takes one line ending per file and rewrites it inside quoted cells as well.
+    # So a file is first cut into records, which cannot be done in parallel anyway.
+    files = spark.read.text([literal(path) for path in paths], wholetext=True)
+    records = F.array_remove(F.regexp_extract_all("value", F.lit(_RECORD)), "")
+    numbered = files.select("*", F.posexplode(records).alias("_number", "_record")).drop("value")
+    schema = struct(**dict.fromkeys(header, StringType())).toDDL()
+    cells = F.from_csv("_record", schema, {"escape": _DIALECT["escape"]})
+    folders = files.drop("value").columns
+    return numbered.where("_number > 0").select(F.inline(F.array(cells)), *folders)

@@ -1,6 +1,7 @@
 """Landing: storing source files unchanged under `raw/` in the bronze layer.
 
-Executors do the copying, and each file is read back for its receipt: name, key, size, SHA-256.
+Executors do the copying, and return a receipt for each file: its name and key and, if the file is
+to be verified, the size and SHA-256 that reading it back gives.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.types import LongType, StringType
 
 from farelake.operators.sizing import broadcast_if_small
 from farelake.schemas import struct
-from farelake.sources.objects import ObjectStore, is_web_address
+from farelake.sources.objects import S3_SETTINGS, ObjectStore, is_web_address
 from farelake.sources.scratch import materialize, store_measured
 from farelake.sources.storage import Storage, join
 
@@ -50,7 +51,7 @@ def latest_bodies(downloads: DataFrame) -> DataFrame:
     )
 
 
-def land_downloads(downloads: DataFrame, bronze_root: str) -> DataFrame:
+def land_downloads(downloads: DataFrame, bronze_root: str, verify: bool = True) -> DataFrame:
     """Land the latest successful download of each name, and list the failed ones.
 
     A failure leaves any earlier copy alone. Returns each name's receipt, with nulls if nothing
@@ -68,11 +69,19 @@ def land_downloads(downloads: DataFrame, bronze_root: str) -> DataFrame:
     if measured["rows"]:
         logger.error("%d downloads failed; each is listed in %s", measured["rows"], errors_path)
 
-    receipts = _land(latest_bodies(downloads.where(~unsafe)), bronze_root)
+    receipts = _land(latest_bodies(downloads.where(~unsafe)), bronze_root, verify)
     failures = failed.groupBy("file_name").agg(F.count("*").alias("failed_fetches"))
     return receipts.join(failures, "file_name", "full").fillna({"failed_fetches": 0})
 
 
+def landed_files(receipts: DataFrame, bronze_root: str) -> DataFrame:
+    """`file_name` and `location` of every file that some receipts vouch for, whatever its name."""
+    spark = receipts.sparkSession
+    location = F.concat(F.lit(join(Storage(spark).qualified(bronze_root), "")), "object_key")
+    files = receipts.dropna(subset="object_key").select("file_name", location.alias("location"))
+    return files.repartition(spark.sparkContext.defaultParallelism, "file_name")
+
+
 def land_sources(
     spark: SparkSession, sources: Mapping[str, str], bronze_root: str
 ) -> dict[str, list[str]]:
@@ -84,7 +93,7 @@ def land_sources(
     files = {name: _files_of(storage, name, location) for name, location in sources.items()}
     urls = {name: url for source in files.values() for name, url in source.items()}
     manifest = pa.table({"file_name": list(urls), "url": list(urls.values())})
-    _land(spark.createDataFrame(manifest), bronze_root)
+    _land(spark.createDataFrame(manifest), bronze_root, verify=False)
     logger.info("landed %d files in %s", len(urls), join(bronze_root, RAW))
     return {name: [join(bronze_root, RAW, file) for file in files[name]] for name in sources}
 
@@ -102,16 +111,17 @@ def _files_of(storage: Storage, name: str, location: str) -> dict[str, str]:
     return {join(name, part): join(location, part) for part in parts}
 
 
-def _land(files: DataFrame, bronze_root: str) -> DataFrame:
+def _land(files: DataFrame, bronze_root: str, verify: bool) -> DataFrame:
     """Store each `file_name`, from its `url` or else its `body`, and return the receipts."""
     storage = Storage(files.sparkSession)
     storage.make_folder(join(bronze_root, RAW))
     root, receipt_schema = storage.qualified(bronze_root), to_arrow_schema(RECEIPT)
+    settings = storage.settings(S3_SETTINGS)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        objects = ObjectStore()
+        objects = ObjectStore(settings)
         for batch in batches:
-            receipts = [_land_file(objects, root, **file) for file in batch.to_pylist()]
+            receipts = [_land_file(objects, root, verify, **file) for file in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(receipts, receipt_schema)
 
     return materialize(files.mapInArrow(copy, RECEIPT), "receipts")
@@ -120,6 +130,7 @@ def _land(files: DataFrame, bronze_root: str) -> DataFrame:
 def _land_file(
     objects: ObjectStore,
     root: str,
+    verify: bool,
     file_name: str,
     url: str | None = None,
     body: bytes | None = None,
@@ -127,5 +138,5 @@ def _land_file(
     key = join(RAW, file_name)
     with objects.open(url) if url else io.BytesIO(body or b"") as content:
         objects.put(join(root, key), content)
-    size, sha256 = objects.describe(join(root, key))
+    size, sha256 = objects.describe(join(root, key)) if verify else (None, None)
     return {"file_name": file_name, "object_key": key, "size_bytes": size, "sha256": sha256}

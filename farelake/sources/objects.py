@@ -8,6 +8,7 @@ import re
 import shutil
 import urllib.request
 import uuid
+from collections.abc import Mapping
 from functools import cache
 from typing import BinaryIO
 
@@ -17,8 +18,11 @@ _CHUNK_BYTES = 8 * 1024 * 1024
 _HTTP_TIMEOUT_SECONDS = 120
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(//(?P<authority>[^/]*))?(?P<path>/.*)?", re.S)
 
-# Hadoop's names for file systems that Arrow knows under another one.
-_ARROW_SCHEMES = {"s3a": "s3"}
+# The Hadoop settings that say where an S3 store is and how to sign in, for all buckets or for one.
+S3_SETTINGS = (
+    r"^fs\.s3a\.(bucket\..+\.)?(endpoint(\.region)?|access\.key|secret\.key|session\.token"
+    r"|path\.style\.access|connection\.ssl\.enabled)$"
+)
 
 
 def is_web_address(location: str) -> bool:
@@ -27,10 +31,14 @@ def is_web_address(location: str) -> bool:
 
 
 class ObjectStore:
-    """Reads and writes files by their fully qualified names, connecting once per file system."""
+    """Reads and writes files by their fully qualified names, connecting once per file system.
 
-    def __init__(self) -> None:
-        self._connect = cache(fs.FileSystem.from_uri)
+    `settings` are the session's `S3_SETTINGS`, so that tasks reach the same store as Spark does.
+    """
+
+    def __init__(self, settings: Mapping[str, str] | None = None) -> None:
+        self._settings = settings or {}
+        self._connect = cache(self._file_system)
 
     def open(self, location: str) -> BinaryIO:
         """A stream of a file's or a web address's bytes. An HTTP error status raises."""
@@ -39,6 +47,11 @@ class ObjectStore:
         system, path = self._locate(location)
         return system.open_input_stream(path, compression=None)
 
+    def read(self, location: str) -> bytes:
+        """All bytes of a file."""
+        with self.open(location) as stored:
+            return stored.read()
+
     def put(self, location: str, content: BinaryIO) -> None:
         """Store a file, replacing an earlier one only once the new one is complete.
 
@@ -68,6 +81,24 @@ class ObjectStore:
         parts = _LOCATION.fullmatch(location)
         if parts is None:
             raise ValueError(f"not a fully qualified path: {location}")
-        scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-        system, bucket = self._connect(f"{scheme}://{parts['authority'] or ''}/")
+        system, bucket = self._connect(parts["scheme"], parts["authority"] or "")
         return system, bucket.rstrip("/") + (parts["path"] or "")
+
+    def _file_system(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+        def setting(name: str) -> str | None:
+            for_all = self._settings.get(f"fs.s3a.{name}")
+            return self._settings.get(f"fs.s3a.bucket.{authority}.{name}", for_all) or None
+
+        if scheme not in ("s3", "s3a"):
+            return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+        endpoint, region = setting("endpoint"), setting("endpoint.region")
+        system = fs.S3FileSystem(
+            access_key=setting("access.key"),
+            secret_key=setting("secret.key"),
+            session_token=setting("session.token"),
+            region=region if region or endpoint else fs.resolve_s3_region(authority),
+            endpoint_override=endpoint,
+            scheme="http" if setting("connection.ssl.enabled") == "false" else "https",
+            force_virtual_addressing=setting("path.style.access") != "true",
+        )
+        return system, authority

@@ -100,15 +100,14 @@ class Storage:
         tools.copy(*self._open(source), *self._open(target), False, True, self._settings)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file within one file system."""
+        """Rename a file or folder within one file system."""
         system, location = self._open(source)
         if not system.rename(location, self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set a file's modification time, where the storage has a settable one."""
-        system, location = self._open(path)
-        system.setTimes(location, epoch_millis, -1)
+    def settings(self, pattern: str) -> dict[str, str]:
+        """The Hadoop settings whose names match a regular expression."""
+        return dict(self._settings.getValByRegex(pattern))
 
     def _open(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
@@ -123,9 +122,9 @@ class OwnFolder:
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"
         self.path = join(parent, self.name)
 
-    def discard(self) -> None:
-        """Remove the folder and what this run has put into it."""
-        system, location = self._storage._open(self.path)
+    def discard(self, *inside: str) -> None:
+        """Remove what this run has put into the folder: all of it, or one folder `inside` it."""
+        system, location = self._storage._open(join(self.path, *inside))
         system.delete(location, True)
 
     def __enter__(self) -> str:

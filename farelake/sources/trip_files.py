@@ -1,8 +1,9 @@
 """Checking and loading many small Parquet trip files whose schemas drift.
 
 Spark's reader takes one schema for all files, ignores case in names, and can only fail on a bad
-file or silently keep part of it. So each file is a row here, with its bytes in `body`, and tasks
-open the files with Arrow and accept or skip each one whole.
+file or silently keep part of it. So each file is a row here, with its bytes in `body` or its
+address in `location`, and tasks decode the files with Arrow, a batch of rows at a time, and accept
+or skip each one whole. Running out of memory or failing to fetch a file fails the task instead.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
 from farelake.operators.silver import without_nan
 from farelake.schemas import REQUIRED_TRIP_COLUMNS, TRIPS, struct, subset
+from farelake.sources.objects import S3_SETTINGS, ObjectStore
 from farelake.sources.scratch import read_like
-from farelake.sources.storage import literal
+from farelake.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
 
@@ -47,15 +49,7 @@ class LoadedFiles(NamedTuple):
 class _Inspection(NamedTuple):
     verdict: str
     problem_columns: str | None = None
-    table: pa.Table | None = None
-
-
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `body` of every `.parquet` file in a folder that is not empty."""
-    files = spark.read.format("binaryFile").load(literal(folder), pathGlobFilter="*.parquet")
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("body")
-    )
+    row_count: int | None = None
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -70,7 +64,7 @@ def check_files(files: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             verdicts = pa.RecordBatch.from_pylist(
-                [_verdict(_inspect(body.as_buffer())) for body in batch["body"]], verdict_schema
+                [_inspect(body.as_buffer())._asdict() for body in batch["body"]], verdict_schema
             )
             columns = [*batch.select(labels.names).columns, *verdicts.columns]
             yield pa.RecordBatch.from_arrays(columns, [*labels.names, *VERDICT.names])
@@ -81,17 +75,21 @@ def check_files(files: DataFrame) -> DataFrame:
 def load_files(files: DataFrame, root: str) -> LoadedFiles:
     """Store the rows of all files that pass the check as one table, with their `file_name`.
 
-    Every file is opened once: the same write puts the table into `outcome=loaded` under `root`
+    Every file is fetched once: the same write puts the table into `outcome=loaded` under `root`
     and a row with the reason for each other file into `outcome=skipped`.
     """
+    source = "body" if "body" in files.columns else "location"
+    settings = Storage(files.sparkSession).settings(S3_SETTINGS)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        objects = ObjectStore(settings)
         for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"], strict=True):
-                yield from _unpacked(name, _inspect(body.as_buffer())).to_batches()
+            for name, file in zip(batch["file_name"].to_pylist(), batch[source], strict=True):
+                body = file.as_buffer() if source == "body" else objects.read(file.as_py())
+                yield from _unpacked(name, body)
 
     is_skipped, tally = F.col("outcome") == "skipped", Observation()
-    rows = without_nan(files.select("file_name", "body").mapInArrow(unpack, _UNPACKED))
+    rows = without_nan(files.select("file_name", source).mapInArrow(unpack, _UNPACKED))
     counted = rows.observe(tally, F.count_if(is_skipped).alias("skipped"))
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("outcome").parquet(root)
@@ -104,57 +102,67 @@ def load_files(files: DataFrame, root: str) -> LoadedFiles:
     )
 
 
-def _inspect(body: pa.Buffer | None) -> _Inspection:
+def _open(body: pa.Buffer | bytes | None) -> pq.ParquetFile:
+    return pq.ParquetFile(pa.BufferReader(body or b""))
+
+
+def _inspect(body: pa.Buffer | bytes | None) -> _Inspection:
     """Decode a whole file, since a sound footer says nothing about the pages before it."""
     try:
-        table = pq.ParquetFile(pa.BufferReader(body or b"")).read(use_threads=False)
+        file = _open(body)
+        schema, rows = file.schema_arrow, sum(map(len, file.iter_batches(use_threads=False)))
+    except MemoryError:
+        raise
     except (pa.ArrowException, OSError, UnicodeDecodeError):
         return _Inspection("unreadable")
-    missing = set(_REQUIRED.names) - set(table.column_names)
+    if rows != file.metadata.num_rows:
+        return _Inspection("unreadable")
+    missing = set(_REQUIRED.names) - set(schema.names)
     if missing:
-        return _Inspection("missing_columns", ",".join(sorted(missing)), table)
-    mistyped = [wanted.name for wanted in _REQUIRED if _usable_column(table, wanted) is None]
+        return _Inspection("missing_columns", ",".join(sorted(missing)), rows)
+    mistyped = [wanted.name for wanted in _REQUIRED if _usable_place(schema, wanted) is None]
     if mistyped:
-        return _Inspection("wrong_types", ",".join(sorted(mistyped)), table)
-    return _Inspection(OK, None, table)
-
-
-def _verdict(found: _Inspection) -> dict:
-    rows = None if found.table is None else found.table.num_rows
-    return {"verdict": found.verdict, "problem_columns": found.problem_columns, "row_count": rows}
+        return _Inspection("wrong_types", ",".join(sorted(mistyped)), rows)
+    return _Inspection(OK, None, rows)
 
 
-def _usable_column(table: pa.Table, wanted: pa.Field) -> pa.ChunkedArray | None:
-    """The column of the wanted name, if the file has it in a type that widens to the wanted one."""
-    places = table.schema.get_all_field_indices(wanted.name)
+def _usable_place(schema: pa.Schema, wanted: pa.Field) -> int | None:
+    """Where a file has the wanted column, if it has it in a type that widens to the wanted one."""
+    places = schema.get_all_field_indices(wanted.name)
     if not places:
         return None
-    column = table.column(places[0])
+    found = schema.field(places[0]).type
     if pa.types.is_timestamp(wanted.type):
-        fits = pa.types.is_timestamp(column.type)
+        fits = pa.types.is_timestamp(found)
     else:
-        both_floating = pa.types.is_floating(wanted.type) and pa.types.is_floating(column.type)
-        fits = both_floating or pa.types.is_integer(column.type)
-    return column if fits else None
+        both_floating = pa.types.is_floating(wanted.type) and pa.types.is_floating(found)
+        fits = both_floating or pa.types.is_integer(found)
+    return places[0] if fits else None
 
 
-def _unpacked(file_name: str, found: _Inspection) -> pa.Table:
+def _unpacked(file_name: str, body: pa.Buffer | bytes | None) -> Iterator[pa.RecordBatch]:
     """A good file's rows in the common types, or one row that says why the file is skipped."""
+
+    def labelled(columns: list[pa.Array], *labels: str | None) -> pa.RecordBatch:
+        repeated = [pa.repeat(pa.scalar(label, pa.string()), len(columns[0])) for label in labels]
+        return pa.record_batch([*repeated, *columns], _UNPACKED.names)
+
+    found = _inspect(body)
     if found.verdict == OK:
-        labels = (file_name, "loaded", None)
-        columns = [_widened(found.table, wanted) for wanted in _LOADED]
+        for rows in _open(body).iter_batches(use_threads=False):
+            columns = [_widened(rows, wanted) for wanted in _LOADED]
+            yield labelled(columns, file_name, "loaded", None)
     else:
         reason = ": ".join(filter(None, (found.verdict, found.problem_columns)))
-        labels = (file_name, "skipped", reason)
         columns = [pa.nulls(1, wanted.type) for wanted in _LOADED]
-    repeated = [pa.repeat(pa.scalar(label, pa.string()), len(columns[0])) for label in labels]
-    return pa.table([*repeated, *columns], _UNPACKED.names)
+        yield labelled(columns, file_name, "skipped", reason)
 
 
-def _widened(table: pa.Table, wanted: pa.Field) -> pa.Array | pa.ChunkedArray:
-    column = _usable_column(table, wanted)
-    if column is None:
-        return pa.nulls(table.num_rows, wanted.type)
+def _widened(rows: pa.RecordBatch, wanted: pa.Field) -> pa.Array:
+    place = _usable_place(rows.schema, wanted)
+    if place is None:
+        return pa.nulls(len(rows), wanted.type)
+    column = rows.column(place)
     if pa.types.is_timestamp(column.type) and column.type.tz:
         column = pc.local_timestamp(column)
     return column if column.type == wanted.type else column.cast(wanted.type, safe=False)

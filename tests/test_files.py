@@ -8,6 +8,7 @@ import hashlib
 import io
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,27 +18,36 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import equivalent_sql
 from farelake.plans.editions import with_edition_zones
-from farelake.plans.ingest import downloads_to_gold, read_trip_files, validate_trip_files
-from farelake.plans.layers import gold_hourly_summary
+from farelake.plans.ingest import (
+    LOADED_FILES,
+    downloads_to_gold,
+    read_trip_files,
+    validate_trip_files,
+)
+from farelake.plans.layers import full_refresh, gold_hourly_summary
 from farelake.schemas import PICKUP_AT, SchemaError
+from farelake.session import overridden
+from farelake.sources import trip_files
 from farelake.sources.csv_files import read_csv, read_csv_cells, write_csv_file
 from farelake.sources.landing import FAILED_DOWNLOADS, land_downloads
-from farelake.sources.objects import ObjectStore
-from farelake.sources.trip_files import LOADED_COLUMNS, load_files, read_landed_files
+from farelake.sources.objects import S3_SETTINGS, ObjectStore
+from farelake.sources.storage import Storage
+from farelake.sources.trip_files import LOADED_COLUMNS
 from farelake.sources.zone_files import read_edition_files, read_zone_file, write_edition_files
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.records import NAN, arrow_table, download, frame, parquet_bytes, trip, write_tables
+from tests.records import NAN, arrow_table, download, frame, parquet_bytes, trip, write_tables, zone
 
 HEADER = "LocationID,Borough,Zone,service_zone"
 
 
 def test_csv_cells_agree_with_the_standard_library(spark, tmp_path):
     rng = random.Random(3)
-    pieces = ("a", "é", " ", ",", '"', "\\", "#", "\n", "\r\n")
+    pieces = ("a", "é", " ", ",", '"', "\\", "#", "\n", "\r\n", "\r")
     records = [
         ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randint(1, 5))]
         for _ in range(400)
     ]
+    records += [["x", "y", "z"], ["a", "b", "c\r"]]
     path = tmp_path / "cells.csv"
     with path.open("w", newline="", encoding="utf-8-sig") as file:
         for record in [[], ["x", "y", "z"], *records[:9], [], [], *records[9:]]:
@@ -181,19 +191,59 @@ def test_each_file_gets_its_verdict_and_only_good_ones_load(spark, tmp_path):
     assert_same_rows(read_trip_files(spark, data_dir), loaded * 2)
 
 
-def test_landed_files_load_and_skipped_ones_are_listed(spark, tmp_path):
+def test_every_landed_file_is_loaded_or_listed_whatever_its_name(spark, tmp_path, lake):
     files = drifting_files()
-    for name in ("whole", "mistyped", "cut off"):
-        (tmp_path / f"{name}.parquet").write_bytes(files[name][0])
-    loaded = load_files(read_landed_files(spark, str(tmp_path)), str(tmp_path / "_table"))
-    assert_same_rows(loaded.trips.select("file_name"), [("whole.parquet",)] * 2)
-    assert_same_rows(
-        loaded.skipped,
-        [
-            ("mistyped.parquet", "wrong_types: VendorID,fare_amount"),
-            ("cut off.parquet", "unreadable"),
-        ],
+    good = ("a.parquet", "B.PARQUET", "_c", ".d", "2023/e.parq", "f [1]+%20")
+    bodies = dict.fromkeys(good, files["whole"][0])
+    bodies |= {name: files[name][0] for name in ("mistyped", "cut off", "empty")}
+    downloads = [download(number, *file) for number, file in enumerate(bodies.items())]
+    summary = downloads_to_gold(spark, write_tables(tmp_path, source_files=downloads), lake)
+    assert rows_of(summary) == [(10, 2 * len(good), 10, 10)]
+    skipped = spark.read.parquet(f"{lake.bronze}/{LOADED_FILES}/outcome=skipped")
+    assert dict(rows_of(skipped.select("file_name", "reason"))) == {
+        "mistyped": "wrong_types: VendorID,fare_amount",
+        "cut off": "unreadable",
+        "empty": "unreadable",
+    }
+
+
+def test_running_out_of_memory_does_not_make_a_file_unreadable(monkeypatch):
+    monkeypatch.setattr(pq.ParquetFile, "iter_batches", Mock(side_effect=pa.ArrowMemoryError))
+    with pytest.raises(MemoryError):
+        trip_files._inspect(drifting_files()["whole"][0])
+
+
+def test_a_refresh_keeps_a_carriage_return_in_a_borough(spark, tmp_path):
+    zones = [zone(1, "A\r", "x", "Core\r"), zone(2, "A", "y")]
+    data_dir = write_tables(tmp_path, trips=[trip(), trip(route=(2, 2))], zones=zones)
+    pairs = full_refresh(spark, data_dir).where("summary = 'borough_summary'")
+    assert_same_rows(pairs.select("group_a", "group_b"), [("A\r", "A"), ("A", "A")])
+
+
+def test_tasks_reach_the_store_that_the_session_is_set_up_for(spark, monkeypatch):
+    # The address and the credentials are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "store.example.invalid:9000",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.access.key": "anyone",
+        "fs.s3a.secret.key": "made-up",
+        "fs.s3a.bucket.bronze.access.key": "ingestion",
+    }
+    with overridden(spark, settings):
+        objects = ObjectStore(Storage(spark).settings(S3_SETTINGS))
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", stand_in := Mock())
+    objects.open("s3a://bronze/raw/a b")
+    stand_in.assert_called_once_with(
+        access_key="ingestion",
+        secret_key="made-up",
+        session_token=None,
+        region=None,
+        endpoint_override="store.example.invalid:9000",
+        scheme="http",
+        force_virtual_addressing=False,
     )
+    stand_in().open_input_stream.assert_called_once_with("bronze/raw/a b", compression=None)
 
 
 def test_loaded_fares_equal_those_in_the_downloads(spark, sample_dir):
