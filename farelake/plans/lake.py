@@ -7,6 +7,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType
 
 from farelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from farelake.operators.silver import to_silver
@@ -66,7 +67,12 @@ def build_silver(
 
     A missing required column raises `SchemaError` before anything is written.
     """
-    silver = to_silver(spread_if_small(trips), lookup, rules)
+    spread = spread_if_small(trips)
+    silver = to_silver(spread, lookup, rules)
+    if spread is not trips:
+        # Shuffled rows arrive in any order, but the same input has to give the same files.
+        plain = [field.name for field in silver.schema if isinstance(field.dataType, AtomicType)]
+        silver = silver.sortWithinPartitions(*map("`{}`".format, plain))
     _, measured = store_measured(silver, lake.processed())
     logger.info("silver has %d rows in %s", measured["rows"], lake.processed())
     return measured["rows"]

@@ -17,9 +17,10 @@ from farelake.analytics.pooling import count_shareable
 from farelake.analytics.speeds import clipped_route_speeds, sigma_clip
 from farelake.operators.ranks import exact_percentiles, nearest_rank, values_at_ranks
 from farelake.operators.running import with_previous_max, with_running_sum, with_trailing_sum
-from farelake.operators.sampling import draw, draw_wide
+from farelake.operators.sampling import draw, draw_stored
 from farelake.schemas import MILES, PASSENGERS, PICKUP_AT, PICKUP_ID
 from farelake.session import overridden
+from farelake.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.records import at, frame, trip
 
@@ -85,12 +86,26 @@ def test_order_statistics_do_not_depend_on_the_band_width(skewed, band_width):
 
 def test_a_draw_depends_on_the_seed_but_not_on_the_layout(skewed):
     rows = skewed.select("key", F.nullif("value", F.lit(7)))
-    drawn = Counter(rows_of(draw_wide(rows, 100, seed=1)))
-    assert drawn.total() == 100
-    assert drawn <= Counter(rows_of(rows))
-    assert Counter(rows_of(draw_wide(rows.repartition(5), 100, seed=1))) == drawn
-    assert Counter(rows_of(draw_wide(rows, 100, seed=2))) != drawn
-    assert Counter(rows_of(draw_wide(rows, 900, seed=1))) == Counter(rows_of(rows))
+
+    def drawn(source: DataFrame, size: int, seed: int) -> Counter:
+        return Counter(rows_of(draw(source.toDF("key", "value"), size, seed).drop("ticket")))
+
+    first = drawn(rows, 100, seed=1)
+    assert first.total() == 100
+    assert first <= Counter(rows_of(rows))
+    assert drawn(rows.repartition(5), 100, seed=1) == first
+    assert drawn(rows, 100, seed=2) != first
+    assert drawn(rows, 900, seed=1) == Counter(rows_of(rows))
+
+
+def test_stored_copies_have_their_own_chances_and_a_rewrite_draws_alike(spark):
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr("id % 2 * id AS value")
+    first, again, other = (
+        Counter(rows_of(draw_stored(materialize(rows, "rows"), 1000, seed, 20_000)))
+        for seed in (1, 1, 2)
+    )
+    assert first == again != other and first.total() == 1000
+    assert 440 < first.pop((0,)) < 560 and set(first.values()) == {1}
 
 
 def test_copies_of_a_row_are_drawn_as_often_as_distinct_rows(spark):

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from farelake.estimates.samples import stratified_trip_sample
+from farelake.operators import sizing
 from farelake.operators.messages import accepted
+from farelake.operators.sampling import draw_stored
 from farelake.operators.sizing import broadcast_if_small
 from farelake.operators.summaries import hourly_summary
 from farelake.quality.repeats import latest_records
@@ -68,3 +70,14 @@ def test_copies_collapse_before_they_are_shuffled(spark, sample_dir):
 def test_a_stratum_is_cut_to_size_before_it_is_shuffled(spark, sample_dir):
     steps = operators(stratified_trip_sample(spark, sample_dir))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
+
+
+def test_a_side_of_few_bytes_but_many_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_ROWS", 200_000)
+    assert sizing.is_small(spark.range(200_000)) and not sizing.is_small(spark.range(200_001))
+
+
+def test_a_stored_table_is_sampled_in_one_scan_without_an_exchange(spark, awkward_dir):
+    trips = spark.read.parquet(f"{awkward_dir}/trips.parquet")
+    steps = operators(draw_stored(trips, 100, 42, trips.count()))
+    assert steps.count("Scan") == 1 and "TakeOrderedAndProject" in steps and "Exchange" not in steps
