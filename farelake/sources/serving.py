@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from farelake.sources.versioned import Version, VersionedTable
 
-_BATCH = "_batch"
+# Holds the number of the version that wrote a row.
+_STAMP = "_batch"
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -30,37 +31,59 @@ class ServingTable:
     def create(self, schema: StructType, keys: Sequence[str]) -> None:
         """Start the table empty, unless it exists already."""
         if not self._table.exists():
-            stored = StructType([*schema, StructField(_BATCH, LongType())])
+            stored = StructType([*schema, StructField(_STAMP, LongType())])
             self._table.create(stored, keys=list(keys), batch=_BEFORE_FIRST_BATCH, layers=0)
 
     def create_from(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Start the table with rows whose keys are unique, unless it exists already."""
         if not self._table.exists():
-            stamped = _stamped(rows, _BEFORE_FIRST_BATCH)
+            stamped = _stamped(rows, 0)
             self._table.commit(stamped, keys=list(keys), batch=_BEFORE_FIRST_BATCH, layers=1)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolved(self._table.version()).drop(_BATCH)
+        return self._resolved(self._table.version()).drop(_STAMP)
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows that a batch has to build on, whether it is new or replayed."""
-        return self._resolved(self._version_before(batch_id)).drop(_BATCH)
+        return self._resolved(self._version_before(batch_id)).drop(_STAMP)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace the rows of `changes`, one per key, and return them as stored."""
-        base = self._version_before(batch_id)
-        if base.note["layers"] >= self._max_layers:
-            base = self._folded(base)
-        version = self._table.commit(
-            _stamped(changes, batch_id).select(*base.schema.names),
-            keep=base.parts,
-            keys=base.note["keys"],
-            batch=batch_id,
-            layers=base.note["layers"] + 1,
-            base=base.number,
-        )
-        return self._table.read_parts(version.parts[-1:], version.schema).drop(_BATCH)
+        base = self._folded(self._version_before(batch_id))
+        return self._add_layer(changes, base, batch=batch_id, base=base.number)
+
+    def amend(self, changes: DataFrame, label: str) -> DataFrame:
+        """Like `upsert`, while the stream is stopped. The batch before cannot be replayed after it.
+
+        `label` is committed with the rows, so that a job can tell whether its change took effect.
+        """
+        return self._add_layer(changes, self._folded(self._table.version()), amendment=label)
+
+    def last_amendment(self) -> str | None:
+        """The label of the latest amendment."""
+        return self._table.version().note.get("amendment")
+
+    def last_batch(self) -> int:
+        """The number of the latest batch."""
+        return self._table.version().note["batch"]
+
+    def is_final(self, batch_id: int) -> bool:
+        """Whether a batch has been applied and built on, so that a replay of it must be skipped."""
+        note = self._table.version().note
+        return note["batch"] == batch_id and "base" not in note
+
+    def unused_folders(self) -> list[str]:
+        """The folders that neither the current rows nor a replay of the last batch need."""
+        latest = self._table.version()
+        oldest_needed = latest.note.get("base", latest.number)
+        return self._table.unused_folders(keep_versions=1 + latest.number - oldest_needed)
+
+    def _add_layer(self, changes: DataFrame, onto: Version, **news: object) -> DataFrame:
+        note = _lasting(onto) | {"layers": onto.note["layers"] + 1} | news
+        stamped = _stamped(changes, onto.number + 1).select(*onto.schema.names)
+        version = self._table.commit(stamped, keep=onto.parts, **note)
+        return self._table.read_parts(version.parts[-1:], version.schema).drop(_STAMP)
 
     def _version_before(self, batch_id: int) -> Version:
         latest = self._table.version()
@@ -78,17 +101,22 @@ class ServingTable:
         rows, keys = self._table.read(version), version.note["keys"]
         if version.note["layers"] <= 1:
             return rows
-        newest = [F.max_by(name, _BATCH).alias(name) for name in rows.columns if name not in keys]
+        newest = [F.max_by(name, _STAMP).alias(name) for name in rows.columns if name not in keys]
         return rows.groupBy(*keys).agg(*newest).select(*rows.columns)
 
     def _folded(self, layered: Version) -> Version:
-        """Fold the layers into one. Their files stay until the next fold, for slow readers."""
-        note = {**layered.note, "layers": 1}
-        note.pop("base", None)
-        folded = self._table.commit(self._resolved(layered), **note)
+        """Fold too many layers into one. Their files stay until the next fold, for slow readers."""
+        if layered.note["layers"] < self._max_layers:
+            return layered
+        folded = self._table.commit(self._resolved(layered), **_lasting(layered) | {"layers": 1})
         self._table.expire_before(layered)
         return folded
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+def _lasting(version: Version) -> dict:
+    """What a version's note passes on. `base` is only for replaying that version's own batch."""
+    return {name: value for name, value in version.note.items() if name != "base"}
+
+
+def _stamped(rows: DataFrame, stamp: int) -> DataFrame:
+    return rows.withColumn(_STAMP, F.lit(stamp).cast("long"))

@@ -8,10 +8,10 @@ readable. A change carries over whatever it does not touch. There is one writer
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,7 @@ class VersionedTable:
         self._spark = spark
         self._storage = Storage(spark)
         self._written: dict[int, OwnFolder] = {}
+        self._known: dict[int, str] = {}
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -79,22 +80,57 @@ class VersionedTable:
         number, folder = self._next_folder()
         return self._publish(Version(number, schema, (), note), folder)
 
-    def commit(self, rows: DataFrame, keep: Sequence[str] = (), **note: object) -> Version:
-        """Commit a version made of the existing parts in `keep` and, last, a folder of `rows`."""
+    def commit(
+        self,
+        rows: DataFrame,
+        keep: Sequence[str] = (),
+        folders: Mapping[str, Column] | None = None,
+        **note: object,
+    ) -> Version:
+        """Commit a version made of the existing parts in `keep` and, last, a folder of `rows`.
+
+        `folders` names values to file the rows under. Each outermost folder is then a part.
+        """
         number, folder = self._next_folder()
-        rows.write.parquet(folder.path)
-        return self._publish(Version(number, rows.schema, (*keep, folder.name), note), folder)
+        rows.withColumns(folders or {}).write.partitionBy(*folders or ()).parquet(folder.path)
+        parts = [folder.name]
+        if folders:
+            inside = self._storage.matching(folder.path, "*=*")
+            parts = [join(folder.name, base_name(path)) for path in inside]
+        return self._publish(Version(number, rows.schema, (*keep, *parts), note), folder)
 
     def expire_before(self, oldest: Version) -> None:
-        """Remove the versions that this object wrote and that `oldest` no longer draws on."""
+        """Remove the versions and folders that this object wrote and `oldest` does not draw on."""
         in_use = {part.partition("/")[0] for part in oldest.parts}
         for number, folder in list(self._written.items()):
             if number < oldest.number and folder.name not in in_use:
                 self._written.pop(number).discard()
+            elif number < oldest.number:
+                for name in map(base_name, self._storage.matching(folder.path, "*=*")):
+                    if join(folder.name, name) not in oldest.parts:
+                        folder.discard(name)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that the newest versions do not need, for whoever looks after the storage.
+
+        What an earlier run wrote is never removed here, since its readers are unknown.
+        """
+        newest = sorted(self._manifests())[-keep_versions:]
+        in_use = {part.partition("/")[0] for n in newest for part in self.version(n).parts}
+        folders = self._storage.matching(self.root, "[0-9]*") if newest else []
+        older = (path for path in folders if _number(path) < newest[0])
+        return [path for path in older if base_name(path) not in in_use]
 
     def _manifests(self) -> dict[int, str]:
-        paths = self._storage.matching(self.root, f"[0-9]*/{_MANIFEST}")
-        return {int(base_name(path.removesuffix(_MANIFEST)).split("-")[0]): path for path in paths}
+        """All versions are listed once; after that only the next number is looked for."""
+        if self._known and not self._storage.exists(self._known[max(self._known)]):
+            self._known = {}
+        while True:
+            start = f"{max(self._known) + 1:010d}" if self._known else "[0-9]"
+            paths = self._storage.matching(self.root, f"{start}*/{_MANIFEST}")
+            if not paths:
+                return self._known
+            self._known |= {_number(path.removesuffix(_MANIFEST)): path for path in paths}
 
     def _next_folder(self) -> tuple[int, OwnFolder]:
         number = max(self._manifests(), default=-1) + 1
@@ -109,3 +145,7 @@ class VersionedTable:
         self._storage.create_text(join(folder.path, _MANIFEST), json.dumps(content))
         self._written[version.number] = folder
         return version
+
+
+def _number(folder: str) -> int:
+    return int(base_name(folder).partition("-")[0])

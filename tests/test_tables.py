@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -81,3 +82,15 @@ def test_layers_are_folded_and_old_files_expire(spark, tmp_path):
     assert len(table.read().inputFiles()) == 2
     assert len(list(tmp_path.iterdir())) == 7
     assert from_an_earlier_run.exists()
+
+
+def test_what_earlier_runs_left_behind_is_listed_and_not_needed(spark, tmp_path):
+    ServingTable(spark, str(tmp_path)).create_from(pairs(spark, first=0), ["key"])
+    for batch in range(6):
+        table = ServingTable(spark, str(tmp_path), max_layers=2)
+        table.upsert(pairs(spark, latest=batch), batch)
+    for folder in table.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(list(tmp_path.iterdir())) == 2
+    assert_same_rows(table.read(), [("first", 0), ("latest", 5)])
+    assert_same_rows(table.read_before(5), [("first", 0), ("latest", 4)])
