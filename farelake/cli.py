@@ -11,8 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from farelake.catalog import all_jobs
+from farelake.operators.sizing import MEGABYTE
 from farelake.operators.summaries import SUMMARIES
 from farelake.plans.backfill import MONTHLY_TABLE, MonthlySilver, delivery_months
+from farelake.plans.compaction import DailySilver
 from farelake.plans.lake import Lake, publish_summary, read_silver, refresh
 from farelake.schemas import REVISIONS, TRIPS, SchemaError
 from farelake.session import local_session, open_session
@@ -48,6 +50,7 @@ CONSUMERS = {
     "leaderboard": serve_leaderboard,
     "sliding-demand": views.serve_sliding_demand,
 }
+ORDERED_CONSUMERS = ("deduplicated-totals", "fare-alerts")
 
 
 class CommandError(Exception):
@@ -114,9 +117,22 @@ def _publish_arrivals(spark: SparkSession, options: argparse.Namespace) -> None:
 def _count_fares(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consume a topic and keep each vendor's running fare total."""
     counters = FareCounters(spark, _home(options), options.redis and redis_sink(options.redis))
+    if options.counters:
+        counters.start_from(spark.read.parquet(options.counters))
     await_all(counters.consume(options.topic.subscribe(spark)))
 
 
+def _redrive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair the messages that count-fares has quarantined, while it is stopped, and count them."""
+    mirror = options.redis and redis_sink(options.redis)
+    FareCounters(spark, StreamHome(options.home), mirror).redrive().groupBy("status").count().show()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a silver table that is loaded day by day."""
+    DailySilver(spark, options.table).compact(options.megabytes * MEGABYTE)
+
+
 def _end_to_end(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the lake, publish all of silver (again, on a rerun) and count the fares."""
     _refresh(spark, options)
@@ -125,7 +141,8 @@ def _end_to_end(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consume a topic into one of the live views."""
-    await_all(CONSUMERS[options.view](options.topic.subscribe(spark), _home(options)))
+    messages = options.topic.subscribe(spark, in_order=options.view in ORDERED_CONSUMERS)
+    await_all(CONSUMERS[options.view](messages, _home(options)))
 
 
 def _borough_flows(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -151,6 +168,12 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     StreamHome(options.home).served(spark).read().show(truncate=False)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that earlier runs left in a served table and that it no longer needs."""
+    for folder in StreamHome(options.home).served(spark).unused_folders():
+        print(folder)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named job on a data folder, and store or show its result."""
     function, settings = all_jobs()[options.job], dict(options.set)
@@ -211,7 +234,10 @@ def _parser() -> argparse.ArgumentParser:
         "--topic": {"required": True, "type": open_topic, "help": "folder or kafka://host/name"},
         "--home": {"required": True, "help": "folder for the stream's checkpoint and table"},
         "--every": {"help": "keep running, at an interval such as '30 seconds'"},
-        "--redis": {"help": "also set the totals at this redis:// address"},
+        "--redis": {"help": "add onto the totals at this redis:// address, and keep them current"},
+        "--counters": {"help": "Parquet table of counter_key and counter_value to start from"},
+        "--table": {"required": True, "help": "folder of the table"},
+        "--megabytes": {"type": int, "default": 128, "help": "size of a file to aim for"},
         "--month": {"type": _month, "help": "delivery month to load or reload, as YYYY-MM"},
         "--size": {"type": int, "default": feed.SAMPLE_SIZE, "help": "rows to draw"},
         "--seed": {"type": int, "default": feed.SAMPLE_SEED, "help": "seed of the draw"},
@@ -227,13 +253,16 @@ def _parser() -> argparse.ArgumentParser:
         "backfill": (_backfill, ("--data", "--month", *lake)),
         "publish-sample": (_publish_sample, ("--topic", "--size", "--seed", "--wait", *lake)),
         "publish-arrivals": (_publish_arrivals, ("--topic", "--folder", "--wait", *stream, *lake)),
-        "count-fares": (_count_fares, ("--topic", "--redis", *stream)),
+        "count-fares": (_count_fares, ("--topic", "--redis", "--counters", *stream)),
+        "redrive": (_redrive, ("--home", "--redis")),
+        "compact": (_compact, ("--table", "--megabytes")),
         "end-to-end": (_end_to_end, ("--trips", "--zones", "--topic", *stream, *lake)),
         "consume": (_consume, ("view", "--topic", *stream)),
         "borough-flows": (_borough_flows, ("--topic", "--zones", *stream)),
         "adjustments": (_adjustments, ("--topic", "--revisions", *stream)),
         "follow-trips": (_follow_trips, ("--trips", "--zones", *stream)),
         "show": (_show, ("--home",)),
+        "unused": (_unused, ("--home",)),
         "run": (_run, ("job", "--data", "--out", "--lake", "--set", "--strict")),
     }
 

@@ -14,11 +14,19 @@ _ANY_AGE = "36500d"
 
 
 def watch_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    *,
+    in_order: bool = False,
+    nested: bool = False,
 ) -> DataFrame:
     """Stream the files of a folder as they arrive, oldest first. A single file works too.
 
-    A batch takes at most `files_per_batch` files, by default a few for each core. Files are
+    A batch takes at most `files_per_batch` files, by default a few for each core. File times can
+    tie, so a consumer that needs the rows `in_order` gets all files that have arrived in each
+    batch, and sorts them itself. `nested` also reads subfolders, whatever their names. Files are
     known by their path, so the folder should only ever be added to.
     """
     pattern = literal(path)
@@ -26,6 +34,8 @@ def watch_parquet(
         # The file source takes a folder or a pattern; braces make a pattern of one name.
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
-    limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=limit, maxFileAge=_ANY_AGE)
-    return reader.parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    if not in_order:
+        limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxFilesPerTrigger", limit)
+    return reader.parquet(pattern, recursiveFileLookup=nested)

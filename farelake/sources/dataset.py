@@ -8,11 +8,10 @@ from farelake import schemas
 from farelake.functions.trips import has_route
 from farelake.operators.cleaning import clean
 from farelake.operators.silver import to_silver
-from farelake.operators.sizing import MEGABYTE, estimated_bytes, spread_if_small
+from farelake.operators.sizing import spread_if_small
 from farelake.operators.zones import to_lookup
 from farelake.sources.arrivals import watch_parquet
 from farelake.sources.storage import Storage, join, literal
-from farelake.sources.topics import FolderTopic
 
 TABLES = {
     "trips": schemas.TRIPS,
@@ -25,9 +24,6 @@ TABLES = {
     "fare_counters": schemas.COUNTERS,
 }
 
-# The size of the files in which a recorded topic is replayed.
-_SEGMENT_BYTES = 128 * MEGABYTE
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the data folder is stored."""
@@ -40,9 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return schemas.conform(stored, TABLES[name], f"the table {name}")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table in place as a stream of its files, in no particular order."""
-    return watch_parquet(spark, table_path(data_dir, name), TABLES[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
+) -> DataFrame:
+    """Read a table in place as a stream of its files; `in_order` is that of `watch_parquet`."""
+    return watch_parquet(spark, table_path(data_dir, name), TABLES[name], in_order=in_order)
 
 
 def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,18 +72,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "trip_events"))
 
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded topic as a stream, for consumers to which order does not matter."""
+def stream_messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    """The recorded topic as a stream. Its files may hold the offsets in any order."""
     size = Storage(spark).size(table_path(data_dir, "trip_events"))
-    return spread_if_small(stream_table(spark, data_dir, "trip_events"), size)
-
-
-def stream_messages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded topic as a stream in which each batch has higher offsets than the last.
-
-    The table's own files may hold offsets in any order, so they are replayed into a topic.
-    """
-    recorded, topic = read_table(spark, data_dir, "trip_events"), FolderTopic.in_scratch(spark)
-    by_size = estimated_bytes(recorded) // _SEGMENT_BYTES
-    topic.replay(recorded, max(by_size, spark.sparkContext.defaultParallelism))
-    return topic.subscribe(spark)
+    return spread_if_small(stream_table(spark, data_dir, "trip_events", in_order), size)

@@ -1,14 +1,17 @@
-"""Copying served totals to a key-value store such as Redis."""
+"""Keeping served totals in a key-value store such as Redis."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 class KeyValueClient(Protocol):
@@ -16,6 +19,10 @@ class KeyValueClient(Protocol):
 
     def mset(self, mapping: Mapping[str, str]) -> object: ...
 
+    def mget(self, keys: Sequence[bytes]) -> list[bytes | None]: ...
+
+    def scan_iter(self, match: str, count: int) -> Iterator[bytes]: ...
+
     def close(self) -> None: ...
 
 
@@ -29,17 +36,32 @@ class KeyValueSink:
     connect: Callable[[], KeyValueClient]
     keys_per_request: int = 1000
 
+    def read(self, spark: SparkSession, prefix: str) -> DataFrame:
+        """The `key` and `value` of every entry under a prefix, as text.
+
+        A store is scanned with one cursor, so one task streams the entries, a request at a time.
+        """
+        pattern = re.sub(r"[\\*?\[\]]", r"\\\g<0>", prefix) + "*"
+
+        def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(self.connect()) as client:
+                found = iter(client.scan_iter(match=pattern, count=self.keys_per_request))
+                while keys := list(islice(found, self.keys_per_request)):
+                    columns = [pa.array(part, pa.binary()) for part in (keys, client.mget(keys))]
+                    yield pa.record_batch(columns, ["key", "value"])
+
+        entries = spark.range(1, numPartitions=1).mapInArrow(scan, "key binary, value binary")
+        # A scan may return a key twice.
+        return entries.selectExpr("string(key)", "string(value)").dropDuplicates(["key"])
+
     def write(self, rows: DataFrame, key: str, value: str) -> None:
         """Set every row's `key` to its `value`, as text."""
         rows.select(key, value).foreachPartition(self._write_partition)
 
     def _write_partition(self, rows: Iterator[Row]) -> None:
-        client = self.connect()
-        try:
+        with closing(self.connect()) as client:
             while chunk := list(islice(rows, self.keys_per_request)):
                 client.mset({key: str(value) for key, value in chunk})
-        finally:
-            client.close()
 
 
 def redis_sink(url: str) -> KeyValueSink:

@@ -18,7 +18,7 @@ from farelake.functions.numbers import to_cents
 from farelake.operators.messages import accepted
 from farelake.operators.running import with_trailing_sum
 from farelake.schemas import PICKUP_ID, struct
-from farelake.sources.dataset import stream_messages_in_order
+from farelake.sources.dataset import stream_messages
 from farelake.sources.storage import Storage, join
 from farelake.streaming.runner import StreamHome
 
@@ -28,9 +28,10 @@ ALERTS = struct(
     fare_cents=LongType(),
     recent_mean_cents=DoubleType(),
 )
-_HISTORY = struct(
-    PULocationID=LongType(), fares=ArrayType(struct(msg_offset=LongType(), fare_cents=LongType()))
-)
+_HISTORY = struct(PULocationID=LongType(), fares=ArrayType(LongType()))
+
+# Remembered fares are given offsets from here on, so that they precede those of any new batch.
+_BEFORE_ALL_OFFSETS = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,22 @@ DEFAULT_RULE = AlertRule()
 def append_fare_alerts(
     messages: DataFrame, home: StreamHome, rule: AlertRule = DEFAULT_RULE
 ) -> StreamingQuery:
-    """Append alerts to the home's table. Messages must have offsets and arrive in their order."""
+    """Append alerts to the home's table. Messages count batch by batch, and in one by offset.
+
+    So a topic may have several partitions, whose offsets say nothing about each other.
+    """
     spark = messages.sparkSession
     Storage(spark).make_folder(home.output)
     history = home.child("history").served(spark)
     history.create(_HISTORY, [PICKUP_ID])
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        remembered = history.read_before(batch_id).select(PICKUP_ID, F.inline("fares"))
+        tails = history.read_before(batch_id).select(PICKUP_ID, F.posexplode("fares"))
+        remembered = tails.select(
+            PICKUP_ID,
+            (F.col("pos") + _BEFORE_ALL_OFFSETS).alias("msg_offset"),
+            F.col("col").alias("fare_cents"),
+        )
         fares = batch.withColumn("is_new", F.lit(True)).unionByName(
             remembered.withColumn("is_new", F.lit(False))
         )
@@ -85,7 +94,7 @@ def read_alerts(spark: SparkSession, home: StreamHome) -> DataFrame:
 def stream_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each fare above four times the mean of its pickup zone's last twenty."""
     home = StreamHome.in_scratch(spark, "fare-alerts")
-    append_fare_alerts(stream_messages_in_order(spark, data_dir), home).awaitTermination()
+    append_fare_alerts(stream_messages(spark, data_dir, in_order=True), home).awaitTermination()
     return read_alerts(spark, home)
 
 
@@ -103,14 +112,12 @@ def _alerts(fares: DataFrame, rule: AlertRule) -> DataFrame:
 def _latest_fares(fares: DataFrame, length: int) -> DataFrame:
     """The new tail of each zone that had a message. Tasks keep only their own top rows."""
     age = F.row_number().over(Window.partitionBy(PICKUP_ID).orderBy(F.desc("msg_offset")))
+    tail = F.sort_array(F.collect_list(F.struct("msg_offset", "fare_cents")))
     return (
         fares.withColumn("age", age)
         .where(F.col("age") <= length)
         .groupBy(PICKUP_ID)
-        .agg(
-            F.collect_list(F.struct("msg_offset", "fare_cents")).alias("fares"),
-            F.max("is_new").alias("changed"),
-        )
+        .agg(tail["fare_cents"].alias("fares"), F.max("is_new").alias("changed"))
         .where("changed")
         .drop("changed")
     )

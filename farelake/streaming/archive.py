@@ -8,9 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
 from farelake.catalog import job
-from farelake.operators.messages import accepted, counter_key
-from farelake.schemas import MESSAGES, struct
-from farelake.sources.dataset import stream_table
+from farelake.functions.clock import month_start
+from farelake.operators.messages import accepted, counter_key, encode
+from farelake.schemas import FARE, MESSAGES, struct
+from farelake.sources.dataset import derive_silver, stream_table
+from farelake.sources.scratch import scratch_folder
+from farelake.sources.storage import Storage
+from farelake.sources.topics import FolderTopic
+from farelake.sources.versioned import VersionedTable
 from farelake.streaming.counters import FareCounters
 from farelake.streaming.runner import StreamHome
 
@@ -25,6 +30,7 @@ def archive_messages(messages: DataFrame, home: StreamHome) -> StreamingQuery:
 
 def read_archive(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The archived messages, with `sent_date`."""
+    Storage(spark).make_folder(home.output)
     return home.appended(spark, _ARCHIVE)
 
 
@@ -56,6 +62,28 @@ def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_inventory(read_archive(spark, home))
 
 
+@job
+def silver_feed_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver month by month, archive each run, and show the offsets that each month got."""
+    silver = VersionedTable(spark, scratch_folder(spark, "silver"))
+    by_month = {"month": month_start("delivery_date")}
+    stored = silver.commit(derive_silver(spark, data_dir, for_writing=True), folders=by_month)
+    topic, home = FolderTopic.in_scratch(spark), StreamHome.in_scratch(spark, "archive")
+    for month in stored.parts:
+        topic.publish(encode(silver.read_parts([month], stored.schema)))
+        archive_messages(topic.subscribe(spark), home).awaitTermination()
+
+    trip = F.from_json(F.col("payload").cast("string"), f"delivery_date date, {FARE} double")
+    archived = read_archive(spark, home).select("msg_offset", trip.alias("trip"))
+    return archived.groupBy(month_start("trip.delivery_date").alias("delivery_month")).agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("msg_offset").alias("distinct_offsets"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum(f"trip.{FARE}").alias("total_fare"),
+    )
+
+
 @job
 def rebuild_totals_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the served vendor totals from the archive, as after the loss of their store."""

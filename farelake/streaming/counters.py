@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,15 @@ from pyspark.sql.types import DoubleType, StringType
 from farelake.catalog import job
 from farelake.functions import clock
 from farelake.functions.numbers import parse_plain_number, plain_text
-from farelake.operators.messages import ACCEPTED, BROKEN, counter_key, decode, encode
+from farelake.operators.messages import (
+    ACCEPTED,
+    BROKEN,
+    COUNTER_PREFIX,
+    counter_key,
+    decode,
+    decode_repaired,
+    encode,
+)
 from farelake.operators.sizing import spread_if_small
 from farelake.operators.stacking import stack
 from farelake.plans.lake import Lake, read_silver
@@ -26,7 +35,8 @@ from farelake.plans.layers import lake_with_silver
 from farelake.schemas import struct
 from farelake.sources.dataset import read_table, stream_messages
 from farelake.sources.key_value import KeyValueSink
-from farelake.sources.storage import join
+from farelake.sources.scratch import store, store_measured
+from farelake.sources.storage import Storage, join, literal
 from farelake.sources.topics import FolderTopic, Topic
 from farelake.streaming.quarantine import Quarantine
 from farelake.streaming.runner import StreamHome
@@ -34,7 +44,6 @@ from farelake.streaming.runner import StreamHome
 logger = logging.getLogger(__name__)
 
 _KEY = "counter_key"
-_LOG_LINES_PER_BATCH = 100
 _STORE = struct(
     counter_key=StringType(), counter_value=StringType(), total=DoubleType(), outcome=StringType()
 )
@@ -46,12 +55,16 @@ class FareCounters:
     Each counter has its text `counter_value`, that value as the number `total`, and an `outcome`:
     `inserted` if the stream created it, `updated` if it added to an existing one, `refused` if it
     could not because the value is not a number, and `untouched` otherwise.
+
+    A new store with a `mirror` starts from the vendor counters that the mirror already holds. From
+    then on it must be the only one to add to them.
     """
 
     def __init__(
         self, spark: SparkSession, home: StreamHome, mirror: KeyValueSink | None = None
     ) -> None:
         self.quarantine = Quarantine(spark, join(home.root, "quarantine"))
+        self._spark = spark
         self._home = home
         self._table = home.served(spark)
         self._mirror = mirror
@@ -66,11 +79,37 @@ class FareCounters:
 
     def consume(self, messages: DataFrame) -> StreamingQuery:
         """Start adding a stream of messages, from where the last run in this home stopped."""
+        if self._mirror:
+            held = self._mirror.read(self._spark, COUNTER_PREFIX)
+            self.start_from(held.toDF(_KEY, "counter_value"))
         self._table.create(_STORE, [_KEY])
         only_if_broken = F.when(F.col("status").isin(*BROKEN), F.col("payload"))
         decoded = decode(messages).withColumn("payload", only_if_broken)
         return self._home.on_each_batch(decoded, self._apply)
 
+    def redrive(self) -> DataFrame:
+        """Repair the quarantined messages, while the stream is stopped, and add their fares.
+
+        Returns the messages as `decode_repaired` reads them; only the broken ones stay quarantined.
+        The fares are committed together with the name of that list, and the quarantine is brought
+        in line with the list afterwards, so a run that stops anywhere can simply be repeated.
+        """
+        self._release_repaired()
+        batch_id = self._table.last_batch()
+        label = f"{batch_id}_{uuid.uuid4().hex}"
+        repaired = decode_repaired(self.quarantine.read(batch_id))
+        repaired = store(repaired, join(self._home.root, "repairs", label))
+        self._table.amend(_added(self.read(), repaired), label)
+        self._release_repaired()
+        self._send(self.read().where(F.col("outcome") != "untouched"))
+        return repaired
+
+    def changes(self) -> DataFrame:
+        """Every counter that a `batch` changed or had to refuse, as it was after that batch."""
+        path = join(self._home.root, "changes")
+        Storage(self._spark).make_folder(path)
+        return self._spark.read.schema(f"{_STORE.toDDL()}, batch long").parquet(literal(path))
+
     def read(self) -> DataFrame:
         """Every counter in the store."""
         return self._table.read()
@@ -84,16 +123,35 @@ class FareCounters:
         self._table.create_from(untouched.select(*_STORE.names), [_KEY])
 
     def _apply(self, decoded: DataFrame, batch_id: int) -> None:
+        if self._table.is_final(batch_id):
+            return
         decoded.persist()
         try:
             self.quarantine.add(decoded, batch_id)
             changes = _added(self._table.read_before(batch_id), decoded)
-            changed = self._table.upsert(changes, batch_id)
+            changed = self._report(changes, batch_id)
         finally:
             decoded.unpersist()
+        self._send(self._table.upsert(changed, batch_id))
+
+    def _report(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's changes, however many they are, and log where."""
+        path = join(self._home.root, "changes", f"batch={batch_id}")
+        changed, counts = store_measured(changes, path, refused=F.count_if(F.isnull("total")))
+        refused = counts["refused"]
+        logger.info("batch %d: %d totals changed; see %s", batch_id, counts["rows"] - refused, path)
+        if refused:
+            logger.error("batch %d: %d counters are not numbers; see %s", batch_id, refused, path)
+        return changed
+
+    def _send(self, counters: DataFrame) -> None:
         if self._mirror:
-            self._mirror.write(changed.dropna(subset="total"), _KEY, "counter_value")
-        _report(changed, batch_id)
+            self._mirror.write(counters.dropna(subset="total"), _KEY, "counter_value")
+
+    def _release_repaired(self) -> None:
+        if label := self._table.last_amendment():
+            repaired = self._spark.read.parquet(literal(join(self._home.root, "repairs", label)))
+            self.quarantine.keep_only(repaired, through_batch=int(label.partition("_")[0]))
 
 
 def feed_and_count(spark: SparkSession, lake: Lake, topic: Topic, home: StreamHome) -> FareCounters:
@@ -121,6 +179,20 @@ def upsert_fare_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.read().select(_KEY, "outcome", "total")
 
 
+@job
+def redrive_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the topic's fares, then repair what was quarantined and say what became of each."""
+    counters = FareCounters(spark, StreamHome.in_scratch(spark, "fare-totals"))
+    counters.consume(stream_messages(spark, data_dir)).awaitTermination()
+    recovered = F.col("status") == ACCEPTED
+    outcome = F.when(recovered, "recovered").when(F.col("status").isin(*BROKEN), "broken")
+    return counters.redrive().select(
+        "msg_offset",
+        outcome.otherwise("skipped").alias("outcome"),
+        *(F.when(recovered, F.col(name)).alias(name) for name in ("vendor", "fare")),
+    )
+
+
 @job
 def vendor_totals_restart(
     spark: SparkSession, data_dir: str, stop_on: dt.date = dt.date(2023, 2, 15)
@@ -173,15 +245,3 @@ def _added(stored: DataFrame, decoded: DataFrame) -> DataFrame:
         total.alias("total"),
         outcome.alias("outcome"),
     )
-
-
-def _report(changed: DataFrame, batch_id: int) -> None:
-    """Log the changed counters, refusals first. A flood of new ids must not flood the log."""
-    first = changed.orderBy(F.col("outcome") != "refused", _KEY).take(_LOG_LINES_PER_BATCH + 1)
-    for counter in first[:_LOG_LINES_PER_BATCH]:
-        if counter.outcome == "refused":
-            logger.error("batch %d: %s is not a number and stays as it is", batch_id, counter[_KEY])
-        else:
-            logger.info("batch %d: %s is now %.2f", batch_id, counter[_KEY], counter.total)
-    if len(first) > _LOG_LINES_PER_BATCH:
-        logger.warning("batch %d changed more counters than these; see the store", batch_id)

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from farelake.catalog import job
 from farelake.operators.messages import accepted
 from farelake.schemas import struct
-from farelake.sources.dataset import stream_messages_in_order
+from farelake.sources.dataset import stream_messages
 from farelake.streaming.runner import StreamHome
 
 # `known_trips` and `known_fares` cover messages with a trip id; each batch adds to them.
@@ -49,7 +49,8 @@ def read_deduplicated_totals(spark: SparkSession, home: StreamHome) -> DataFrame
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve vendor totals that retries and republished trips do not inflate."""
     home = StreamHome.in_scratch(spark, "deduplicated-totals")
-    serve_deduplicated_totals(stream_messages_in_order(spark, data_dir), home).awaitTermination()
+    messages = stream_messages(spark, data_dir, in_order=True)
+    serve_deduplicated_totals(messages, home).awaitTermination()
     return read_deduplicated_totals(spark, home)
 
 

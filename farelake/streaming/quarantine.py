@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, TimestampNTZType
 
 from farelake.catalog import job
@@ -13,21 +14,26 @@ from farelake.schemas import struct
 from farelake.sources.dataset import stream_messages
 from farelake.sources.scratch import store_measured
 from farelake.sources.storage import Storage, join, literal
+from farelake.sources.versioned import VersionedTable
 from farelake.streaming.runner import StreamHome
 
 logger = logging.getLogger(__name__)
 
-_SCHEMA = struct(
+_BY_BATCH = struct(
     msg_offset=LongType(), sent_at=TimestampNTZType(), reason=StringType(), payload=BinaryType()
-)
+).add("batch", LongType())
 
 
 class Quarantine:
-    """A table with one folder per batch; a replayed batch replaces its own folder."""
+    """A table with one folder per batch; a replayed batch replaces its own folder.
+
+    Once messages have been repaired, those that remain stand in for the batches up to then.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._spark = spark
+        self._remaining = VersionedTable(spark, join(path, "_remaining"))
         Storage(spark).make_folder(path)
 
     def add(self, decoded: DataFrame, batch_id: int) -> None:
@@ -36,9 +42,20 @@ class Quarantine:
         if measured["rows"]:
             logger.warning("batch %d: quarantined %d messages", batch_id, measured["rows"])
 
-    def read(self) -> DataFrame:
-        """All quarantined messages."""
-        return self._spark.read.schema(_SCHEMA).parquet(literal(self.path)).drop("batch")
+    def read(self, through_batch: int | None = None) -> DataFrame:
+        """All quarantined messages, or only those up to some batch."""
+        added = self._spark.read.schema(_BY_BATCH).parquet(literal(self.path))
+        if through_batch is not None:
+            added = added.where(F.col("batch") <= through_batch)
+        if not self._remaining.exists():
+            return added.drop("batch")
+        remaining = self._remaining.version()
+        later = added.where(F.col("batch") > remaining.note["through_batch"]).drop("batch")
+        return self._remaining.read(remaining).unionByName(later)
+
+    def keep_only(self, remaining: DataFrame, through_batch: int) -> None:
+        """Replace the messages of all batches up to one by the broken ones among decoded rows."""
+        self._remaining.commit(broken(remaining), through_batch=through_batch)
 
 
 @job

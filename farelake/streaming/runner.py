@@ -21,7 +21,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # A mounted file system renames atomically and keeps checksums of its own. Spark's default
@@ -80,13 +79,11 @@ class StreamHome:
         with overridden(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), large_state: bool = False
-    ) -> StreamingQuery:
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append a stream to this home's Parquet table, each row exactly once."""
         Storage(rows.sparkSession).make_folder(self.output)
         writer = rows.writeStream.format("parquet").option("path", self.output)
-        return self.start(rows.sparkSession, writer.partitionBy(*partition_by), large_state)
+        return self.start(rows.sparkSession, writer.partitionBy(*partition_by))
 
     def appended(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The rows that `append` has committed."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import fnmatch
 import json
 import logging
 import os
@@ -11,23 +12,34 @@ import time
 import uuid
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farelake.catalog import equivalent_sql
+from farelake.operators.messages import counter_key
 from farelake.plans.lake import build_silver
 from farelake.plans.layers import bronze_to_silver
 from farelake.schemas import TRIPS
 from farelake.sources.key_value import KeyValueSink
 from farelake.sources.topics import FolderTopic, KafkaTopic, open_topic
 from farelake.streaming import feed
-from farelake.streaming.alerts import append_fare_alerts
-from farelake.streaming.counters import FareCounters
+from farelake.streaming.alerts import append_fare_alerts, read_alerts
+from farelake.streaming.counters import FareCounters, redrive_quarantined_events
 from farelake.streaming.runner import StreamHome, await_all
 from tests.comparison import assert_same_rows, open_duckdb, rows_of
-from tests.records import add_file, at, frame, lookup_frame, message, raw_message, trip
+from tests.records import (
+    add_file,
+    at,
+    frame,
+    lookup_frame,
+    message,
+    raw_message,
+    trip,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -88,11 +100,21 @@ def test_a_restarted_feed_publishes_only_new_files(spark, tmp_path, topic, home)
             folder = add_file(tmp_path / "silver", "trips", [trip(trip_id)])
         query = feed.publish_arrivals(spark, folder, TRIPS, topic, home, files_per_batch=1)
         await_all(query)
-        sizes = [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
-        assert sizes == [1] * len(trip_ids)
+        assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == len(trip_ids)
+    for commit in Path(home.checkpoint, "commits").glob("*2*"):
+        commit.unlink()
+    await_all(feed.publish_arrivals(spark, folder, TRIPS, topic, home, files_per_batch=1))
     assert published_ids(spark, topic) == [1, 2, 3]
-    with pytest.raises(ValueError, match="a stream publishes"):
-        topic.publish(topic.read(spark))
+    assert_same_rows(topic.read(spark).select("msg_offset"), zip(range(3)))
+
+
+def test_offsets_go_on_from_the_end_of_the_topic_without_gaps(spark, topic):
+    topic.add(frame(spark, "trip_events", [message(6)]))
+    equal = spark.range(0, 40, numPartitions=8).where("id < 3 OR id > 22")
+    shuffled = spark.range(30).groupBy(F.col("id") % 10).count()
+    for rows in (equal, equal.limit(0), shuffled):
+        FolderTopic(topic.path).publish(rows.select(F.lit(b"{}").alias("payload")))
+    assert_same_rows(topic.read(spark).select("msg_offset"), zip(range(6, 37)))
 
 
 def test_a_file_that_arrives_with_an_old_date_is_still_published(spark, tmp_path, topic, home):
@@ -105,21 +127,18 @@ def test_a_file_that_arrives_with_an_old_date_is_still_published(spark, tmp_path
     assert published_ids(spark, topic) == [0, 1]
 
 
-def test_a_replay_arrives_in_offset_order(spark, topic, home):
-    offsets = [number * 37 % 100 for number in range(100)]
-    topic.replay(frame(spark, "trip_events", map(message, offsets)), segments=5)
-    batches = []
-    await_all(
-        home.on_each_batch(
-            topic.subscribe(spark), lambda rows, _: batches.append(sorted(rows_of(rows)))
-        )
-    )
-    assert len(batches) == 5
-    assert [offset for batch in batches for offset, *_ in batch] == sorted(offsets)
+def test_the_order_of_messages_does_not_depend_on_file_times(spark, topic, home):
+    for fares in ([10] * 3, [10] * 2, [50], [1] * 20):
+        messages = [message(0, PULocationID=1, fare=fare) for fare in fares]
+        topic.publish(frame(spark, "trip_events", messages))
+    for file in Path(topic.path).rglob("*.parquet"):
+        os.utime(file, (1, 1))
+    await_all(append_fare_alerts(topic.subscribe(spark, in_order=True), home))
+    assert rows_of(read_alerts(spark, home)) == [(5, 1, 5000, 1000)]
 
 
 def test_alerts_refuse_messages_without_offsets(spark, topic, home):
-    topic.publish(frame(spark, "trip_events", [message(1, PULocationID=1)]))
+    topic.add(frame(spark, "trip_events", [message(None, PULocationID=1)]))
     with pytest.raises(StreamingQueryException, match="need numbered messages"):
         await_all(append_fare_alerts(topic.subscribe(spark), home))
 
@@ -145,7 +164,15 @@ def test_running_counters_report_and_mirror_each_batch(spark, tmp_path, topic, c
     requests.mkdir()
 
     class FileClient:
-        """Stands in for a key-value server by writing each request to a file."""
+        """Stands in for a key-value server that holds two counters, and files each request."""
+
+        held = {b"realtime_fare:vendor:2": b"100", b"realtime_fare:vendor:3": b"paused"}
+
+        def scan_iter(self, match: str, count: int) -> list[bytes]:
+            return fnmatch.filter([*self.held, *self.held, b"other"], match.encode())
+
+        def mget(self, keys: list[bytes]) -> list[bytes]:
+            return [self.held[key] for key in keys]
 
         def mset(self, mapping: dict) -> None:
             (requests / uuid.uuid4().hex).write_text(json.dumps(mapping))
@@ -155,8 +182,6 @@ def test_running_counters_report_and_mirror_each_batch(spark, tmp_path, topic, c
 
     home = StreamHome(str(tmp_path / "home"), interval="100 milliseconds")
     counters = FareCounters(spark, home, KeyValueSink(FileClient, keys_per_request=1))
-    paused = {"counter_key": "realtime_fare:vendor:3", "counter_value": "paused"}
-    counters.start_from(frame(spark, "fare_counters", [paused]))
     batches = (
         [message(0, fare=10.5), message(1, vendor=2, fare="7.25"), raw_message(2, b"{oops")],
         [message(3, vendor="1", fare=2), message(4, vendor=3), message(5, vendor=0)],
@@ -164,15 +189,74 @@ def test_running_counters_report_and_mirror_each_batch(spark, tmp_path, topic, c
     with caplog.at_level(logging.INFO, "farelake"):
         query = counters.consume(topic.subscribe(spark))
         for batch in batches:
-            topic.replay(frame(spark, "trip_events", batch), segments=1)
+            topic.add(frame(spark, "trip_events", batch).coalesce(1))
             query.processAllAvailable()
         query.stop()
 
     key = "realtime_fare:vendor:{}".format
-    assert_same_rows(counters.totals(), [(key(1), 12.5), (key(2), 7.25), (key(3), None)])
+    assert_same_rows(counters.totals(), [(key(1), 12.5), (key(2), 107.25), (key(3), None)])
     sent = [json.loads(file.read_text()) for file in requests.iterdir()]
     mirrored = [pair for request in sent for pair in request.items()]
-    assert sorted(mirrored) == [(key(1), "10.5"), (key(1), "12.5"), (key(2), "7.25")]
+    assert sorted(mirrored) == [(key(1), "10.5"), (key(1), "12.5"), (key(2), "107.25")]
     assert rows_of(counters.quarantine.read()) == [(2, at("10:00"), "bad_json", b"{oops")]
-    assert f"batch 1: {key(1)} is now 12.50" in caplog.text
-    assert f"batch 1: {key(3)} is not a number" in caplog.text
+    assert_same_rows(
+        counters.changes().where("batch = 1").select("counter_key", "outcome", "total"),
+        [(key(1), "inserted", 12.5), (key(3), "refused", None)],
+    )
+
+
+def test_every_change_and_refusal_is_reported(spark, topic, home, caplog):
+    counters = FareCounters(spark, home)
+    paused = spark.range(130).select(counter_key(F.col("id").cast("string")), F.lit("paused"))
+    counters.start_from(paused.toDF("counter_key", "counter_value"))
+    topic.add(frame(spark, "trip_events", [message(n, vendor=str(n)) for n in range(280)]))
+    with caplog.at_level(logging.INFO, "farelake"):
+        await_all(counters.consume(topic.subscribe(spark, in_order=True)))
+    reported = counters.changes().groupBy("outcome").count()
+    assert_same_rows(reported, [("inserted", 150), ("refused", 130)])
+    assert "150 totals changed" in caplog.text and "130 counters are not numbers" in caplog.text
+
+
+# Broken payloads, made up for the tests, and what repairing makes of them.
+REPAIRS = {
+    b'{"VendorID": "caf\xe9", "fare_amount": 1}': ("recovered", "café", 1),
+    b"{'VendorID': 1, 'fare_amount': 2}": ("recovered", "1", 2),
+    b' [ {"VendorID": 1.0, "fare_amount": 4} ]\n': ("recovered", "1.0", 4),
+    b"[{'VendorID': 1, 'fare_amount': ' $8,50 ', 'x': '\xff'}]": ("recovered", "1", 8.5),
+    b'{"VendorID": 0, "fare_amount": "$3"}': ("skipped", None, None),
+    b"[{'VendorID': 1, 'fare_amount': NaN}]": ("skipped", None, None),
+    b'{"VendorID": 1, "fare_amount": "1,234.50"}': ("broken", None, None),
+    b'{"VendorID": 1, "fare_amount": "1,5"}': ("broken", None, None),
+    b"""{'VendorID': "1"}""": ("broken", None, None),
+    b"[{}, {}]": ("broken", None, None),
+    b"[[{'x': '\xe9'}]]": ("broken", None, None),
+    None: ("broken", None, None),
+}
+BROKEN_FEED = [message(-1), *(raw_message(*numbered) for numbered in enumerate(REPAIRS))]
+
+
+def test_quarantined_messages_are_repaired_where_possible(spark, tmp_path):
+    outcomes = redrive_quarantined_events(spark, write_tables(tmp_path, trip_events=BROKEN_FEED))
+    assert_same_rows(outcomes, [(n, *outcome) for n, outcome in enumerate(REPAIRS.values())])
+
+
+def test_repaired_fares_count_once_through_stops_and_replays(spark, topic, home, monkeypatch):
+    def consumed(*messages: dict) -> FareCounters:
+        topic.add(frame(spark, "trip_events", messages).coalesce(1))
+        await_all(FareCounters(spark, home).consume(topic.subscribe(spark)))
+        return FareCounters(spark, home)
+
+    stopped = consumed(*BROKEN_FEED)
+    monkeypatch.setattr(stopped.quarantine, "keep_only", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        stopped.redrive()
+    for commit in Path(home.checkpoint, "commits").glob("*0*"):
+        commit.unlink()
+
+    counters = consumed(message(20, fare=100), message(21, fare="$1000"))
+    counters.redrive()
+    counters.redrive()
+    key = "realtime_fare:vendor:{}".format
+    assert_same_rows(counters.totals(), [(key(1), 1120.5), (key("café"), 1), (key("1.0"), 4)])
+    still_broken = [(payload,) for payload in REPAIRS if REPAIRS[payload][0] == "broken"]
+    assert_same_rows(counters.quarantine.read().select("payload"), still_broken)
