@@ -41,6 +41,8 @@ def tidy_scratch() -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A quarter of a year in a city of some 250 zones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 import pytest
 
 from farelake.catalog import all_jobs, equivalent_sql
@@ -18,8 +20,10 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def outcomes(request, spark, awkward_dir, empty_dir):
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    with suppress(pytest.skip.Exception):
+        folders["sample"] = request.getfixturevalue("sample_dir")
 
     def check(name: str, tables: str) -> None:
         result, statement = JOBS[name](spark, folders[tables]), equivalent_sql(JOBS[name])
@@ -32,5 +36,6 @@ def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_job(outcomes, name, tables):
+def test_job(request, outcomes, name, tables):
+    request.getfixturevalue(f"{tables}_dir")
     outcomes[name, tables].result()
