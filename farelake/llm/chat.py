@@ -40,6 +40,7 @@ _TO_ESCAPE = re.compile(r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _WHOLE_TURN = re.compile("(.*?)".join(map(re.escape, (TURN, BODY, END))), re.DOTALL)
 
+_LAST_BLOCK = 2**63 - 1
 _SEGMENT = """
     block long, segment long, formatted string, n_turns long, n_tokens long,
     loss_spans array<struct<start: long, end: long>>,
@@ -166,9 +167,8 @@ def format_conversations(
     A null role, content or text is empty, and null ids are one conversation. A part without a type
     is text, one of an unknown type a document. A missing size counts as one tile, token or page.
     """
-    rows = turns.select(
-        "conv_id", F.floor(F.col("turn") / chat.block_turns).alias("block"), "turn", "role", "parts"
-    )
+    block = F.coalesce(F.floor(F.col("turn") / chat.block_turns), F.lit(_LAST_BLOCK))
+    rows = turns.select("conv_id", block.alias("block"), "turn", "role", "parts")
     identifier = StructField("conv_id", rows.schema["conv_id"].dataType)
     schema = StructType([identifier, *StructType.fromDDL(_SEGMENT)])
     row_type = pa.struct(to_arrow_schema(schema))

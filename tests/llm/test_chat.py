@@ -84,7 +84,7 @@ def test_odd_turns_have_a_fixed_order(spark, vocabulary):
     rows = [(1, 0, None, None), (1, 0, "user", "a"), (1, 0, "user", "b"), (1, 0, "user", "b")]
     rows += [(1, 5, "assistant", long), (1, None, "assistant", ""), (None, 0, "user", "lost")]
     found = format_conversations(text_turns(spark, rows[::-1]), vocabulary)
-    in_order = found.orderBy(*map(F.asc_nulls_last, ("conv_id", "block", "segment"))).collect()
+    in_order = found.orderBy(F.asc_nulls_last("conv_id"), "block", "segment").collect()
     assert [(row.conv_id, *turn) for row in in_order for turn in read_turns(row.formatted)] == [
         (conv_id, role or "", text or "") for conv_id, _, role, text in rows
     ]
