@@ -82,8 +82,7 @@ class SecretScanner:
         """All secrets, by start and then in the order of `KINDS`."""
         text = text or ""
         found = [self._priced(text, kind, *span) for kind, span in _by_form(text)]
-        known = {(secret.start, secret.end) for secret in found}
-        for start, end in set(_by_context(text)) - known:
+        for start, end in set(_by_context(text)):
             secret = self._priced(text, "weak", start, end)
             if secret.bits >= self._rules.strong_bits:
                 found.append(secret._replace(kind="strong"))
@@ -111,7 +110,8 @@ def with_secrets(
     """Add, or replace, `secrets`: the `Secret` spans of each whole text. There is no shuffle.
 
     A span covers the value, not the name before it. What the `FORMS` find is always reported,
-    however cheap. Null and empty texts have no spans. All rows and other columns stay.
+    however cheap, and a value may have spans of several kinds. Null and empty texts have none.
+    All rows and other columns stay.
     """
     found = map_texts(F.col(text), _SPANS, lambda: SecretScanner(rules).find)
     return docs.withColumn("secrets", found)
