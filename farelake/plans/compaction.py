@@ -26,6 +26,7 @@ class DailySilver:
     """A silver table in folders by pickup month. Readers see each change whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._table = VersionedTable(spark, path)
 
     def load(self, silver: DataFrame, replace: bool = False) -> None:
@@ -43,7 +44,9 @@ class DailySilver:
         month = month_start(PICKUP_AT).alias("pickup_month")
         file = F.expr("_metadata.file_path AS path"), F.expr("_metadata.file_size AS bytes")
         times = F.min(PICKUP_AT).alias("first"), F.max(PICKUP_AT).alias("last")
-        return self.read().groupBy(month, *file).agg(*times)
+        version = self._table.version()
+        rows = self.read() if version.parts else self._spark.read.schema(version.schema).parquet()
+        return rows.groupBy(month, *file).agg(*times)
 
     def compact(self, target_bytes: int = 128 * MEGABYTE) -> int:
         """Rewrite months as few files of consecutive pickup times; returns how many needed it.
