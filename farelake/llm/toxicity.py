@@ -39,6 +39,7 @@ class Training:
 
     Of the cues, the `max_cues` that point most surely to the confirmed examples are kept.
     `penalty` is the strength of an elastic net on their weights, counted in confirmed examples.
+    Each step hides a share `dropout` of the cues, so that a cue also learns to count on its own.
     """
 
     max_confirmed: int = 10_000
@@ -46,6 +47,7 @@ class Training:
     max_cues: int = 50_000
     cues_per_text: int = 8
     penalty: float = 0.03
+    dropout: float = 0.3
     steps: int = 400
 
 
@@ -141,16 +143,18 @@ def minimise_risk(
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
     penalty = training.penalty * prior / confirmed.sum()
+    random = np.random.default_rng(0)
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        logits = values[-1] + np.bincount(owner, values[feature], len(features))
+        shown = random.random(len(feature)) >= training.dropout
+        logits = values[-1] + np.bincount(owner, values[feature] * shown, len(features))
         slope = as_clean * sigmoid(logits)
         if as_clean @ np.logaddexp(0, logits) < 0:
             slope = -slope
         else:
             slope -= as_toxic * sigmoid(-logits)
         shrinkage = penalty * (1 + values[:-1])
-        return np.append(np.bincount(feature, slope[owner], width) + shrinkage, slope.sum())
+        return np.append(np.bincount(feature, slope[owner] * shown, width) + shrinkage, slope.sum())
 
     floor = np.append(np.zeros(width), -np.inf)
     *weights, bias = descend(np.zeros(width + 1), gradient, training.steps, 0.2, floor).tolist()

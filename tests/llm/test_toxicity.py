@@ -45,7 +45,8 @@ def test_the_risk_on_clean_text_does_not_run_below_zero():
     # Each confirmed example has a feature of its own, by which a model could learn it by heart.
     features = pa.array([[i] if i < 20 else [] for i in range(220)], pa.list_(pa.int32()))
     confirmed = np.arange(220) < 20
-    bias, weights = minimise_risk(features, confirmed, ~confirmed, 0.3, Training(penalty=0))
+    unregularised = Training(penalty=0, dropout=0)
+    bias, weights = minimise_risk(features, confirmed, ~confirmed, 0.3, unregularised)
     risk = np.logaddexp(0, bias) - 0.3 * np.logaddexp(0, bias + np.array(weights)).mean()
     assert risk > -0.01
 
