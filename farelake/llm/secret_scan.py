@@ -63,13 +63,13 @@ class SecretRules:
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive, with its cost and the kinds of its cheapest parts."""
+    """A span in code points, end exclusive; if it was priced, with its cost and its parts."""
 
     kind: str
     start: int
     end: int
-    bits: float
-    parts: list[str]
+    bits: float | None = None
+    parts: list[str] | None = None
 
 
 class SecretScanner:
@@ -81,13 +81,12 @@ class SecretScanner:
     def find(self, text: str | None) -> list[Secret]:
         """All secrets, by start and then in the order of `KINDS`."""
         text = text or ""
-        found = [self._priced(text, kind, *span) for kind, span in _by_form(text)]
+        found = [Secret(kind, *span) for kind, span in _by_form(text)]
         for start, end in set(_by_context(text)):
-            secret = self._priced(text, "weak", start, end)
-            if secret.bits >= self._rules.strong_bits:
-                found.append(secret._replace(kind="strong"))
-            elif secret.bits >= self._rules.weak_bits:
-                found.append(secret)
+            bits, parts = self._guesser.cheapest(text[start:end])
+            if bits >= self._rules.weak_bits:
+                kind = "strong" if bits >= self._rules.strong_bits else "weak"
+                found.append(Secret(kind, start, end, bits, [part.kind for part in parts]))
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     def redact(self, text: str | None, mask: str) -> str | None:
@@ -99,10 +98,6 @@ class SecretScanner:
             done = max(done, secret.end)
         return mask.join([*kept, text[done:]]) if kept else text
 
-    def _priced(self, text: str, kind: str, start: int, end: int) -> Secret:
-        bits, parts = self._guesser.cheapest(text[start:end])
-        return Secret(kind, start, end, bits, [part.kind for part in parts])
-
 
 def with_secrets(
     docs: DataFrame, rules: SecretRules = SecretRules(), *, text: str = "text"
