@@ -105,7 +105,8 @@ def test_a_restarted_feed_publishes_only_new_files(spark, tmp_path, topic, home)
         commit.unlink()
     await_all(feed.publish_arrivals(spark, folder, TRIPS, topic, home, files_per_batch=1))
     assert published_ids(spark, topic) == [1, 2, 3]
-    assert_same_rows(topic.read(spark).select("msg_offset"), zip(range(3)))
+    await_all(feed.publish_arrivals(spark, folder, TRIPS, topic, home.child("another feed")))
+    assert_same_rows(topic.read(spark).select("msg_offset"), zip(range(6)))
 
 
 def test_offsets_go_on_from_the_end_of_the_topic_without_gaps(spark, topic):
