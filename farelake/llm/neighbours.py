@@ -31,7 +31,7 @@ _QUERIES_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class Indexing:
-    """The bounds of an index. `sample_size` and `trial_queries` vectors reach the driver."""
+    """The bounds of an index. `sample_size` and `trial_queries` vectors are collected."""
 
     partitions: int = 64
     sample_size: int = 8192

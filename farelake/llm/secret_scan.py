@@ -42,7 +42,7 @@ _CONTEXTS = (
 )
 
 # Values that only point to a credential: variables, templates, calls, attributes and masks.
-_REFERENCE = re.compile(
+_POINTER = re.compile(
     r"\$\{?[A-Z_]+\}?|\$\{\w+\}|%\w+%|\{.*\}|<.*>|\[.*\]"
     r"|[A-Za-z_.]+[(\[][\w.]*[)\]]?|[a-z_]+(?:\.[A-Za-z_]+)+"
 )
@@ -140,5 +140,5 @@ def _by_context(text: str) -> Iterator[tuple[int, int]]:
     for signs, pattern in _CONTEXTS:
         if any(sign in lower for sign in signs):
             for match in re.finditer(pattern, text):
-                if not _REFERENCE.fullmatch(match[match.lastindex]):
+                if not _POINTER.fullmatch(match[match.lastindex]):
                     yield match.span(match.lastindex)

@@ -35,7 +35,7 @@ _STANDARD_ERRORS = 3.0
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a fit. The driver sees `cues_per_text` numbers for each sampled text.
+    """The bounds of a fit. Only `cues_per_text` numbers are collected for each sampled text.
 
     Of the cues, the `max_cues` that point most surely to the confirmed examples are kept.
     `penalty` is the strength of an elastic net on their weights, counted in confirmed examples.
