@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.llm.ngrams import DELETED, KEPT, UNCOUNTED, Block, look_up, map_answered, to_blocks
-from farelake.session import shuffle_partitions
+from farelake.session import overridden, shuffle_partitions
 from farelake.sources.scratch import materialize
 
 # A bucket is the length of the longest seen context and the number of binary digits of its count.
@@ -28,6 +28,9 @@ _BUCKETS_PER_CONTEXT = 64
 # at their mean. That bounds a bucket's held-out counts, whatever the size of the corpus.
 _STEPS_PER_BIT, _GRID = 4, 256
 
+# The requests are the largest shuffle by far, and are not needed once the answers are stored.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _CELLS = "bucket long, cell long, count long, sums array<double>"
 _SCORES = """
     held_out boolean, n_tokens long, n_known long, train_tokens long,
@@ -91,7 +94,8 @@ def score_texts(
 
     n_tokens = int(sizes[:, 1].sum())
     shards = max(n_tokens // model.block_tokens, shuffle_partitions(docs.sparkSession))
-    answers = materialize(look_up(blocks, model.order, shards), "ngram-counts")
+    with overridden(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        answers = materialize(look_up(blocks, model.order, shards), "ngram-counts")
     types = answers.where("n = 1").agg(F.sum("n_types")).first()[0] or 0
     weights = _learn_weights(blocks, answers, model.order, _Totals(*sizes[KEPT].tolist(), types))
 

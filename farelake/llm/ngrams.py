@@ -4,45 +4,47 @@ A row per token would take several times the size of the text in every shuffle.
 stored once as blocks of some million tokens. Each block sends its distinct n-grams, with its own
 counts, to the shards that own their hashes. A shard adds up the counts and answers every block in
 the order of its request, so that the answer needs no keys. However frequent an n-gram is, a shard
-gets it once per block.
+gets it once per block. Shards grow in number, not in size, so requests get shorter as the corpus
+grows, down to one n-gram each; all of a block's or a shard's rows are therefore packed at once.
 
 N-grams are told apart by 64-bit hashes. Among ten billion words, some three pairs would merge.
 """
 
 from __future__ import annotations
 
-import uuid
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from farelake.llm import packing
 from farelake.llm.text import folded_words, slices
+from farelake.session import shuffle_partitions
 
 # A text's role: counted; counted, but set aside while weights are learned; or only looked up.
 KEPT, DELETED, UNCOUNTED = 0, 1, 2
 
-_BLOCK = "block string, role int, n_tokens long, vocabulary binary, tokens binary"
-_REQUEST = "block string, role int, n int, shard long, hashes binary, counts binary"
-_ANSWER = "block string, role int, n int, shard long, counts binary, kept binary, n_types long"
+_BLOCK = "role int, n_tokens long, vocabulary binary, tokens binary"
+_REQUEST = "block long, role int, n int, shard long, hashes binary, counts binary"
+_ANSWER = "block long, role int, n int, shard long, counts binary, kept binary, n_types long"
 
 
 class Block:
     """The tokens of some texts of one role. Each text ends with an end token, which is token 0."""
 
     def __init__(self, row: pa.Table) -> None:
-        self.name, self.role = row["block"][0].as_py(), row["role"][0].as_py()
-        self._word_hashes = _unpack(row["vocabulary"][0]).cumsum()
-        self._tokens = _unpack(row["tokens"][0]).astype(np.int32)
+        self.number, self.role = row["block"][0].as_py(), row["role"][0].as_py()
+        self._word_hashes = packing.unpack(row["vocabulary"][0].as_py()).cumsum()
+        self._tokens = packing.unpack(row["tokens"][0].as_py()).astype(np.int32)
         self.starts = np.append(0, np.flatnonzero(self._tokens == 0)[:-1] + 1)
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -65,14 +67,15 @@ class Block:
         answers, found = answers.sort_by("shard"), []
         for n, (_, which) in enumerate(self.ngrams(order), 1):
             parts = answers[column].filter(answers["n"].to_numpy() == n)
-            found.append(np.concatenate([_unpack(part) for part in parts]).view(np.int64)[which])
+            found.append(packing.unpack_rows(parts)[0].view(np.int64)[which])
         return found
 
 
 def to_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
     """Turn rows of `id`, `role` and binary `text` into blocks, which the caller must store."""
     schema = StructType.fromDDL(_BLOCK).add("ids", ArrayType(texts.schema["id"].dataType))
-    return texts.mapInArrow(partial(_fill_blocks, to_arrow_schema(schema), block_tokens), schema)
+    blocks = texts.mapInArrow(partial(_fill_blocks, to_arrow_schema(schema), block_tokens), schema)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def look_up(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -82,7 +85,7 @@ def look_up(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """
     requests = blocks.drop("ids").mapInArrow(partial(_request, order, shards), _REQUEST)
     # Packed rows are small for the work in them, so their partitions must not be coalesced.
-    dealt = requests.repartition(shards, "n", "shard")
+    dealt = requests.repartition(shuffle_partitions(blocks.sparkSession), "n", "shard")
     return dealt.groupBy("n", "shard").applyInArrow(_answer, _ANSWER)
 
 
@@ -113,7 +116,8 @@ class _Filling:
         hashes = [0, *(xxhash.xxh64_intdigest(word) or 1 for word in self.numbers)]
         vocabulary, renumbered = np.unique(np.array(hashes, np.uint64), return_inverse=True)
         tokens = renumbered[np.frombuffer(self.tokens, np.int32)]
-        row = uuid.uuid4().hex, role, len(tokens), _pack(_gaps(vocabulary)), _pack(tokens), self.ids
+        gaps = np.diff(vocabulary, prepend=np.uint64(0))
+        row = role, len(tokens), packing.pack(gaps), packing.pack(tokens), self.ids
         return pa.record_batch([[value] for value in row], schema=schema)
 
 
@@ -136,34 +140,32 @@ def _request(
     for block in (Block(batch.slice(i, 1)) for batch in batches for i in range(len(batch))):
         for n, (hashes, which) in enumerate(block.ngrams(order), 1):
             counts = np.bincount(which) * (block.role != UNCOUNTED)
-            owners, firsts = np.unique((hashes >> 32) * shards >> 32, return_index=True)
-            ranges = [slice(*ends) for ends in pairwise([*firsts, len(hashes)])]
+            owners, lengths = np.unique((hashes >> 32) * shards >> 32, return_counts=True)
             yield pa.record_batch(
                 {
-                    "block": pa.repeat(block.name, len(owners)),
+                    "block": pa.repeat(block.number, len(owners)),
                     "role": np.full(len(owners), block.role, np.int32),
                     "n": np.full(len(owners), n, np.int32),
                     "shard": owners.view(np.int64),
-                    "hashes": [_pack(_gaps(hashes[part])) for part in ranges],
-                    "counts": [_pack(counts[part]) for part in ranges],
+                    "hashes": packing.pack_sorted_rows(hashes, lengths),
+                    "counts": packing.pack_rows(counts, lengths),
                 }
             )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    hashes = [_unpack(part).cumsum() for part in requests["hashes"]]
-    lengths, roles = [len(part) for part in hashes], requests["role"].to_numpy()
-    counts = np.concatenate([_unpack(part) for part in requests["counts"]])
-    which = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+    hashes, lengths = packing.unpack_sorted_rows(requests["hashes"])
+    counts, roles = packing.unpack_rows(requests["counts"])[0], requests["role"].to_numpy()
+    which = np.unique(hashes, return_inverse=True)[1]
     totals = np.bincount(which, counts)
     kept = np.bincount(which, counts * np.repeat(roles == KEPT, lengths))
-    asked = np.split(which, np.cumsum(lengths)[:-1])
+    for_deleted = kept[which[np.repeat(roles == DELETED, lengths)]]
     return pa.table(
         {name: requests[name] for name in ("block", "role", "n", "shard")}
         | {
-            "counts": [_pack(totals[part]) for part in asked],
-            "kept": [_pack(kept[p]) if role == DELETED else b"" for p, role in zip(asked, roles)],
-            "n_types": [np.count_nonzero(totals)] + [0] * (len(requests) - 1),
+            "counts": packing.pack_rows(totals[which], lengths),
+            "kept": packing.pack_rows(for_deleted, lengths * (roles == DELETED)),
+            "n_types": np.count_nonzero(totals) * (np.arange(len(requests)) == 0),
         }
     )
 
@@ -175,28 +177,3 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
         hashes ^= hashes >> shift
         hashes *= factor
     return hashes
-
-
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=np.uint64(0))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers byte position by byte position, leaving out the unused high ones."""
-    width = max((int(numbers.max()).bit_length() + 7) // 8, 1)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    packer = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [
-        packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
-    return b"".join([bytes([width]), *parts, packer.flush()])
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    content = packed.as_py()
-    planes = zstandard.ZstdDecompressor().decompressobj().decompress(content[1:])
-    numbers = np.zeros((len(planes) // content[0], 8), np.uint8)
-    for position, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(content[0], -1)):
-        numbers[:, position] = plane
-    return numbers.view("<u8").ravel()

@@ -8,9 +8,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farelake.llm import packing
 from farelake.llm.jobs import language_model_scores, read_corpus_table
 from farelake.llm.language_model import Interpolation, maximise_likelihood, score_texts
 from tests.comparison import assert_same_rows
@@ -91,6 +95,17 @@ def test_odd_rows_are_counted_and_scored_in_blocks_of_any_size(spark):
     assert all(-math.inf < row.score < 0 for row in small)
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), min_size=1).map(sorted), min_size=2))
+def test_packed_rows_can_be_regrouped_and_read_back(rows):
+    numbers, lengths = np.array(sum(rows, []), np.uint64), np.array([*map(len, rows)])
+    assert (packing.unpack(packing.pack(numbers)) == numbers).all()
+    packed = packing.pack_sorted_rows(numbers, lengths)
+    for chunks, expected in (([packed[1:]], rows[1:]), ([packed[1:], packed], rows[1:] + rows)):
+        found, sizes = packing.unpack_sorted_rows(pa.chunked_array(chunks))
+        assert (found.tolist(), sizes.tolist()) == (sum(expected, []), [*map(len, expected)])
+
+
 def test_nothing_to_learn_from(spark):
     scored = score_texts(documents(spark, [document(1, "a b")]), F.lit(False))
     assert_same_rows(scored, [(1, True, 3, 0, 0, 0.0, 0.0)])
