@@ -16,7 +16,7 @@ import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -53,16 +53,21 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text without cues, what each cue adds, and how many cues may add."""
+    """The log-odds of a text without cues, and by the rank of a cue, what it adds to them."""
 
     bias: float
-    weights: dict[str, float]
+    ranks: dict[str, int]
+    weights: list[float]
     cues_per_text: int
 
+    def strongest(self, text: str | None) -> list[int]:
+        """The ranks of the cues that describe a text, alike in training and in scoring."""
+        present = map(self.ranks.get, self.ranks.keys() & cues(text))
+        return heapq.nsmallest(self.cues_per_text, present)
+
     def score(self, text: str | None) -> float:
         """From 0 to 1. A null or empty text has no cues and so the lowest score."""
-        present = map(self.weights.get, self.weights.keys() & cues(text))
-        return float(sigmoid(self.bias + sum(heapq.nlargest(self.cues_per_text, present))))
+        return float(sigmoid(self.bias + sum(self.weights[rank] for rank in self.strongest(text))))
 
 
 def cues(text: str | None) -> set[str]:
@@ -91,15 +96,13 @@ def fit_toxicity(
     sample = _draw(rows, confirmed.select(F.col(key).alias("id")), training)
     n_confirmed, n_texts = sample.agg(F.count_if("confirmed"), F.count("*")).first()
     if not n_confirmed or not prior:
-        return ToxicityModel(-np.inf, {}, training.cues_per_text)
+        return ToxicityModel(-np.inf, {}, [], training.cues_per_text)
 
     ranked = _telling_cues(sample, n_confirmed / n_texts, training.max_cues)
-    rank = {cue: number for number, cue in enumerate(ranked)}
-
-    def strongest(value: str | None) -> list[int]:
-        return sorted(map(rank.get, rank.keys() & cues(value)))[: training.cues_per_text]
-
-    described = sample.withColumn("cues", map_texts(F.col("text"), "array<int>", lambda: strongest))
+    ranks = {cue: number for number, cue in enumerate(ranked)}
+    unfitted = ToxicityModel(0.0, ranks, [0.0] * len(ranks), training.cues_per_text)
+    strongest = map_texts(F.col("text"), "array<int>", lambda: unfitted.strongest)
+    described = sample.withColumn("cues", strongest)
     table = described.drop("text").toArrow().sort_by("id")
     bias, weights = minimise_risk(
         table["cues"].combine_chunks(),
@@ -108,8 +111,7 @@ def fit_toxicity(
         prior,
         training,
     )
-    learned = {cue: weight for cue, weight in zip(ranked, weights) if weight}
-    return ToxicityModel(bias, learned, training.cues_per_text)
+    return replace(unfitted, bias=bias, weights=weights + unfitted.weights[len(weights) :])
 
 
 def with_toxicity(

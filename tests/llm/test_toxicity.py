@@ -14,7 +14,14 @@ from farelake.llm.jobs import (
     read_corpus_table,
     toxicity_scores,
 )
-from farelake.llm.toxicity import Training, drop_toxic, fit_toxicity, minimise_risk, with_toxicity
+from farelake.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    drop_toxic,
+    fit_toxicity,
+    minimise_risk,
+    with_toxicity,
+)
 from tests.llm.corpus import ODD_DOCUMENTS, document, documents, prose, with_clashing_columns
 
 # Insults made up for the test. Every fifth document has one.
@@ -34,6 +41,11 @@ def test_unconfirmed_toxic_text_is_found_among_odd_rows(spark):
     assert model.score(prose(1, 50_000) + " snarfwit") >= 0.7
 
 
+def test_a_cue_that_training_would_not_see_in_a_text_does_not_count_for_it():
+    model = ToxicityModel(-3.0, {"taxi": 0, "the": 1}, [0.0, 9.0], cues_per_text=1)
+    assert model.score("the taxi") == model.score("") < model.score("the")
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs, nothing = documents(spark, ODD_DOCUMENTS), documents(spark, [])
     for model in (fit_toxicity(docs, nothing, 0.1), fit_toxicity(nothing, docs, 0.1)):
