@@ -29,11 +29,13 @@ def fingerprint(text: Column, shingle_words: int = 5, scale: int = 8) -> Column:
         raise ValueError("a shingle needs at least one word")
 
     def of_words(hashed: Column) -> Column:
+        # Words are fetched one by one, because `slice` copies the whole array each time.
+        def shingle(first: Column, at: Column) -> Column:
+            rest = (F.get(hashed, at + step) for step in range(1, shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(first, *rest), 1)
+
         count = F.greatest(F.size(hashed) - shingle_words + 1, F.least(F.size(hashed), F.lit(1)))
-        shingles = F.transform(
-            F.slice(hashed, 1, count),
-            lambda _, i: F.shiftrightunsigned(F.xxhash64(F.slice(hashed, i + 1, shingle_words)), 1),
-        )
+        shingles = F.transform(F.slice(hashed, 1, count), shingle)
         kept = F.sort_array(F.array_distinct(_below_threshold(shingles, scale)))
         return F.struct(F.xxhash64(hashed).alias("digest"), kept.alias("hashes"))
 
