@@ -17,7 +17,6 @@ import string
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -33,8 +32,8 @@ from farelake.llm.text import map_texts, map_values
 # The character that stands for a space in pieces.
 SPACE = "▁"
 
-_REMEMBERED = 400_000
-_LONGEST_REMEMBERED_WORD = 64
+_IMPOSSIBLE = -math.inf
+_REMEMBERED_CHARACTERS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -98,28 +97,32 @@ def load_piece_model(path: str) -> PieceModel:
 
 
 class PieceEncoder:
-    """The automaton of a model, with a bounded memory of the words that it has encoded."""
+    """The automaton of a model, with a bounded memory of the words and steps that it has met."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         self._alphabet = {piece for piece in model.scores if len(piece) == 1}
-        self._automaton = ahocorasick.Automaton()
-        for number, piece in enumerate(model.pieces):
-            if piece in model.scores:
-                score = 0.0 if model.is_bpe else model.scores[piece]
-                self._automaton.add_word(piece, (number, len(piece), score))
-        self._automaton.make_automaton()
         self._word = _word_pattern(model)
-        self._stay_apart = lru_cache(_REMEMBERED)(_merge_test(model))
-        self._known: dict[str, bytes] = {}
+        self._start_afresh()
 
     def encode(self, text: str) -> np.ndarray:
         """The piece ids of a text, without begin or end marks."""
+        if self._room <= 0:
+            self._start_afresh()
         known, words = self._known.get, self._word.findall(self._normalize(text))
         packed = [known(word) or self._encode_word(word) for word in words]
         return np.frombuffer(b"".join(packed), np.int32)
 
+    def _start_afresh(self) -> None:
+        self._known: dict[str, bytes] = {}
+        self._room = _REMEMBERED_CHARACTERS
+        self._automaton = ahocorasick.Automaton()
+        for number, piece in enumerate(self._model.pieces):
+            if piece in self._model.scores:
+                self._automaton.add_word(piece, (number, len(piece), _Steps(self._model, piece)))
+        self._automaton.make_automaton()
+
     def _encode_word(self, word: str) -> bytes:
         if self._alphabet.issuperset(word):
             ids = self._best_path(word)
@@ -127,23 +130,19 @@ class PieceEncoder:
             ids = []
             for covered, characters in groupby(word, self._alphabet.__contains__):
                 ids += (self._best_path if covered else self._fall_back)("".join(characters))
-        packed = array("i", ids).tobytes()
-        if len(self._known) >= _REMEMBERED:
-            self._known.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._known[word] = packed
+        self._room -= len(word)
+        self._known[word] = packed = array("i", ids).tobytes()
         return packed
 
     def _best_path(self, word: str) -> list[int]:
-        best, last = [0.0] + [-math.inf] * len(word), [None] * (len(word) + 1)
-        any_step, stay_apart = not self._model.is_bpe, self._stay_apart
-        for end, (number, length, score) in self._automaton.iter(word):
-            end += 1
-            score += best[end - length]
-            if score > best[end] and (any_step or stay_apart(last[end - length], number)):
+        # By a prefix's last character; the empty prefix is at -1.
+        best, last = [_IMPOSSIBLE] * len(word) + [0.0], [None] * (len(word) + 1)
+        for end, (number, length, steps) in self._automaton.iter(word):
+            # No score is positive, so a position that has reached zero is settled.
+            if best[end] and (score := best[end - length] + steps[last[end - length]]) > best[end]:
                 best[end], last[end] = score, number
-        ids, end, pieces = [], len(word), self._model.pieces
-        while end:
+        ids, end, pieces = [], len(word) - 1, self._model.pieces
+        while end >= 0:
             ids.append(last[end])
             end -= len(pieces[last[end]])
         return ids[::-1]
@@ -170,23 +169,36 @@ def _word_pattern(model: PieceModel) -> re.Pattern[str]:
     return re.compile(f"{SPACE}*[{listed}]+|{SPACE}*[^{SPACE}{listed}]+|{SPACE}+")
 
 
-def _merge_test(model: PieceModel) -> Callable[[int | None, int], bool]:
-    """A test of whether BPE merges the characters of two pieces back into just those two."""
-    rank = model.scores.get
-
-    def stay_apart(left: int | None, right: int) -> bool:
-        pair = [model.pieces[number] for number in (left, right) if number is not None]
-        symbols = list("".join(pair))
-        ranks = [rank(first + second, -math.inf) for first, second in pairwise(symbols)]
-        while ranks and (top := max(ranks)) > -math.inf:
-            at = ranks.index(top)
-            symbols[at] += symbols.pop(at + 1)
-            del ranks[at]
-            for beside in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                ranks[beside] = rank(symbols[beside] + symbols[beside + 1], -math.inf)
-        return symbols == pair
-
-    return stay_apart
+class _Steps(dict):
+    """The score of one piece by the id of the piece before it, worked out when first asked for."""
+
+    __slots__ = ("_model", "_piece")
+
+    def __init__(self, model: PieceModel, piece: str) -> None:
+        self._model, self._piece = model, piece
+
+    def __missing__(self, before: int | None) -> float:
+        model, score = self._model, self._model.scores[self._piece]
+        if model.is_bpe:
+            pair = [self._piece] if before is None else [model.pieces[before], self._piece]
+            score = 0.0 if _merged("".join(pair), model.scores) == pair else _IMPOSSIBLE
+        self[before] = score
+        return score
+
+
+def _merged(characters: str, scores: dict[str, float]) -> list[str]:
+    """What BPE makes of a few characters: the best-ranked merge first, of equal ones the first."""
+    symbols = list(characters)
+    ranks = [scores.get(first + second, _IMPOSSIBLE) for first, second in pairwise(symbols)]
+    while ranks and (top := max(ranks)) > _IMPOSSIBLE:
+        at = ranks.index(top)
+        symbols[at] += symbols.pop(at + 1)
+        del ranks[at]
+        if at > 0:
+            ranks[at - 1] = scores.get(symbols[at - 1] + symbols[at], _IMPOSSIBLE)
+        if at < len(ranks):
+            ranks[at] = scores.get(symbols[at] + symbols[at + 1], _IMPOSSIBLE)
+    return symbols
 
 
 def with_piece_ids(
