@@ -61,16 +61,20 @@ def lake_or_scratch(spark: SparkSession, lake: Lake | None) -> Lake:
 
 
 def build_silver(
-    trips: DataFrame, lookup: DataFrame, lake: Lake, rules: CleaningRules = DEFAULT_RULES
+    trips: DataFrame,
+    lookup: DataFrame,
+    lake: Lake,
+    rules: CleaningRules = DEFAULT_RULES,
+    same_files: bool = False,
 ) -> int:
     """Replace the silver table and return its number of rows.
 
-    A missing required column raises `SchemaError` before anything is written.
+    A missing required column raises `SchemaError` before anything is written. With `same_files`,
+    equal input gives equal files, even if it is shuffled and its rows arrive in any order.
     """
     spread = spread_if_small(trips)
     silver = to_silver(spread, lookup, rules)
-    if spread is not trips:
-        # Shuffled rows arrive in any order, but the same input has to give the same files.
+    if same_files and spread is not trips:
         plain = [field.name for field in silver.schema if isinstance(field.dataType, AtomicType)]
         silver = silver.sortWithinPartitions(*map("`{}`".format, plain))
     _, measured = store_measured(silver, lake.processed())
