@@ -24,6 +24,7 @@ GROUP = ("source", "lang", "tokenizer")
 
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 _ENTRIES = f"doc_id long, {_TOTALS}"
+_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,16 @@ class TokenLedger:
     now. The new totals are the old ones plus those entries. Both are written to a new folder, and
     take effect together when a small commit file appears. A batch that was stopped before that has
     no effect, and one that is sent again is recognised by its id. There is one writer at a time.
+
+    A batch reads the entries of at most `max_layers` folders. When there are more, they are first
+    added up to a snapshot, so the cost of a batch does not grow with the age of the ledger.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = 32) -> None:
+        if max_layers < 1:
+            raise ValueError("a ledger needs at least one layer")
         self._spark, self._path, self._storage = spark, path, Storage(spark)
+        self._max_layers = max_layers
 
     def totals(self) -> DataFrame:
         """`n_documents` and `n_tokens` of every `GROUP` that has documents. Nulls form groups."""
@@ -97,16 +104,30 @@ class TokenLedger:
         commits, tag = self._commits(), hashlib.sha256(batch_id.encode()).hexdigest()
         if any(commit.endswith(tag) for commit in commits):
             return False
-        entries = self._signed(self._read(commits, "entries", _ENTRIES), counted, deleted)
+        if len(_layers(commits)) > self._max_layers:
+            commits.append(self._take_snapshot(commits))
+        entries = self._signed(self._read(_layers(commits), "entries", _ENTRIES), counted, deleted)
         folder = OwnFolder(self._storage, self._path, "batch")
         entries.write.parquet(join(folder.path, "entries"))
 
         stored = self._spark.read.schema(_TOTALS).parquet(literal(join(folder.path, "entries")))
         totals = _net(self._read(commits[-1:], "totals", _TOTALS).unionByName(stored), *GROUP)
+        self._commit(len(commits), tag, folder, totals)
+        return True
+
+    def _take_snapshot(self, commits: list[str]) -> str:
+        """Commit what each document counts now. Earlier folders stay, but are not read again."""
+        folder = OwnFolder(self._storage, self._path, _SNAPSHOT)
+        history = self._read(_layers(commits), "entries", _ENTRIES)
+        _net(history, "doc_id", *GROUP).write.parquet(join(folder.path, "entries"))
+        totals = self._read(commits[-1:], "totals", _TOTALS)
+        return self._commit(len(commits), _SNAPSHOT, folder, totals)
+
+    def _commit(self, number: int, tag: str, folder: OwnFolder, totals: DataFrame) -> str:
         totals.write.parquet(join(folder.path, "totals"))
-        commit = join(self._path, "commits", f"{len(commits):012d}-{tag}")
+        commit = join(self._path, "commits", f"{number:012d}-{tag}")
         self._storage.create_text(commit, folder.name)
-        return True
+        return commit
 
     def _signed(
         self, history: DataFrame, counted: DataFrame | None, deleted: DataFrame | None
@@ -141,6 +162,12 @@ class TokenLedger:
         return self._spark.read.schema(schema).parquet(*map(literal, folders))
 
 
+def _layers(commits: list[str]) -> list[str]:
+    """The commits whose entries add up to the present: the newest snapshot and all after it."""
+    snapshots = [at for at, commit in enumerate(commits) if commit.endswith(_SNAPSHOT)]
+    return commits[max(snapshots, default=0) :]
+
+
 def _net(entries: DataFrame, *keys: str) -> DataFrame:
     """Add up signed entries, leaving out what cancels."""
     sums = [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
