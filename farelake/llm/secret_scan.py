@@ -47,7 +47,10 @@ _POINTER = re.compile(
     r"|[A-Za-z_.]+[(\[][\w.]*[)\]]?|[a-z_]+(?:\.[A-Za-z_]+)+"
 )
 
-_SPANS = "array<struct<kind: string, start: long, end: long, bits: double, parts: array<string>>>"
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, value_start: long,"
+    " bits: double, parts: array<string>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -63,11 +66,15 @@ class SecretRules:
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive; if it was priced, with its cost and its parts."""
+    """A span in code points, end exclusive; if it was priced, with its cost and its parts.
+
+    The credential itself runs from `value_start` to `end`.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     bits: float | None = None
     parts: list[str] | None = None
 
@@ -81,21 +88,21 @@ class SecretScanner:
     def find(self, text: str | None) -> list[Secret]:
         """All secrets, by start and then in the order of `KINDS`."""
         text = text or ""
-        found = [Secret(kind, *span) for kind, span in _by_form(text)]
+        found = list(_by_form(text))
         for start, end in set(_by_context(text)):
             bits, parts = self._guesser.cheapest(text[start:end])
             if bits >= self._rules.weak_bits:
                 kind = "strong" if bits >= self._rules.strong_bits else "weak"
-                found.append(Secret(kind, start, end, bits, [part.kind for part in parts]))
+                found.append(Secret(kind, start, end, start, bits, [part.kind for part in parts]))
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     def redact(self, text: str | None, mask: str) -> str | None:
-        """The text with one mask in place of each group of overlapping secrets."""
+        """The text with one mask in place of each group of overlapping secret values."""
         kept, done = [], 0
-        for secret in self.find(text):
-            if secret.start >= done:
-                kept.append(text[done : secret.start])
-            done = max(done, secret.end)
+        for start, end in sorted((secret.value_start, secret.end) for secret in self.find(text)):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
         return mask.join([*kept, text[done:]]) if kept else text
 
 
@@ -104,9 +111,9 @@ def with_secrets(
 ) -> DataFrame:
     """Add, or replace, `secrets`: the `Secret` spans of each whole text. There is no shuffle.
 
-    A span covers the value, not the name before it. What the `FORMS` find is always reported,
-    however cheap, and a value may have spans of several kinds. Null and empty texts have none.
-    All rows and other columns stay.
+    An `assign` span runs from the name to the end of the value; any other covers just the value.
+    What the `FORMS` find is always reported, however cheap, and a value may have spans of several
+    kinds. Null and empty texts have none. All rows and other columns stay.
     """
     found = map_texts(F.col(text), _SPANS, lambda: SecretScanner(rules).find)
     return docs.withColumn("secrets", found)
@@ -119,7 +126,7 @@ def redact_secrets(
     text: str = "text",
     mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """Mask the spans of `with_secrets` in place. All else stays as it is, null texts included."""
+    """Mask the values of `with_secrets` in place. All else stays as it is, null texts included."""
 
     def prepare() -> Callable[[str | None], str | None]:
         scanner = SecretScanner(rules)
@@ -128,11 +135,11 @@ def redact_secrets(
     return docs.withColumn(text, map_texts(F.col(text), "string", prepare))
 
 
-def _by_form(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _by_form(text: str) -> Iterator[Secret]:
     for kind, (pattern, least) in FORMS.items():
         for match in re.finditer(pattern, text):
             if len(match[match.lastindex]) >= least:
-                yield kind, match.span(match.lastindex)
+                yield Secret(kind, *match.span(), match.start(match.lastindex))
 
 
 def _by_context(text: str) -> Iterator[tuple[int, int]]:
