@@ -14,6 +14,7 @@ from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -25,8 +26,15 @@ from farelake.plans.layers import bronze_to_silver
 from farelake.schemas import TRIPS
 from farelake.sources.key_value import KeyValueSink
 from farelake.sources.topics import FolderTopic, KafkaTopic, open_topic
+from farelake.sources.versioned import Version, VersionedTable
 from farelake.streaming import feed
 from farelake.streaming.alerts import append_fare_alerts, read_alerts
+from farelake.streaming.archive import (
+    archive_messages,
+    monthly_offsets,
+    read_archive,
+    silver_feed_to_archive,
+)
 from farelake.streaming.counters import FareCounters, redrive_quarantined_events
 from farelake.streaming.runner import StreamHome, await_all
 from tests.comparison import assert_same_rows, open_duckdb, rows_of
@@ -118,6 +126,60 @@ def test_offsets_go_on_from_the_end_of_the_topic_without_gaps(spark, topic):
     assert_same_rows(topic.read(spark).select("msg_offset"), zip(range(6, 37)))
 
 
+def test_a_large_run_is_archived_in_bounded_batches(spark, topic, home):
+    topic.publish(spark.range(0, 210_000, numPartitions=1).select(F.lit(b"{}").alias("payload")))
+    query = archive_messages(topic.subscribe(spark), home)
+    await_all(query)
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == [10_000, *[100_000] * 2]
+    offsets = read_archive(spark, home).select("msg_offset").toArrow()["msg_offset"]
+    assert sorted(offsets.to_pylist()) == list(range(210_000))
+
+
+def test_topic_and_archive_compress_messages_without_changing_them(spark, topic, home):
+    topic.add(frame(spark, "trip_events", [message(0)]))
+    topic.publish(frame(spark, "trip_events", [message(0, fare=2), message(0, fare=2)]))
+    await_all(archive_messages(topic.subscribe(spark), home))
+    for folder in (topic.path, home.output):
+        files = [pq.read_metadata(file) for file in Path(folder).rglob("*.parquet")]
+        codecs = {file.row_group(0).column(2).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"}
+    payloads = [message(0)["payload"], *[message(0, fare=2)["payload"]] * 2]
+    assert_same_rows(read_archive(spark, home).select("msg_offset", "payload"), enumerate(payloads))
+
+
+def test_repeated_and_scattered_offsets_are_counted_exactly(spark):
+    months = {1: [*range(130), 0, 63, 64, 2**48, 2**48 + 63], 2: [129, 130, 130, None], 3: [None]}
+    messages = [
+        message(offset, fare=2, delivery_date=f"2023-0{month}-09")
+        for month, offsets in months.items()
+        for offset in offsets
+    ]
+    assert_same_rows(
+        monthly_offsets(frame(spark, "trip_events", messages).repartition(3)),
+        [
+            (dt.date(2023, 1, 1), 135, 132, 0, 2**48 + 63, 270),
+            (dt.date(2023, 2, 1), 4, 2, 129, 130, 8),
+            (dt.date(2023, 3, 1), 1, 0, None, None, 2),
+        ],
+    )
+
+
+def test_silver_is_filed_by_month_with_open_files_instead_of_a_sort(spark, tmp_path, monkeypatch):
+    setting, commit, limits = "spark.sql.maxConcurrentOutputFileWriters", VersionedTable.commit, []
+
+    def watched(*args: object, **kwargs: object) -> Version:
+        limits.append(int(spark.conf.get(setting)))
+        return commit(*args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "commit", watched)
+    trips = [trip(n, fare=2, delivered=dt.date(2023, 2 - n % 2, 9)) for n in range(5)]
+    assert_same_rows(
+        silver_feed_to_archive(spark, write_tables(tmp_path, trips=trips)),
+        [(dt.date(2023, 1, 1), 2, 2, 0, 1, 4), (dt.date(2023, 2, 1), 3, 3, 2, 4, 6)],
+    )
+    assert min(limits) > 12 and spark.conf.get(setting) == "0"
+
+
 def test_a_file_that_arrives_with_an_old_date_is_still_published(spark, tmp_path, topic, home):
     silver = tmp_path / "silver"
     for trip_id, age_days in enumerate((0, 400)):
